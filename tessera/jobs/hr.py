@@ -36,6 +36,15 @@ EMPLOYEE_RULES = (
 
 DEFAULT_RUN_DATE = dt.date(2026, 12, 31)
 
+# Field mapping of the managed employee load: (source, type, target, type).
+EMPLOYEE_FIELD_MAPPING = (
+    ("employee_id", "string", "employee_id", "string"),
+    ("name", "string", "full_name", "string"),
+    ("email", "string", "email_address", "string"),
+    ("department", "string", "dept", "string"),
+    ("salary", "int", "annual_salary", "int"),
+)
+
 
 def _employees(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_table(spark, tables_dir, EMPLOYEES)
