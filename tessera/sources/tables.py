@@ -21,7 +21,10 @@ def lay_out(df: DataFrame, partition_by: Sequence[str] = (), cluster_by: Sequenc
     keys = [*partition_by, *cluster_by]
     if not keys:
         return df
-    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    # An explicit count keeps the planned range exchange as written; the
+    # session's shuffle partition setting is what a cluster sizes to the data.
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
 
 
 def write_table(
