@@ -21,7 +21,7 @@ def _amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 PAIR_WITH_TARGET_SUM_SQL = """
 WITH e AS (
   SELECT user_id, event_id, floor(value)::BIGINT AS a,
-         row_number() OVER (PARTITION BY user_id ORDER BY ts, event_id, value) AS pos
+         row_number() OVER (PARTITION BY user_id ORDER BY ts NULLS FIRST, event_id, value) AS pos
   FROM events WHERE user_id IS NOT NULL AND value IS NOT NULL),
 p AS (
   SELECT j.user_id, j.pos AS jp, i.pos AS ip, i.event_id AS first_event_id, i.a AS first_amount,
@@ -34,8 +34,8 @@ FROM p WHERE r = 1
 
 
 def pair_with_target_sum(spark: SparkSession, tables_dir: str, target: int = TARGET) -> DataFrame:
-    """Per user, the first pair of events (by time, id, value) whose whole
-    amounts add up to ``target``."""
+    """Per user, the first pair of events (by time, id, value; a missing time
+    sorts first) whose whole amounts add up to ``target``."""
     return sequences.first_pair_with_sum(
         _amounts(spark, tables_dir), "user_id", ["ts", "event_id", "value"], "amount",
         "event_id", target,
@@ -45,7 +45,7 @@ def pair_with_target_sum(spark: SparkSession, tables_dir: str, target: int = TAR
 LONGEST_SPAN_WITH_SUM_SQL = """
 WITH e AS (
   SELECT user_id, floor(value)::BIGINT AS a,
-         row_number() OVER (PARTITION BY user_id ORDER BY ts, event_id, value) AS pos
+         row_number() OVER (PARTITION BY user_id ORDER BY ts NULLS FIRST, event_id, value) AS pos
   FROM events WHERE user_id IS NOT NULL AND value IS NOT NULL),
 s AS (
   SELECT user_id, pos, sum(a) OVER (PARTITION BY user_id ORDER BY pos) AS s FROM e
