@@ -42,13 +42,22 @@ class RunContext:
     warehouse: str
     run_time: dt.datetime
     schemas: Mapping[str, StructType | str] = field(default_factory=dict)
+    database: str | None = None
     results: dict[str, dict] = field(default_factory=dict)
 
+    def catalog_table(self, table_name: str) -> str:
+        """Catalog name of a configured table; ``database`` overrides the
+        configured schema (to keep separate runs apart)."""
+        name = catalog_name(table_name)
+        if self.database:
+            return f"{self.database}.{name.split('.')[-1]}"
+        return name
+
     def table_path(self, table_name: str) -> str:
-        return f"{self.warehouse}/{catalog_name(table_name).replace('.', '/')}"
+        return f"{self.warehouse}/{self.catalog_table(table_name).replace('.', '/')}"
 
     def ensure_database(self, table_name: str) -> None:
-        name = catalog_name(table_name)
+        name = self.catalog_table(table_name)
         if "." in name:
             db = name.split(".")[0]
             self.spark.sql(
@@ -62,14 +71,15 @@ def _validate_data_quality(ctx: RunContext, profile: Profile, spec: TableSpec |
     key = (spec.primary_key if spec else None) or params.get("KEY_COLUMN")
     if not key:
         raise ValueError(f"no key column known for {table}")
-    critical = [key, "name"] if "name" in ctx.spark.table(catalog_name(table)).columns else [key]
-    row = quality_summary(ctx.spark.table(catalog_name(table)), key, critical).first()
+    loaded = ctx.spark.table(ctx.catalog_table(table))
+    critical = [key, "name"] if "name" in loaded.columns else [key]
+    row = quality_summary(loaded, key, critical).first()
     return row.asDict()
 
 
 def _create_aggregated_reports(ctx: RunContext, profile: Profile, spec, params) -> dict:
-    employees = ctx.spark.table(catalog_name(profile.target_table))
-    db = catalog_name(profile.target_table).split(".")[0]
+    employees = ctx.spark.table(ctx.catalog_table(profile.target_table))
+    db = ctx.catalog_table(profile.target_table).split(".")[0]
     summary = reports.department_salary_summary(employees, ctx.run_time)
     bands = reports.salary_band_distribution(employees)
     write_table(summary, f"{db}.dept_salary_summary", "overwrite",
@@ -83,8 +93,8 @@ def _archive_old_data(ctx: RunContext, profile: Profile, spec, params) -> dict:
     days = int(params.get("DAYS_TO_RETAIN", 365))
     out = archive_old_rows(
         ctx.spark,
-        catalog_name(profile.target_table),
-        f"{ctx.warehouse}/archive/{catalog_name(profile.target_table)}",
+        ctx.catalog_table(profile.target_table),
+        f"{ctx.warehouse}/archive/{ctx.catalog_table(profile.target_table)}",
         params.get("DATE_COLUMN", "processed_date"),
         ctx.run_time.date(),
         days,
@@ -133,7 +143,7 @@ def run_profile(ctx: RunContext, profile: Profile, config: PipelineConfig) -> di
     ctx.ensure_database(profile.target_table)
     write_table(
         staged,
-        catalog_name(profile.target_table),
+        ctx.catalog_table(profile.target_table),
         profile.write_mode,
         path=ctx.table_path(profile.target_table),
         partition_by=spec.partition_columns if spec else (),

@@ -115,13 +115,9 @@ def export_xml(
     closers = counts.select(
         "document", F.lit(2).alias("seq"), F.lit(f"</{layout.root_element}>").alias("text")
     )
-    body = records.select(
-        "document",
-        F.lit(1).alias("seq"),
-        F.regexp_replace(
-            F.concat(F.lit(indent), F.col("text")), r"\n(?=.)", "\n" + indent
-        ).alias("text"),
-    )
+    # Record text goes out exactly as to_xml renders it: re-indenting would
+    # also change values that contain line breaks.
+    body = records.select("document", F.lit(1).alias("seq"), F.col("text"))
     lines = openers.unionByName(body).unionByName(closers)
     (
         lines.repartition(n_docs, "document")
@@ -138,11 +134,12 @@ def export_xml(
 def read_xml(spark: SparkSession, path: str, record_element: str, schema: StructType | str) -> DataFrame:
     """Read records written by :func:`export_xml` (or any XML with one element
     per record) with a declared schema; surrounding white space is kept."""
-    names = schema.fieldNames() if isinstance(schema, StructType) else None
+    if not isinstance(schema, StructType):
+        schema = spark.createDataFrame([], schema).schema
     df = (
         spark.read.option("rowTag", record_element)
         .option("ignoreSurroundingSpaces", "false")
         .schema(schema)
         .xml(path)
     )
-    return df.select(*names) if names else df
+    return df.select(*schema.fieldNames())
