@@ -313,3 +313,34 @@ FROM employee_feed
 def quality_rules_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows checked and rows violating each of the employee profile's rules."""
     return evaluate_rules(_employees(spark, tables_dir), EMPLOYEE_RULES)
+
+
+LATEST_EMPLOYEE_RECORDS_SQL = """
+SELECT employee_id, name, email, department, salary, hire_date, landed_at, source_file
+FROM (SELECT *, row_number() OVER (
+        PARTITION BY employee_id
+        ORDER BY landed_at DESC, source_file DESC, name DESC NULLS LAST, email DESC NULLS LAST,
+                 department DESC NULLS LAST, salary DESC NULLS LAST,
+                 hire_date DESC NULLS LAST) AS r
+      FROM employee_feed WHERE employee_id IS NOT NULL)
+WHERE r = 1
+"""
+
+
+def latest_employee_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current record of each employee: the row that landed last (by
+    ``landed_at``, then ``source_file``), so later corrections win.  Rows tied
+    on both are ordered by the remaining columns, highest first, NULL lowest.
+
+    One partially aggregated pass: each task keeps only the latest row per
+    employee it has seen, so an employee with many corrections costs one row
+    per task before the shuffle.  Rows without an employee id are dropped.
+    """
+    emp = _employees(spark, tables_dir).where(F.col("employee_id").isNotNull())
+    rest = [c for c in emp.columns if c not in ("employee_id", "landed_at", "source_file")]
+    latest = emp.groupBy("employee_id").agg(
+        F.max(F.struct("landed_at", "source_file", *rest)).alias("__r")
+    )
+    return latest.select(
+        "employee_id", *[F.col(f"__r.{c}").alias(c) for c in rest], "__r.landed_at", "__r.source_file"
+    )

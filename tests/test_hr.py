@@ -18,6 +18,7 @@ CASES = [
     (hr.fill_missing_defaults, hr.FILL_MISSING_DEFAULTS_SQL),
     (hr.validate_data_quality, hr.VALIDATE_DATA_QUALITY_SQL),
     (hr.quality_rules_report, hr.QUALITY_RULES_REPORT_SQL),
+    (hr.latest_employee_records, hr.LATEST_EMPLOYEE_RECORDS_SQL),
 ]
 
 
