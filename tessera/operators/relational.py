@@ -37,10 +37,10 @@ def keys_absent(
 
 
 def rows_without_match(
-    rows: DataFrame, reference: DataFrame, keys: Sequence[str]
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str]
 ) -> DataFrame:
-    """Rows of ``rows`` whose key occurs nowhere in ``reference`` (repeats kept)."""
-    ref = reference.select(*keys).distinct()
+    """Rows of ``rows`` whose key occurs nowhere in ``lookup`` (repeats kept)."""
+    ref = lookup.select(*keys).distinct()
     return rows.join(ref, _eq(rows, ref, keys, False), "left_anti")
 
 
