@@ -6,12 +6,18 @@ one task without risk; the data is shuffled once by policy id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import words
 from tessera.operators.analytics import group_total
-from tessera.operators.sequences import changes_only, first_repeat, next_greater
+from tessera.operators.sequences import (
+    centred_mean,
+    changes_only,
+    first_repeat,
+    next_greater,
+    rolling_mean_by_days,
+)
 from tessera.operators.text import token_counts
 from tessera.session import load_table
 
@@ -32,15 +38,11 @@ FROM policy_history
 
 def rolling_premium_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Centred three-version moving average of premium per policy."""
-    w = (
-        Window.partitionBy("policy_id")
-        .orderBy("policy_start_date", "change_ts", F.col("premium_amount").asc_nulls_first())
-        .rowsBetween(-1, 1)
-    )
-    return _policies(spark, tables_dir).select(
-        "policy_id", "policy_start_date", "change_ts", "premium_amount",
-        F.avg("premium_amount").over(w).alias("rolling_avg"),
+    rows = _policies(spark, tables_dir).select(
+        "policy_id", "policy_start_date", "change_ts", "premium_amount"
     )
+    order = [F.col("policy_start_date"), F.col("change_ts"), F.col("premium_amount").asc_nulls_first()]
+    return centred_mean(rows, "policy_id", order, "premium_amount", "rolling_avg")
 
 
 ROLLING_PREMIUM_DAYS_SQL = """
@@ -55,14 +57,9 @@ FROM policy_history
 def rolling_premium_days(spark: SparkSession, tables_dir: str, days: int = 2) -> DataFrame:
     """Moving average of premium per policy over ``days`` calendar days of
     start dates (the row's date and the days before it)."""
-    w = (
-        Window.partitionBy("policy_id")
-        .orderBy(F.unix_date("policy_start_date"))
-        .rangeBetween(-(days - 1), 0)
-    )
-    return _policies(spark, tables_dir).select(
-        "policy_id", "policy_start_date", "premium_amount",
-        F.avg("premium_amount").over(w).alias("rolling_avg_2d"),
+    rows = _policies(spark, tables_dir).select("policy_id", "policy_start_date", "premium_amount")
+    return rolling_mean_by_days(
+        rows, "policy_id", "policy_start_date", "premium_amount", days, "rolling_avg_2d"
     )
 
 
@@ -144,7 +141,7 @@ SELECT policy_id, first_repeat FROM s
 def first_repeated_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per policy, the status whose second occurrence comes first in time."""
     rows = _policies(spark, tables_dir).select("policy_id", "change_ts", "policy_status")
-    return first_repeat(rows, "policy_id", ["change_ts", "policy_status"], "policy_status", "first_repeat")
+    return first_repeat(rows, "policy_id", "change_ts", "policy_status", "first_repeat")
 
 
 CLAIM_WORD_FREQUENCY_SQL = r"""

@@ -32,12 +32,17 @@ def number_rows(
     Rows equal on every sort key get consecutive numbers in no fixed order.
     """
     shared_dir(df.sparkSession)
+    # A row id as the last range key lets identical rows (equal on every sort
+    # key) spread over several tasks instead of piling into one.
+    tagged = df.withColumn("__tb", F.monotonically_increasing_id())
+    keys = [*order, F.col("__tb")]
     ranged = (
-        df.repartitionByRange(partitions, *order) if partitions
-        else df.repartitionByRange(*order)
+        tagged.repartitionByRange(partitions, *keys) if partitions
+        else tagged.repartitionByRange(*keys)
     )
     frozen = (
-        ranged.sortWithinPartitions(*order)
+        ranged.sortWithinPartitions(*keys)
+        .drop("__tb")
         .withColumn("__mid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )

@@ -90,7 +90,13 @@ def keyed_prefix(
     """
     shared_dir(df.sparkSession)
     sort = [F.col(k).asc_nulls_first() for k in keys] + list(order)
-    ranged = df.repartitionByRange(*sort).sortWithinPartitions(*sort)
+    # The row id as last range key splits runs of identical rows too.
+    tagged = df.withColumn("__tb", F.monotonically_increasing_id())
+    ranged = (
+        tagged.repartitionByRange(*sort, F.col("__tb"))
+        .sortWithinPartitions(*sort, F.col("__tb"))
+        .drop("__tb")
+    )
     extra = [StructField("__lpos", LongType()), StructField("__pid", LongType())]
     if value is not None:
         extra.insert(0, StructField("__lsum", LongType()))
@@ -228,15 +234,86 @@ def first_pair_with_sum(
     )
 
 
-def changes_only(df: DataFrame, key: str, order: Sequence[Column], value: str) -> DataFrame:
+# Keys with at most this many rows are handled by a per-key window, whose
+# rows then share one task; larger keys take the distributed path.
+WINDOW_MAX_ROWS = 2_000_000
+
+
+def largest_key(df: DataFrame, keys: Sequence[str]) -> int:
+    """Row count of the most frequent key (one partially aggregated pass)."""
+    top = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).agg(F.max("__n")).first()[0]
+    return int(top or 0)
+
+
+def _neighbours(seq: DataFrame, key: str, value: str, offset: int, name: str) -> DataFrame:
+    """``value`` of the row ``offset`` positions away, keyed by this row's position."""
+    return seq.select(
+        F.col(key).alias(f"__k{name}"),
+        (F.col("__pos") - offset).alias(f"__p{name}"),
+        F.col(value).alias(name),
+    )
+
+
+def _join_neighbour(seq: DataFrame, key: str, value: str, offset: int, name: str) -> DataFrame:
+    other = _neighbours(seq, key, value, offset, name)
+    cond = F.col(key).eqNullSafe(F.col(f"__k{name}")) & (F.col("__pos") == F.col(f"__p{name}"))
+    return seq.join(other, cond, "left").drop(f"__k{name}", f"__p{name}")
+
+
+def changes_only(
+    df: DataFrame,
+    key: str,
+    order: Sequence[Column],
+    value: str,
+    *,
+    max_window_rows: int = WINDOW_MAX_ROWS,
+) -> DataFrame:
     """Keep each key's first row and every row whose ``value`` differs from
-    the previous row's (a per-key window; for short sequences)."""
-    w = Window.partitionBy(key).orderBy(*order)
-    marked = df.withColumn("__prev", F.lag(value).over(w)).withColumn(
-        "__first", F.row_number().over(w) == 1
+    the previous row's.
+
+    Short sequences use a per-key window; when some key is longer than
+    ``max_window_rows`` the previous value comes from an equi-join on
+    (key, position) instead, so no key has to fit in one task.
+    """
+    if largest_key(df, [key]) <= max_window_rows:
+        w = Window.partitionBy(key).orderBy(*order)
+        marked = df.withColumn("__prev", F.lag(value).over(w)).withColumn(
+            "__first", F.row_number().over(w) == 1
+        )
+        kept = marked.where(F.col("__first") | ~F.col(value).eqNullSafe(F.col("__prev")))
+        return kept.drop("__prev", "__first")
+    seq = keyed_prefix(df, [key], order, pos_name="__pos")
+    with_prev = _join_neighbour(seq, key, value, -1, "__prev")
+    kept = with_prev.where(
+        (F.col("__pos") == 1) | ~F.col(value).eqNullSafe(F.col("__prev"))
     )
-    kept = marked.where(F.col("__first") | ~F.col(value).eqNullSafe(F.col("__prev")))
-    return kept.drop("__prev", "__first")
+    return kept.select(*df.columns)
+
+
+def centred_mean(
+    df: DataFrame,
+    key: str,
+    order: Sequence[Column],
+    value: str,
+    name: str,
+    *,
+    max_window_rows: int = WINDOW_MAX_ROWS,
+) -> DataFrame:
+    """Mean of the non-NULL ``value`` over each row and its neighbours before
+    and after it within its key (fewer at the ends); NULL when all are NULL.
+
+    A per-key window for short sequences; beyond ``max_window_rows`` rows per
+    key the neighbours are found by equi-joins on (key, position).
+    """
+    if largest_key(df, [key]) <= max_window_rows:
+        w = Window.partitionBy(key).orderBy(*order).rowsBetween(-1, 1)
+        return df.withColumn(name, F.avg(value).over(w))
+    seq = keyed_prefix(df, [key], order, pos_name="__pos")
+    both = _join_neighbour(_join_neighbour(seq, key, value, -1, "__a"), key, value, 1, "__b")
+    parts = [F.col(value), F.col("__a"), F.col("__b")]
+    total = sum((F.coalesce(p.cast("double"), F.lit(0.0)) for p in parts), F.lit(0.0))
+    count = sum((F.when(p.isNotNull(), 1).otherwise(0) for p in parts), F.lit(0))
+    return both.select(*df.columns, F.when(count > 0, total / count).alias(name))
 
 
 def next_greater(
@@ -256,18 +333,64 @@ def next_greater(
     )
 
 
-def first_repeat(df: DataFrame, key: str, order: Sequence[str], value: str, name: str) -> DataFrame:
-    """Per key, the value whose second occurrence comes first by ``order``.
+def first_repeat(df: DataFrame, key: str, order: str, value: str, name: str) -> DataFrame:
+    """Per key, the value whose second occurrence comes first, rows ordered by
+    ``order`` then by the value itself; NULL when no value repeats.
 
-    Occurrences are numbered per (key, value); the data is partitioned by key
-    once, which also serves the per-(key, value) window and the final
-    grouping.
+    A value's second occurrence is its second-smallest ``order`` (the
+    smallest again when it occurs twice there).  Only aggregations and joins
+    on (key, value) are used, each partially aggregated, so a key holding a
+    third of all rows is spread like any other.
     """
-    by_key = df.repartition(key)
-    occ = F.row_number().over(Window.partitionBy(key, value).orderBy(*order))
-    seconds = by_key.withColumn("__occ", occ).where(F.col("__occ") == 2)
-    picked = seconds.groupBy(key).agg(
-        F.min(F.struct(*[F.col(c) for c in order], F.col(value).alias("__v"))).alias("__m")
+    per_time = df.groupBy(key, value, order).agg(F.count(F.lit(1)).alias("__n"))
+    first = per_time.groupBy(key, value).agg(
+        F.min(F.struct(F.col(order).alias("t"), F.col("__n").alias("n"))).alias("__f")
+    )
+    f = first.select(F.col(key).alias("__k"), F.col(value).alias("__v"), "__f")
+    cond = (F.col(key) == F.col("__k")) & F.col(value).eqNullSafe(F.col("__v"))
+    later = per_time.join(f, cond).where(F.col(order) > F.col("__f.t"))
+    next_time = later.groupBy(key, value).agg(F.min(order).alias("__s"))
+    s2 = next_time.select(F.col(key).alias("__k"), F.col(value).alias("__v"), "__s")
+    second = first.join(s2, (F.col(key) == F.col("__k")) & F.col(value).eqNullSafe(F.col("__v")), "left")
+    at = F.when(F.col("__f.n") >= 2, F.col("__f.t")).otherwise(F.col("__s"))
+    picked = (
+        second.select(key, value, at.alias("__at"))
+        .where(F.col("__at").isNotNull())
+        .groupBy(key)
+        .agg(F.min(F.struct(F.col("__at"), F.col(value).alias("__v"))).alias("__m"))
     )
-    keys = by_key.select(key).distinct()
+    keys = df.select(key).distinct()
     return keys.join(picked, key, "left").select(key, F.col("__m.__v").alias(name))
+
+
+def rolling_mean_by_days(
+    df: DataFrame, key: str, day: str, value: str, days: int, name: str
+) -> DataFrame:
+    """Every row with the mean of the non-NULL ``value`` over rows of its key
+    dated within ``days`` calendar days ending on its own date.
+
+    Sums and counts are taken per (key, day) and each day's totals are sent
+    to the ``days`` dates whose window contains it, so no key's rows need to
+    meet in one task; the result joins back on (key, day).
+    """
+    daily = df.groupBy(key, day).agg(
+        F.sum(value).alias("__s"), F.count(value).alias("__c")
+    )
+    spread = daily.select(
+        key,
+        F.explode(
+            F.transform(F.sequence(F.lit(0), F.lit(days - 1)), lambda k: F.date_add(F.col(day), k))
+        ).alias("__day"),
+        "__s",
+        "__c",
+    )
+    windows = spread.groupBy(F.col(key).alias("__wk"), "__day").agg(
+        F.sum("__s").alias("__ws"), F.sum("__c").alias("__wc")
+    )
+    joined = df.join(
+        windows,
+        (F.col(key) == F.col("__wk")) & (F.col(day) == F.col("__day")),
+        "left",
+    )
+    mean = F.when(F.col("__wc") > 0, F.col("__ws").cast("double") / F.col("__wc").cast("double"))
+    return joined.select(*df.columns, mean.alias(name))

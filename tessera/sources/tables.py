@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 SAVE_MODES = ("overwrite", "append", "ignore", "error", "errorifexists")
 
@@ -24,7 +25,14 @@ def lay_out(df: DataFrame, partition_by: Sequence[str] = (), cluster_by: Sequenc
     # An explicit count keeps the planned range exchange as written; the
     # session's shuffle partition setting is what a cluster sizes to the data.
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    # A row id as the last range key lets one hot (partition, key) value
+    # spread over several tasks; each file stays sorted by the keys.
+    tagged = df.withColumn("__tb", F.monotonically_increasing_id())
+    return (
+        tagged.repartitionByRange(n, *keys, F.col("__tb"))
+        .sortWithinPartitions(*keys)
+        .drop("__tb")
+    )
 
 
 def write_table(

@@ -193,3 +193,28 @@ def test_read_by_format_names(spark, tmp_path):
     assert read_by_format(spark, str(tmp_path / "j"), None, schema=df.schema).count() == 1
     with pytest.raises(ValueError):
         read_by_format(spark, str(tmp_path / "j"), "avro")
+
+
+@pytest.mark.parametrize("limit", [0, 10_000])
+def test_changes_and_centred_mean_paths_agree(spark, limit):
+    from tessera.operators.sequences import centred_mean, changes_only
+
+    random.seed(11)
+    rows = [(random.choice([1, 1, 1, 2, 3]), i, random.choice(["a", "b", None]),
+             random.choice([None, 10, 20, 35])) for i in range(500)]
+    df = spark.createDataFrame(rows, "k long, t long, s string, v long").repartition(9)
+    kept = changes_only(df, "k", [F.col("t")], "s", max_window_rows=limit)
+    got = sorted((r["k"], r["t"]) for r in kept.collect())
+    expected = []
+    for k in {r[0] for r in rows}:
+        seq = sorted((t, s) for kk, t, s, _ in rows if kk == k)
+        expected += [(k, t) for j, (t, s) in enumerate(seq) if j == 0 or seq[j - 1][1] != s]
+    assert got == sorted(expected)
+    means = {(r["k"], r["t"]): r["m"] for r in centred_mean(
+        df, "k", [F.col("t")], "v", "m", max_window_rows=limit).collect()}
+    for k in {r[0] for r in rows}:
+        seq = sorted((t, v) for kk, t, _, v in rows if kk == k)
+        for j, (t, v) in enumerate(seq):
+            vals = [x[1] for x in seq[max(0, j - 1): j + 2] if x[1] is not None]
+            want = sum(vals) / len(vals) if vals else None
+            assert means[(k, t)] == pytest.approx(want) if want is not None else means[(k, t)] is None
