@@ -317,20 +317,120 @@ def centred_mean(
 
 
 def next_greater(
-    df: DataFrame, key: str, order: Sequence[Column], value: str, name: str
+    df: DataFrame,
+    key: str,
+    order: Sequence[Column],
+    value: str,
+    name: str,
+    *,
+    max_window_rows: int = WINDOW_MAX_ROWS,
+    block: int = 1024,
 ) -> DataFrame:
-    """For each row, the first later value of its key that is strictly greater.
+    """For each row, the first later value of its key that is strictly greater;
+    a NULL value gets NULL and is never a candidate.
 
-    Later values are gathered by a per-key window, so this suits short
-    sequences such as a policy's versions; a NULL value gets NULL and is
-    never a candidate.
+    Short sequences gather later values with a per-key window.  Longer ones
+    use :func:`_next_greater_blocked`, whose every step looks only at arrays
+    of at most ``block`` entries.
     """
-    w = Window.partitionBy(key).orderBy(*order).rowsBetween(1, Window.unboundedFollowing)
-    later = F.collect_list(F.col(value)).over(w)
-    found = F.filter(later, lambda x: x > F.col(value))
-    return df.withColumn(
-        name, F.when(F.col(value).isNotNull(), F.try_element_at(found, F.lit(1)))
+    top = largest_key(df, [key])
+    if top <= max_window_rows:
+        w = Window.partitionBy(key).orderBy(*order).rowsBetween(1, Window.unboundedFollowing)
+        later = F.collect_list(F.col(value)).over(w)
+        found = F.filter(later, lambda x: x > F.col(value))
+        return df.withColumn(
+            name, F.when(F.col(value).isNotNull(), F.try_element_at(found, F.lit(1)))
+        )
+    return _next_greater_blocked(df, key, order, value, name, block, top)
+
+
+def _first(arr: Column, pred) -> Column:
+    return F.try_element_at(F.filter(arr, pred), F.lit(1))
+
+
+def _next_greater_blocked(
+    df: DataFrame,
+    key: str,
+    order: Sequence[Column],
+    value: str,
+    name: str,
+    block: int,
+    longest: int,
+) -> DataFrame:
+    """Next greater value without holding a key in one task.
+
+    Positions come from :func:`keyed_prefix`.  Level-0 blocks hold ``block``
+    consecutive rows; a level-l block holds ``block`` level-(l-1) blocks and
+    is summarized by its maximum.  A row first searches the rest of its own
+    level-0 block; if nothing there is greater, it searches the later
+    siblings of its level-l block, level by level, for the first one whose
+    maximum is greater, and then descends through that block's children to
+    the row.  Every array searched has at most ``block`` entries and is found
+    by an equi-join on (key, block id).
+    """
+    levels = 1
+    while block ** levels < longest:
+        levels += 1
+    seq = keyed_prefix(df, [key], order, pos_name="__pos").withColumn("__i", F.col("__pos") - 1)
+    seq = seq.checkpoint(eager=True)
+    v = F.col(value)
+
+    def block_id(level: int) -> Column:
+        return F.floor(F.col("__i") / F.lit(block ** level)).cast("long")
+
+    # rows of each level-0 block, and per level l >= 1 the maxima of the
+    # level-(l-1) blocks inside each level-l block
+    rows_in = (
+        seq.where(v.isNotNull())
+        .groupBy(F.col(key).alias("__k"), block_id(1).alias("__b"))
+        .agg(F.sort_array(F.collect_list(F.struct(F.col("__i").alias("i"), v.alias("v")))).alias("__arr"))
     )
+    children = {}
+    for lv in range(1, levels):
+        maxima = seq.where(v.isNotNull()).groupBy(key, block_id(lv).alias("__id")).agg(
+            F.max(value).alias("__mx")
+        )
+        children[lv] = maxima.groupBy(
+            F.col(key).alias("__k"), F.floor(F.col("__id") / F.lit(block)).cast("long").alias("__b")
+        ).agg(F.sort_array(F.collect_list(F.struct(F.col("__id").alias("i"), F.col("__mx").alias("v")))).alias("__arr"))
+
+    def search(rows: DataFrame, arrays: DataFrame, target: Column, pred) -> DataFrame:
+        joined = rows.join(
+            arrays, F.col(key).eqNullSafe(F.col("__k")) & (target == F.col("__b")), "left"
+        )
+        return joined.withColumn("__hit", _first(F.col("__arr"), pred)).drop("__k", "__b", "__arr")
+
+    cols = list(df.columns)
+    done = []
+    pending = seq.where(v.isNotNull()).select(*cols, "__i")
+    own = search(pending, rows_in, block_id(1),
+                 lambda e: (e["i"] > F.col("__i")) & (e["v"] > v))
+    own = own.checkpoint(eager=True)
+    done.append(own.where(F.col("__hit").isNotNull()).select(*cols, F.col("__hit.v").alias(name)))
+    pending = own.where(F.col("__hit").isNull()).select(*cols, "__i")
+    def later_and_greater(mine: Column):
+        # one-argument predicate: filter() would pass an index to a second one
+        return lambda e: (e["i"] > mine) & (e["v"] > v)
+
+    for lv in range(1, levels):
+        mine = block_id(lv)
+        found = search(pending, children[lv], F.floor(mine / F.lit(block)).cast("long"),
+                       later_and_greater(mine))
+        found = found.checkpoint(eager=True)
+        hits = found.where(F.col("__hit").isNotNull()).withColumn("__at", F.col("__hit.i")).drop("__hit")
+        for down in range(lv - 1, 0, -1):
+            hits = search(hits, children[down], F.col("__at"), lambda e: e["v"] > v)
+            hits = hits.withColumn("__at", F.col("__hit.i")).drop("__hit")
+        hits = search(hits, rows_in, F.col("__at"), lambda e: e["v"] > v)
+        done.append(hits.select(*cols, F.col("__hit.v").alias(name)))
+        pending = found.where(F.col("__hit").isNull()).select(*cols, "__i")
+    none = F.lit(None).cast(df.schema[value].dataType)
+    done.append(pending.select(*cols, none.alias(name)))
+    done.append(seq.where(v.isNull()).select(*cols, none.alias(name)))
+    out = done[0]
+    for part in done[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def first_repeat(df: DataFrame, key: str, order: str, value: str, name: str) -> DataFrame:

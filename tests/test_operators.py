@@ -218,3 +218,21 @@ def test_changes_and_centred_mean_paths_agree(spark, limit):
             vals = [x[1] for x in seq[max(0, j - 1): j + 2] if x[1] is not None]
             want = sum(vals) / len(vals) if vals else None
             assert means[(k, t)] == pytest.approx(want) if want is not None else means[(k, t)] is None
+
+
+@pytest.mark.parametrize("limit,block", [(10_000, 1024), (0, 3), (0, 50)])
+def test_next_greater_paths_match_brute_force(spark, limit, block):
+    random.seed(5)
+    rows = [(random.choice([1, 1, 1, 2, 3]), i, random.choice([None, 1, 2, 3, 5, 8, 8, 13]))
+            for i in range(400)]
+    df = spark.createDataFrame(rows, "k long, t long, v long").repartition(7)
+    out = next_greater(df, "k", [F.col("t")], "v", "nxt", max_window_rows=limit, block=block)
+    got = {(r["k"], r["t"]): r["nxt"] for r in out.collect()}
+    assert len(got) == len(rows) and out.count() == len(rows)
+    for k in {r[0] for r in rows}:
+        seq = sorted((t, v) for kk, t, v in rows if kk == k)
+        for j, (t, v) in enumerate(seq):
+            want = None
+            if v is not None:
+                want = next((x for _, x in seq[j + 1:] if x is not None and x > v), None)
+            assert got[(k, t)] == want, (k, t, v)
