@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,6 +87,46 @@ def above_dept_average_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# The same question in SQL text over a temporary view, in the two forms
+# analysts write: a common table expression joined back, and a correlated
+# scalar subquery.  Catalyst turns both into an aggregate plus a join; a NULL
+# department matches nothing in either.
+ABOVE_AVERAGE_CTE_TEXT = """
+WITH dept_avg AS (
+  SELECT department, AVG(salary) AS dept_avg FROM {view} GROUP BY department)
+SELECT e.employee_id, e.name, e.department, e.salary, d.dept_avg
+FROM {view} e JOIN dept_avg d ON e.department = d.department
+WHERE e.salary > d.dept_avg
+"""
+
+ABOVE_AVERAGE_CORRELATED_TEXT = """
+SELECT e.employee_id, e.name, e.department, e.salary,
+       (SELECT AVG(i.salary) FROM {view} i WHERE i.department = e.department) AS dept_avg
+FROM {view} e
+WHERE e.salary > (SELECT AVG(i.salary) FROM {view} i WHERE i.department = e.department)
+"""
+
+
+def _above_average_sql(spark: SparkSession, tables_dir: str, text: str) -> DataFrame:
+    view = f"employee_feed_{uuid.uuid4().hex[:12]}"
+    _employees(spark, tables_dir).createOrReplaceTempView(view)
+    return spark.sql(text.format(view=view))
+
+
+def above_dept_average_cte(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Above-average employees via a common table expression in Spark SQL."""
+    return _above_average_sql(spark, tables_dir, ABOVE_AVERAGE_CTE_TEXT)
+
+
+def above_dept_average_correlated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Above-average employees via a correlated scalar subquery in Spark SQL."""
+    return _above_average_sql(spark, tables_dir, ABOVE_AVERAGE_CORRELATED_TEXT)
+
+
+ABOVE_DEPT_AVERAGE_CTE_SQL = ABOVE_DEPT_AVERAGE_JOIN_SQL
+ABOVE_DEPT_AVERAGE_CORRELATED_SQL = ABOVE_DEPT_AVERAGE_JOIN_SQL
+
+
 SHARE_ABOVE_AVERAGE_SQL = """
 WITH m AS (
   SELECT department, sum(salary)::DOUBLE / count(salary) AS a

@@ -6,6 +6,8 @@ from tests.compare import assert_same
 CASES = [
     (hr.above_dept_average, hr.ABOVE_DEPT_AVERAGE_SQL),
     (hr.above_dept_average_join, hr.ABOVE_DEPT_AVERAGE_JOIN_SQL),
+    (hr.above_dept_average_cte, hr.ABOVE_DEPT_AVERAGE_CTE_SQL),
+    (hr.above_dept_average_correlated, hr.ABOVE_DEPT_AVERAGE_CORRELATED_SQL),
     (hr.share_above_average, hr.SHARE_ABOVE_AVERAGE_SQL),
     (hr.dept_extreme_earners, hr.DEPT_EXTREME_EARNERS_SQL),
     (hr.salary_overview, hr.SALARY_OVERVIEW_SQL),
