@@ -154,6 +154,8 @@ def longest_span_with_sum(
     amount: str,
     target: int,
     name: str = "longest_len",
+    *,
+    max_window_rows: int = WINDOW_MAX_ROWS,
 ) -> DataFrame:
     """Per key, the length of the longest run of consecutive rows whose
     amounts add up to ``target`` (0 when no run does).
@@ -161,9 +163,12 @@ def longest_span_with_sum(
     With prefix sums S, a run (i, j] sums to the target when
     S[j] - S[i] = target; the longest run ending at j starts after the first
     position whose prefix equals S[j] - target.  Everything is aggregation
-    and equi-joins on (key, prefix), so no key has to fit in one task.
+    and equi-joins on (key, prefix); the prefix sums themselves come from
+    :func:`running_positions`, so no long key has to fit in one task.
     """
-    seq = keyed_prefix(df, [key], order, amount, pos_name="__pos", sum_name="__s")
+    seq = running_positions(
+        df, [key], order, amount, pos_name="__pos", sum_name="__s", max_window_rows=max_window_rows
+    )
     starts = seq.select(key, "__s", "__pos").unionByName(
         df.select(key).distinct().select(key, F.lit(0).cast("long").alias("__s"),
                                          F.lit(0).cast("long").alias("__pos"))
@@ -245,6 +250,34 @@ def largest_key(df: DataFrame, keys: Sequence[str]) -> int:
     return int(top or 0)
 
 
+def running_positions(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    value: str | None = None,
+    *,
+    pos_name: str = "pos",
+    sum_name: str = "running",
+    max_window_rows: int = WINDOW_MAX_ROWS,
+) -> DataFrame:
+    """Position within the key and running total of ``value`` (NULL counts 0).
+
+    A per-key window when the longest key has at most ``max_window_rows``
+    rows; otherwise :func:`keyed_prefix`, which spreads long keys over many
+    tasks.
+    """
+    if largest_key(df, keys) > max_window_rows:
+        return keyed_prefix(df, keys, order, value, pos_name=pos_name, sum_name=sum_name)
+    w = Window.partitionBy(*keys).orderBy(*order)
+    out = df.withColumn(pos_name, F.row_number().over(w).cast("long"))
+    if value is not None:
+        upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        out = out.withColumn(
+            sum_name, F.sum(F.coalesce(F.col(value), F.lit(0)).cast("long")).over(upto)
+        )
+    return out
+
+
 def _neighbours(seq: DataFrame, key: str, value: str, offset: int, name: str) -> DataFrame:
     """``value`` of the row ``offset`` positions away, keyed by this row's position."""
     return seq.select(

@@ -92,8 +92,8 @@ def _brute_span(amounts, target):
     return best
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_pair_and_span_match_brute_force(spark, seed):
+@pytest.mark.parametrize("seed,limit", [(1, 10_000), (2, 0)])
+def test_pair_and_span_match_brute_force(spark, seed, limit):
     random.seed(seed)
     rows = []
     for eid in range(400):
@@ -110,7 +110,8 @@ def test_pair_and_span_match_brute_force(spark, seed):
                                      "event_id", 100).collect()
     }
     spans = {r["user_id"]: r["longest_len"] for r in longest_span_with_sum(
-        df, "user_id", [F.col("ts"), F.col("event_id"), F.col("value")], "amount", 100).collect()}
+        df, "user_id", [F.col("ts"), F.col("event_id"), F.col("value")], "amount", 100,
+        max_window_rows=limit).collect()}
     for user in {r[0] for r in rows}:
         seq = sorted(((r[1], r[2], r[3]), int(r[3]), r[2]) for r in rows if r[0] == user)
         found = _brute_pairs([(s[0], s[1], s[2]) for s in seq], 100)
