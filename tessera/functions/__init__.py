@@ -9,7 +9,7 @@ from tessera.functions.cleaning import (
     standardize_name,
     strict_int,
 )
-from tessera.functions.maps import merge_defaults, positions_map, without_key
+from tessera.functions.maps import map_from_lists, merge_defaults, positions_map, without_key
 from tessera.functions.text import characters, sorted_characters, words
 
 __all__ = [
@@ -18,6 +18,7 @@ __all__ = [
     "batch_stamp",
     "characters",
     "full_match",
+    "map_from_lists",
     "merge_defaults",
     "positions_map",
     "rate_by_rules",

@@ -29,6 +29,32 @@ def positions_map(values: Column | str) -> Column:
     return F.map_from_entries(last_only)
 
 
+def map_from_lists(keys: Column | str, values: Column | str | None = None, constant=None) -> Column:
+    """Map pairing each key with the value at the same position, or with one
+    ``constant`` when no values are given.
+
+    Pairs beyond the shorter list are dropped, NULL keys are skipped, and a
+    repeated key keeps its last value.
+    """
+    k = F.col(keys) if isinstance(keys, str) else keys
+    if values is None:
+        v = F.array_repeat(F.lit(constant), F.size(k))
+    else:
+        v = F.col(values) if isinstance(values, str) else values
+    n = F.least(F.size(k), F.size(v))
+    pairs = F.transform(
+        F.sequence(F.lit(1), n), lambda i: F.struct(F.element_at(k, i).alias("key"),
+                                                     F.element_at(v, i).alias("value"))
+    )
+    pairs = F.when(n > 0, pairs).otherwise(F.array())
+    last = F.filter(
+        pairs,
+        lambda e, i: e["key"].isNotNull()
+        & ~F.exists(F.slice(pairs, i + 2, F.size(pairs)), lambda o: o["key"].eqNullSafe(e["key"])),
+    )
+    return F.map_from_entries(last)
+
+
 def merge_defaults(m: Column | str, defaults: Mapping[str, int]) -> Column:
     """Add the ``defaults`` entries whose key the map lacks; existing entries win."""
     current = F.col(m) if isinstance(m, str) else m

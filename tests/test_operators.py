@@ -237,3 +237,23 @@ def test_next_greater_paths_match_brute_force(spark, limit, block):
             if v is not None:
                 want = next((x for _, x in seq[j + 1:] if x is not None and x > v), None)
             assert got[(k, t)] == want, (k, t, v)
+
+
+def test_map_from_lists(spark):
+    from tessera.functions.maps import map_from_lists
+
+    rows = [(["a", "b", "a", None], [1, 2, 3, 4]), (["x", "y"], [9]), ([], [1])]
+    df = spark.createDataFrame(rows, "k array<string>, v array<int>")
+    got = [r[0] for r in df.select(map_from_lists("k", "v")).collect()]
+    assert got == [{"a": 3, "b": 2}, {"x": 9}, {}]
+    const = [r[0] for r in df.select(map_from_lists("k", constant=0)).collect()]
+    assert const == [{"a": 0, "b": 0}, {"x": 0, "y": 0}, {}]
+
+
+def test_read_delimited_with_header(spark, tmp_path):
+    from tessera.sources.files import read_delimited
+
+    # made-up mark sheet for the test
+    (tmp_path / "m.txt").write_text('Id|Name|Marks\n20|Ann "A"|20,30,40\n\n21|Bo\n')
+    rows = read_delimited(spark, str(tmp_path), "|").collect()
+    assert [tuple(r) for r in rows] == [("20", 'Ann "A"', "20,30,40"), ("21", "Bo", None)]
