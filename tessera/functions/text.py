@@ -11,15 +11,23 @@ WHITE_SPACE_CLASS = r"\s\x{85}\p{Z}"
 
 
 def words(c: Column | str) -> Column:
-    """Array of the maximal runs of non-white-space characters in a text."""
+    """Array of the maximal runs of non-white-space characters in a text.
+
+    Splitting on white-space runs and dropping the empty pieces at the ends
+    gives the same words as matching the runs, at lower cost.
+    """
     text = F.col(c) if isinstance(c, str) else c
-    return F.regexp_extract_all(text, F.lit(f"[^{WHITE_SPACE_CLASS}]+"), 0)
+    return F.filter(F.split(text, f"[{WHITE_SPACE_CLASS}]+"), lambda w: w != "")
 
 
 def characters(c: Column | str) -> Column:
-    """Array of the code points of a text, each as a one-character string."""
+    """Array of the code points of a text, each as a one-character string.
+
+    Spark splits on an empty pattern by UTF-8 character, so a character
+    outside the Basic Multilingual Plane stays whole.
+    """
     text = F.col(c) if isinstance(c, str) else c
-    return F.regexp_extract_all(text, F.lit("(?s)."), 0)
+    return F.filter(F.split(text, ""), lambda ch: ch != "")
 
 
 def sorted_characters(c: Column | str) -> Column:

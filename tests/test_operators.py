@@ -257,3 +257,16 @@ def test_read_delimited_with_header(spark, tmp_path):
     (tmp_path / "m.txt").write_text('Id|Name|Marks\n20|Ann "A"|20,30,40\n\n21|Bo\n')
     rows = read_delimited(spark, str(tmp_path), "|").collect()
     assert [tuple(r) for r in rows] == [("20", 'Ann "A"', "20,30,40"), ("21", "Bo", None)]
+
+
+def test_words_and_characters(spark):
+    from tessera.functions.text import characters, sorted_characters, words
+
+    # made-up text with unusual white space and a character beyond the BMP
+    rows = [("  Car car. x\u0085y\ttab ",), ("",), (None,), ("a😀b",)]
+    df = spark.createDataFrame(rows, "t string")
+    out = df.select(words("t").alias("w"), characters("t").alias("c"),
+                    sorted_characters("t").alias("s")).collect()
+    assert out[0]["w"] == ["Car", "car.", "x", "y", "tab"]
+    assert out[1]["w"] == [] and out[1]["c"] == [] and out[2]["w"] is None
+    assert out[3]["c"] == ["a", "😀", "b"] and out[3]["s"] == "ab😀"
