@@ -1,10 +1,10 @@
 """XML export: renamed fields, namespace, schema location and metadata.
 
-Records are rendered by ``to_xml`` inside the tasks.  Rows are spread over a
-number of documents; each document is written by one task as its own file
-with a root element whose ``record_count`` is the number of records it holds,
-so the counts over all documents add up to the row count.  Nothing passes
-through the driver except the per-document counts.
+Records are rendered by ``to_xml`` inside the tasks.  Each input partition
+becomes one document, written by the task that holds its rows as its own
+file, with a root element whose ``record_count`` is the number of records it
+holds, so the counts over all documents add up to the row count.  Records are
+never shuffled, and nothing passes through the driver but the total.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from xml.sax.saxutils import quoteattr
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -78,6 +79,35 @@ def _root_open(layout: XmlLayout, run_time: dt.datetime) -> str:
     return f"<{layout.root_element}{' ' + text if text else ''}"
 
 
+def _frame_documents(declaration: str, head: str, close: str):
+    """Per-partition pass: opener line, the partition's records, closer line.
+
+    The records arrive with their document's record count attached, so the
+    opener can carry it before any record is written.  An empty partition
+    still gets a well-formed empty document.
+    """
+
+    def run(batches):
+        opened = False
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            if not opened:
+                n = batch.column("n")[0].as_py()
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([f'{declaration}\n{head} record_count="{n}">'])], names=["value"]
+                )
+                opened = True
+            yield pa.RecordBatch.from_arrays([batch.column("text")], names=["value"])
+        if not opened:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([f'{declaration}\n{head} record_count="0">'])], names=["value"]
+            )
+        yield pa.RecordBatch.from_arrays([pa.array([close])], names=["value"])
+
+    return run
+
+
 def export_xml(
     df: DataFrame,
     path: str,
@@ -86,48 +116,29 @@ def export_xml(
 ) -> int:
     """Write ``df`` as XML documents under ``path``; returns the record count.
 
-    Each input partition becomes one document, so documents are as balanced
-    as the input splits.  The input is read twice (to count and to write),
-    so it should be deterministic: a checkpointed or stored frame.
+    Each input partition becomes one document written by the task that
+    already holds its rows, so records are never shuffled.  Records are
+    rendered by ``to_xml`` in the JVM; a vectorized pass only adds each
+    document's opening and closing lines.  The input is read twice (to count
+    per document and to write), so it should be deterministic: a stored or
+    checkpointed frame.
     """
     pairs = layout.record_columns(df.columns)
-    n_docs = max(1, df.rdd.getNumPartitions())
     indent = " " * layout.indentation
     record = F.to_xml(
         F.struct(*[F.col(src).alias(dst) for src, dst in pairs]),
         {"rowTag": layout.record_element, "nullValue": "", "indent": indent},
     )
-    bucket = F.spark_partition_id()
-    records = df.select(bucket.alias("document"), record.alias("text"))
+    records = df.select(F.spark_partition_id().alias("document"), record.alias("text"))
     counts = records.groupBy("document").agg(F.count(F.lit(1)).alias("n"))
-    # counts has at most n_docs rows, so shipping it to every task is bounded
-    head = _root_open(layout, run_time)
+    # counts has one row per input partition, a bound known before it exists
+    framed = records.join(F.broadcast(counts), "document").select("text", "n")
     declaration = f'<?xml version="1.0" encoding="{layout.encoding}"?>'
-    openers = counts.select(
-        "document",
-        F.lit(0).alias("seq"),
-        F.concat(
-            F.lit(declaration + "\n" + head + " record_count=\""),
-            F.col("n").cast("string"),
-            F.lit('">'),
-        ).alias("text"),
-    )
-    closers = counts.select(
-        "document", F.lit(2).alias("seq"), F.lit(f"</{layout.root_element}>").alias("text")
-    )
-    # Record text goes out exactly as to_xml renders it: re-indenting would
-    # also change values that contain line breaks.
-    body = records.select("document", F.lit(1).alias("seq"), F.col("text"))
-    lines = openers.unionByName(body).unionByName(closers)
-    (
-        lines.repartition(n_docs, "document")
-        .sortWithinPartitions("document", "seq")
-        .select("document", "text")
-        .write.mode("errorifexists")
-        .partitionBy("document")
-        .option("encoding", layout.encoding)
-        .text(path)
+    documents = framed.mapInArrow(
+        _frame_documents(declaration, _root_open(layout, run_time), f"</{layout.root_element}>"),
+        "value string",
     )
+    documents.write.mode("errorifexists").option("encoding", layout.encoding).text(path)
     return int(counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0])
 
 
