@@ -134,12 +134,17 @@ def export_xml(
     # counts has one row per input partition, a bound known before it exists
     framed = records.join(F.broadcast(counts), "document").select("text", "n")
     declaration = f'<?xml version="1.0" encoding="{layout.encoding}"?>'
-    documents = framed.mapInArrow(
-        _frame_documents(declaration, _root_open(layout, run_time), f"</{layout.root_element}>"),
-        "value string",
-    )
+    head, close = _root_open(layout, run_time), f"</{layout.root_element}>"
+    total = int(counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0])
+    if total == 0:
+        # Nothing to frame in any task: write one empty document instead.
+        documents = df.sparkSession.createDataFrame(
+            [(f'{declaration}\n{head} record_count="0">',), (close,)], "value string"
+        ).coalesce(1)
+    else:
+        documents = framed.mapInArrow(_frame_documents(declaration, head, close), "value string")
     documents.write.mode("errorifexists").option("encoding", layout.encoding).text(path)
-    return int(counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0])
+    return total
 
 
 def read_xml(spark: SparkSession, path: str, record_element: str, schema: StructType | str) -> DataFrame:

@@ -270,3 +270,29 @@ def test_words_and_characters(spark):
     assert out[0]["w"] == ["Car", "car.", "x", "y", "tab"]
     assert out[1]["w"] == [] and out[1]["c"] == [] and out[2]["w"] is None
     assert out[3]["c"] == ["a", "😀", "b"] and out[3]["s"] == "ab😀"
+
+
+def test_operators_accept_empty_input(spark, tmp_path):
+    import datetime as dt
+
+    from tessera.operators.analytics import describe_column, value_distribution
+    from tessera.operators.quality import quality_summary
+    from tessera.sources.xml import XmlLayout, export_xml
+
+    empty = spark.createDataFrame([], "g string, v int, t long")
+    assert above_group_average(empty, "g", "v").count() == 0
+    assert group_extremes(empty, "g", "v").count() == 0
+    assert value_distribution(empty, "g", rank_name="rank").count() == 0
+    assert number_rows(empty, [F.col("v")]).count() == 0
+    assert number_rows(empty, [F.col("v")], partitions=3).count() == 0
+    assert keyed_prefix(empty, ["g"], [F.col("t")], "v").count() == 0
+    assert next_greater(empty, "g", [F.col("t")], "v", "n", max_window_rows=0, block=4).count() == 0
+    stats = {r["summary"]: r["v"] for r in describe_column(empty, "v").collect()}
+    assert stats == {"count": 0.0, "mean": None, "stddev": None, "min": None, "max": None}
+    q = quality_summary(empty, "g", ["g"]).first()
+    assert (q["total_records"], q["null_count"], q["duplicate_count"]) == (0, 0, 0)
+    n = export_xml(empty.coalesce(1), str(tmp_path / "x"), XmlLayout("rows", "row"),
+                   dt.datetime(2026, 1, 1))
+    assert n == 0
+    texts = [p.read_text() for p in (tmp_path / "x").glob("*.txt")]
+    assert texts and all('record_count="0"' in t and t.rstrip().endswith("</rows>") for t in texts)
