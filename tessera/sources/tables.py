@@ -77,3 +77,27 @@ def write_files(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
+
+
+def write_bucketed(
+    df: DataFrame,
+    table: str,
+    by: Sequence[str],
+    buckets: int,
+    mode: str = "overwrite",
+    *,
+    path: str | None = None,
+    sort_by: Sequence[str] = (),
+) -> None:
+    """Save ``df`` as a table hashed into ``buckets`` files by ``by``.
+
+    Tables bucketed the same way on the join key are joined without a
+    shuffle on either side, which pays off when the same large tables meet on
+    the same key again and again (order headers and order lines on order id).
+    """
+    writer = df.write.mode(mode).format("parquet").bucketBy(buckets, *by)
+    if sort_by:
+        writer = writer.sortBy(*sort_by)
+    if path:
+        writer = writer.option("path", path)
+    writer.saveAsTable(table)

@@ -42,3 +42,23 @@ def test_flagship_broadcasts_the_small_side(spark):
     plan = _plan(hr.above_dept_average(spark, os.path.join(data_root(), "sf0.001")))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
+
+
+def test_bucketed_tables_join_without_shuffle(spark):
+    from tessera.session import fresh_dir
+    from tessera.sources.tables import write_bucketed
+
+    tiny = os.path.join(data_root(), "sf0.001")
+    orders = spark.read.parquet(f"{tiny}/shop_orders.parquet")
+    lines = spark.read.parquet(f"{tiny}/order_items.parquet")
+    write_bucketed(orders, "orders_by_id", ["order_id"], 8, path=fresh_dir(spark, "ob"))
+    write_bucketed(lines, "lines_by_order", ["order_id"], 8, path=fresh_dir(spark, "lb"))
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = spark.table("orders_by_id").join(spark.table("lines_by_order"), "order_id")
+        plan = _plan(joined)
+        assert joined.count() == orders.join(lines, "order_id").count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "SortMergeJoin" in plan and "Exchange" not in plan, plan
