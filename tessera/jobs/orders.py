@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tessera.functions.cleaning import batch_stamp
 from tessera.operators.analytics import top_k
 from tessera.operators.relational import (
-    keys_absent,
     missing_ids,
     relational_division,
     rows_without_match,
@@ -268,10 +267,3 @@ def order_date_functions(
         F.date_format("order_date", "yyyy-MM").alias("order_month"),
         batch_stamp(run_time).alias("batch_stamp"),
     )
-
-
-def unknown_customer_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Same as :func:`tessera.jobs.crm.unknown_order_customers`, kept for callers
-    that think in terms of orders."""
-    orders = load_table(spark, tables_dir, "shop_orders")
-    return keys_absent(orders, load_table(spark, tables_dir, "customer_feed"), ["customer_id"], null_safe=True)
