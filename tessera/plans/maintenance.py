@@ -2,8 +2,10 @@
 
 Catalog Parquet tables cannot delete rows in place, so the main table is
 kept as numbered versions ``<base>/v<k>`` and the catalog entry points at the
-current one.  A run reads version k, writes the rows to move into archive
-partition ``archive_batch=v<k>`` (replacing only that partition), writes the
+current one (a table's original folder counts as version 0; partition
+columns are kept).  A run reads version k, writes the rows to move into archive
+partition ``archive_batch=v<k>-<digest of version k's files>`` (replacing only
+that partition), writes the
 rows to keep as version k+1, and only then repoints the table.  A run that
 stops midway is simply run again: it sees version k again and rewrites the
 same two outputs, so nothing is lost or doubled.  One writer at a time is
@@ -13,6 +15,7 @@ assumed.  Earlier versions stay on storage until someone removes them.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import re
 
 from pyspark.errors import AnalysisException
@@ -52,18 +55,25 @@ def archive_old_rows(
     Returns one row: ``cutoff_date`` and ``archived_count`` (rows this run moved).
     """
     cutoff = run_date - dt.timedelta(days=days_to_retain)
-    location = table_location(spark, table)
+    location = table_location(spark, table).rstrip("/")
     m = _VERSION.match(location)
-    if not m:
-        raise ValueError(f"{table} is not a versioned table (location {location})")
-    base, k = m.group("base"), int(m.group("k"))
+    if m:
+        base, k = m.group("base"), int(m.group("k"))
+    else:
+        # first archive run on a plain table: its folder counts as version 0
+        base, k = f"{location}__versions", 0
     spark.catalog.refreshTable(table)
+    partitions = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
     current = spark.read.parquet(location)
     old = F.to_date(F.col(date_column)) < F.lit(cutoff)
     moved = current.where(old)
     kept = current.where(~F.coalesce(old, F.lit(False)))
 
-    batch = f"v{k}"
+    # The batch names the exact files being archived from: a restarted run
+    # sees the same files and rewrites the same batch, while a table that was
+    # reloaded in place (new files, version count restarted) gets a new one.
+    digest = hashlib.sha1("\n".join(sorted(current.inputFiles())).encode()).hexdigest()[:16]
+    batch = f"v{k}-{digest}"
     (
         moved.withColumn("archive_batch", F.lit(batch))
         .write.mode("overwrite")
@@ -72,8 +82,13 @@ def archive_old_rows(
         .parquet(archive_path)
     )
     next_location = f"{base}/v{k + 1}"
-    kept.write.mode("overwrite").parquet(next_location)
+    writer = kept.write.mode("overwrite")
+    if partitions:
+        writer = writer.partitionBy(*partitions)
+    writer.parquet(next_location)
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{next_location}'")
+    if partitions:
+        _recover_partitions(spark, table)
     spark.catalog.refreshTable(table)
 
     archived = _rows_in_batch(spark, archive_path, batch)
@@ -82,6 +97,15 @@ def archive_old_rows(
     )
 
 
+def _recover_partitions(spark: SparkSession, table: str) -> None:
+    """Register the new version's partition folders where the catalog tracks
+    partitions; catalogs that list files on read need nothing."""
+    try:
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    except AnalysisException:
+        pass
+
+
 def _rows_in_batch(spark: SparkSession, archive_path: str, batch: str) -> int:
     try:
         archive = spark.read.parquet(archive_path)
