@@ -20,13 +20,22 @@ from tessera.session import shared_dir
 MAX_BROADCAST_ROWS = 200_000
 
 
-def bounded_side(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """Materialize ``small`` and return it broadcast-hinted when its row count
-    is at most ``max_rows``; the flag says which way it went."""
-    shared_dir(small.sparkSession)
-    frozen = small.checkpoint(eager=True)
-    fits = frozen.count() <= max_rows
-    return (F.broadcast(frozen) if fits else frozen), fits
+def bounded_side(
+    small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, *, freeze: bool = True
+) -> tuple[DataFrame, bool]:
+    """Return ``small`` broadcast-hinted when its row count is at most
+    ``max_rows``; the flag says which way it went.
+
+    With ``freeze`` (for aggregates of large inputs) it is first materialized
+    in the shared checkpoint folder, so counting it and broadcasting it do
+    not compute it twice.  A plain scan of a dimension is cheaper to count
+    and read again than to materialize.
+    """
+    if freeze:
+        shared_dir(small.sparkSession)
+        small = small.checkpoint(eager=True)
+    fits = small.count() <= max_rows
+    return (F.broadcast(small) if fits else small), fits
 
 
 def attach(

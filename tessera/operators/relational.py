@@ -124,6 +124,6 @@ def append_by_position(frames: Sequence[DataFrame]) -> DataFrame:
 
 
 def small_dimension(dim: DataFrame, max_rows: int = 200_000) -> DataFrame:
-    """A dimension table hinted for broadcast when its size is proven small."""
-    side, _ = bounded_side(dim, max_rows)
+    """A dimension scan hinted for broadcast when its row count proves it small."""
+    side, _ = bounded_side(dim, max_rows, freeze=False)
     return side
