@@ -296,3 +296,25 @@ def test_operators_accept_empty_input(spark, tmp_path):
     assert n == 0
     texts = [p.read_text() for p in (tmp_path / "x").glob("*.txt")]
     assert texts and all('record_count="0"' in t and t.rstrip().endswith("</rows>") for t in texts)
+
+
+def test_numbered_lines_across_many_splits(spark, tmp_path):
+    from tessera.sources.files import read_numbered_lines
+
+    # made-up drop files; one is large enough to be read in several splits
+    big = [f"line {i} " + "x" * (i % 37) for i in range(60_000)]
+    small = ["Id|Name|Marks", "", "1|A|1,2,3"]
+    for name, lines in (("big.txt", big), ("small.txt", small)):
+        folder = tmp_path / f"file_name={name}"
+        folder.mkdir()
+        (folder / "part-0.txt").write_text("\n".join(lines) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200000")
+    try:
+        got = read_numbered_lines(spark, str(tmp_path))
+        rows = {(r["file_name"], r["line_no"]): r["value"] for r in got.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    want = {("big.txt", i + 1): v for i, v in enumerate(big)}
+    want.update({("small.txt", i + 1): v for i, v in enumerate(small)})
+    assert rows == want
