@@ -318,3 +318,14 @@ def test_numbered_lines_across_many_splits(spark, tmp_path):
     want = {("big.txt", i + 1): v for i, v in enumerate(big)}
     want.update({("small.txt", i + 1): v for i, v in enumerate(small)})
     assert rows == want
+
+
+def test_attach_falls_back_to_shuffle_join_beyond_the_bound(spark):
+    from tessera.operators.joins import attach
+
+    rows = spark.createDataFrame([("a", 1), ("b", 2), (None, 3), ("c", 4)], "g string, v int")
+    per_group = spark.createDataFrame([("a", 10), (None, 30), ("b", 20)], "g string, t int")
+    small = sorted(map(tuple, attach(rows, per_group, ["g"]).collect()), key=repr)
+    big = attach(rows, per_group, ["g"], max_rows=0)
+    assert sorted(map(tuple, big.collect()), key=repr) == small
+    assert len(small) == 3  # the NULL group matches NULL; "c" has no group
