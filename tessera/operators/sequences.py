@@ -1,13 +1,16 @@
-"""Per-key sequence operators: positions, running sums, pairs and spans.
-
-Window functions partitioned by a key put each key's rows in one task.  That
-is right for short sequences (a policy's handful of versions) and is what the
-``*_window`` helpers here use.  For keys that may be huge (one user holding a
-third of all events) :func:`keyed_prefix` numbers rows and accumulates a
-running sum without that funnel: rows are range-partitioned on (key, order),
-so a hot key spans many tasks; each task numbers its rows in one vectorized
-pass; and a table of partition-boundary totals, at most two rows per
-partition, carries the counts and sums across task boundaries.
+"""Per-key sequence operators: positions, running sums, neighbours, pairs,
+spans, next greater values, first repeats and calendar-day windows.
+
+A window partitioned by a key puts each key's rows in one task.  That is
+right for short sequences (a policy's handful of versions), so the window
+forms run only after :func:`largest_key` shows that the longest key is
+below ``WINDOW_MAX_ROWS``.  Longer keys take distributed paths:
+:func:`keyed_prefix` numbers rows and accumulates running sums with rows
+range-partitioned on (key, order), one vectorized pass per task, and a table
+of partition-boundary totals (at most two rows per partition) carrying
+counts and sums across tasks; neighbours are then equi-joins on (key,
+position).  The pair search, the first-repeat search and the calendar-day
+mean need no positions at all and are built from aggregations and joins.
 """
 
 from __future__ import annotations
