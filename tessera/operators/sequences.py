@@ -468,15 +468,35 @@ def _next_greater_blocked(
     return out
 
 
-def first_repeat(df: DataFrame, key: str, order: str, value: str, name: str) -> DataFrame:
+def first_repeat(
+    df: DataFrame,
+    key: str,
+    order: str,
+    value: str,
+    name: str,
+    *,
+    max_window_rows: int = WINDOW_MAX_ROWS,
+) -> DataFrame:
     """Per key, the value whose second occurrence comes first, rows ordered by
     ``order`` then by the value itself; NULL when no value repeats.
 
-    A value's second occurrence is its second-smallest ``order`` (the
-    smallest again when it occurs twice there).  Only aggregations and joins
-    on (key, value) are used, each partially aggregated, so a key holding a
-    third of all rows is spread like any other.
+    Short keys: one shuffle by key serves the per-(key, value) occurrence
+    window, the per-key minimum and the join with all keys.  When some key is
+    longer than ``max_window_rows`` only aggregations and joins on
+    (key, value) are used: a value's second occurrence is its second-smallest
+    ``order`` (the smallest again when it occurs twice there), each step
+    partially aggregated, so a key holding a third of all rows is spread like
+    any other.
     """
+    if largest_key(df, [key]) <= max_window_rows:
+        by_key = df.repartition(key)
+        occ = F.row_number().over(Window.partitionBy(key, value).orderBy(order))
+        seconds = by_key.withColumn("__occ", occ).where(F.col("__occ") == 2)
+        picked = seconds.groupBy(key).agg(
+            F.min(F.struct(F.col(order), F.col(value).alias("__v"))).alias("__m")
+        )
+        keys = by_key.select(key).distinct()
+        return keys.join(picked, key, "left").select(key, F.col("__m.__v").alias(name))
     per_time = df.groupBy(key, value, order).agg(F.count(F.lit(1)).alias("__n"))
     first = per_time.groupBy(key, value).agg(
         F.min(F.struct(F.col(order).alias("t"), F.col("__n").alias("n"))).alias("__f")
