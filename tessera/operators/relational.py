@@ -103,8 +103,18 @@ def distinct_union(frames: Sequence[DataFrame]) -> DataFrame:
 
 
 def distinct_intersection(a: DataFrame, b: DataFrame) -> DataFrame:
-    """The set of rows found in both frames (NULLs compare equal)."""
-    return a.select(*a.columns).intersect(b.select(*a.columns))
+    """The set of rows found in both frames (NULLs compare equal).
+
+    Both sides are reduced to distinct rows before they meet, so a value
+    repeated millions of times is one row per task when the join shuffles.
+    """
+    cols = list(a.columns)
+    left = a.select(*cols).distinct()
+    right = b.select(*[F.col(c).alias(f"__r{i}") for i, c in enumerate(cols)]).distinct()
+    cond = reduce(
+        lambda x, y: x & y, [F.col(c).eqNullSafe(F.col(f"__r{i}")) for i, c in enumerate(cols)]
+    )
+    return left.join(right, cond, "left_semi")
 
 
 def append_by_name(frames: Sequence[DataFrame]) -> DataFrame:
