@@ -10,6 +10,20 @@ from pyspark.sql import functions as F
 SAVE_MODES = ("overwrite", "append", "ignore", "error", "errorifexists")
 
 
+def layout_partitions(df: DataFrame) -> int:
+    """How many tasks write a laid-out table: the input's own partition count
+    (which follows its size), at least the cluster's default parallelism and
+    at most the session's shuffle partition setting.
+
+    An explicit count keeps the planned range exchange as written; a fixed
+    large count would have every task write a tiny file for small inputs.
+    """
+    spark = df.sparkSession
+    ceiling = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    floor = spark.sparkContext.defaultParallelism
+    return max(1, min(ceiling, max(df.rdd.getNumPartitions(), floor)))
+
+
 def lay_out(df: DataFrame, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()) -> DataFrame:
     """Arrange rows so each written file holds one partition value, sorted by
     the clustering keys.
@@ -22,9 +36,7 @@ def lay_out(df: DataFrame, partition_by: Sequence[str] = (), cluster_by: Sequenc
     keys = [*partition_by, *cluster_by]
     if not keys:
         return df
-    # An explicit count keeps the planned range exchange as written; the
-    # session's shuffle partition setting is what a cluster sizes to the data.
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = layout_partitions(df)
     # A row id as the last range key lets one hot (partition, key) value
     # spread over several tasks; each file stays sorted by the keys.
     tagged = df.withColumn("__tb", F.monotonically_increasing_id())
