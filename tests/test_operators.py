@@ -329,3 +329,14 @@ def test_attach_falls_back_to_shuffle_join_beyond_the_bound(spark):
     big = attach(rows, per_group, ["g"], max_rows=0)
     assert sorted(map(tuple, big.collect()), key=repr) == small
     assert len(small) == 3  # the NULL group matches NULL; "c" has no group
+
+
+def test_layout_partitions_follow_the_input(spark):
+    from tessera.sources.tables import layout_partitions
+
+    floor = spark.sparkContext.defaultParallelism
+    ceiling = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    one = spark.range(10).coalesce(1)
+    many = spark.range(10_000, numPartitions=ceiling * 3)
+    assert layout_partitions(one) == min(ceiling, floor)
+    assert layout_partitions(many) == ceiling
