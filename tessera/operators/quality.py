@@ -60,6 +60,7 @@ class QualityRule:
 
     @classmethod
     def from_dict(cls, d: Mapping) -> "QualityRule":
+        """Build a QualityRule from its JSON form."""
         return cls(
             rule_name=d["rule_name"],
             column=d["column"],
@@ -70,6 +71,8 @@ class QualityRule:
         )
 
     def violation(self):
+        """Column that is true for a row breaking the rule (NULL breaks only
+        ``not_null``)."""
         c = F.col(self.column)
         if self.rule_type == "not_null":
             return c.isNull()

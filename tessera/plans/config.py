@@ -29,6 +29,7 @@ class CustomStep:
 
     @classmethod
     def from_dict(cls, d: Mapping) -> "CustomStep":
+        """Build a CustomStep from its JSON form."""
         op = d.get("operation")
         if op not in OPERATIONS:
             raise ValueError(f"unknown custom operation {op!r}")
@@ -42,6 +43,8 @@ class CustomStep:
 
 @dataclass(frozen=True)
 class TransformConfig:
+    """Which cleaning steps a profile runs, and its custom SQL steps in order."""
+
     standardize_names: bool = False
     validate_emails: bool = False
     calculate_metrics: bool = False
@@ -50,6 +53,7 @@ class TransformConfig:
 
     @classmethod
     def from_dict(cls, d: Mapping) -> "TransformConfig":
+        """Build a TransformConfig from its JSON form."""
         return cls(
             standardize_names=bool(d.get("standardize_names", False)),
             validate_emails=bool(d.get("validate_emails", False)),
@@ -70,11 +74,15 @@ class PostLoadStep:
 
     @property
     def routine(self) -> str:
+        """The step's routine name: the last dotted part, upper-cased."""
         return self.name.split(".")[-1].upper()
 
 
 @dataclass(frozen=True)
 class Profile:
+    """One load: where the files land, how they are read and transformed,
+    where they are loaded, whether XML is exported, and what runs after."""
+
     name: str
     source_path: str
     file_format: str
@@ -89,6 +97,7 @@ class Profile:
 
     @classmethod
     def from_dict(cls, d: Mapping) -> "Profile":
+        """Build a Profile from its JSON form."""
         return cls(
             name=d["name"],
             description=d.get("description", ""),
@@ -109,6 +118,8 @@ class Profile:
 
 @dataclass(frozen=True)
 class TableSpec:
+    """A target table's key, partition columns and clustering keys."""
+
     table_name: str
     primary_key: str
     partition_columns: tuple[str, ...] = ()
@@ -116,6 +127,7 @@ class TableSpec:
 
     @classmethod
     def from_dict(cls, d: Mapping) -> "TableSpec":
+        """Build a TableSpec from its JSON form."""
         return cls(
             d["table_name"],
             d["primary_key"],
@@ -126,17 +138,21 @@ class TableSpec:
 
 @dataclass(frozen=True)
 class PipelineConfig:
+    """All profiles in run order, the table specs and the XML profiles."""
+
     profiles: tuple[Profile, ...]
     tables: Mapping[str, TableSpec] = field(default_factory=dict)
     xml_profiles: Mapping[str, XmlLayout] = field(default_factory=dict)
 
     def profile(self, name: str) -> Profile:
+        """The profile called ``name``."""
         for p in self.profiles:
             if p.name == name:
                 return p
         raise KeyError(name)
 
     def table_for(self, table_name: str) -> TableSpec | None:
+        """The spec of a target table, matched without regard to case."""
         for spec in self.tables.values():
             if spec.table_name.upper() == table_name.upper():
                 return spec

@@ -26,6 +26,7 @@ _VERSION = re.compile(r"^(?P<base>.*)/v(?P<k>\d+)/?$")
 
 
 def table_location(spark: SparkSession, table: str) -> str:
+    """The storage folder a catalog table currently points at."""
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
     for r in rows:
         if r[0] == "Location":

@@ -54,9 +54,11 @@ class RunContext:
         return name
 
     def table_path(self, table_name: str) -> str:
+        """Folder of a configured table under the run's warehouse."""
         return f"{self.warehouse}/{self.catalog_table(table_name).replace('.', '/')}"
 
     def ensure_database(self, table_name: str) -> None:
+        """Create the table's database (in the warehouse) if it is missing."""
         name = self.catalog_table(table_name)
         if "." in name:
             db = name.split(".")[0]

@@ -39,6 +39,7 @@ class XmlLayout:
 
     @classmethod
     def from_dict(cls, d: Mapping) -> "XmlLayout":
+        """Build a XmlLayout from its JSON form."""
         return cls(
             root_element=d.get("root_element", "data"),
             record_element=d.get("record_element", "record"),
