@@ -1,6 +1,6 @@
 """XML export: renamed fields, namespace, schema location and metadata.
 
-Records are rendered by ``to_xml`` inside the tasks.  Each input partition
+Records are rendered inside the tasks.  Each input partition
 becomes one document, written by the task that holds its rows as its own
 file, with a root element whose ``record_count`` is the number of records it
 holds, so the counts over all documents add up to the row count.  Records are
@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from xml.sax.saxutils import quoteattr
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -80,6 +80,15 @@ def _root_open(layout: XmlLayout, run_time: dt.datetime) -> str:
     return f"<{layout.root_element}{' ' + text if text else ''}"
 
 
+def _xml_text(c: Column) -> Column:
+    """A value as element text: markup characters and carriage returns
+    escaped (a parser would turn a raw CR into a line feed); NULL is empty."""
+    text = c.cast("string")
+    for raw, escaped in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ("\r", "&#13;")):
+        text = F.replace(text, F.lit(raw), F.lit(escaped))
+    return F.coalesce(text, F.lit(""))
+
+
 def _frame_documents(declaration: str, head: str, close: str):
     """Per-partition pass: opener line, the partition's records, closer line.
 
@@ -119,16 +128,22 @@ def export_xml(
 
     Each input partition becomes one document written by the task that
     already holds its rows, so records are never shuffled.  Records are
-    rendered by ``to_xml`` in the JVM; a vectorized pass only adds each
-    document's opening and closing lines.  The input is read twice (to count
+    rendered by string expressions in the JVM, indented by the layout's
+    indentation per level; a vectorized pass only adds each document's
+    opening and closing lines.  The input is read twice (to count
     per document and to write), so it should be deterministic: a stored or
     checkpointed frame.
     """
     pairs = layout.record_columns(df.columns)
     indent = " " * layout.indentation
-    record = F.to_xml(
-        F.struct(*[F.col(src).alias(dst) for src, dst in pairs]),
-        {"rowTag": layout.record_element, "nullValue": "", "indent": indent},
+    rec = layout.record_element
+    record = F.concat(
+        F.lit(f"{indent}<{rec}>\n"),
+        *[
+            F.concat(F.lit(f"{indent * 2}<{dst}>"), _xml_text(F.col(src)), F.lit(f"</{dst}>\n"))
+            for src, dst in pairs
+        ],
+        F.lit(f"{indent}</{rec}>"),
     )
     records = df.select(F.spark_partition_id().alias("document"), record.alias("text"))
     counts = records.groupBy("document").agg(F.count(F.lit(1)).alias("n"))
