@@ -20,9 +20,6 @@ from tessera.session import shared_dir
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
-# Inputs with at most this many rows are numbered in a single task.
-SINGLE_TASK_MAX_ROWS = 1_000_000
-
 
 def number_rows(
     df: DataFrame,
@@ -33,11 +30,8 @@ def number_rows(
     """Add a 1-based ``name`` column numbering the rows in ``order``.
 
     Rows equal on every sort key get consecutive numbers in no fixed order.
-    An input proven to hold at most ``SINGLE_TASK_MAX_ROWS`` rows is numbered
-    by one ordered window; anything larger takes the distributed path.
+    ``partitions`` fixes the number of ranges; Spark chooses it otherwise.
     """
-    if partitions is None and df.count() <= SINGLE_TASK_MAX_ROWS:
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
     shared_dir(df.sparkSession)
     # A row id as the last range key lets identical rows (equal on every sort
     # key) spread over several tasks instead of piling into one.
