@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import decontamination, exact_duplicates, mixing, near_duplicates
-from tessera.llm import page_text, repeated_passages, secret_scan
+from tessera.llm import language_id, page_text, repeated_passages, secret_scan
 from tessera.session import load_table
 
 
@@ -69,3 +69,18 @@ def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its group of exact duplicates."""
     return exact_duplicates.exact_duplicates(load_table(spark, tables_dir, "documents"))
+
+
+def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every web page, from its text, markup, address and host."""
+    pages = load_table(spark, tables_dir, "pages")
+    model = language_id.train_languages(load_table(spark, tables_dir, "documents"))
+    evidence = pages.select(
+        F.col("page_id").alias("id"), F.col("html"),
+        language_id.markup_language(F.col("html")).alias("declared"),
+        language_id.address_suffix(F.col("url")).alias("suffix"),
+        F.nullif(page_text.host_of("url"), F.lit("")).alias("host"),
+    )
+    return language_id.identify_languages(page_text.with_text(evidence), model).withColumnRenamed(
+        "id", "page_id"
+    )

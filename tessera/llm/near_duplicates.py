@@ -107,21 +107,22 @@ def _links(
     )
     # Then documents under one key that are still apart meet each other: all of
     # them under small keys, random groups under large ones, as long as that
-    # finds links.
+    # finds links.  Similar documents share dozens of keys, so they meet often.
     turn = 0
     while True:
-        labels = components(links)
-        apart = _apart(tables, labels, turn)
-        left, right = apart.alias("l"), apart.alias("r")
-        pairs = _alike(
-            left.join(right, ["key", "part"]).where(
+        apart = _apart(tables, components(links), turn)
+        found = _meetings(apart, packed, similarity_percent)
+        if turn == 0:
+            left = apart.where(F.col("members") <= GROUP_SIZE).alias("l")
+            pairs = left.join(left.alias("r"), "key").where(
                 "l.doc_id < r.doc_id AND l.component <> r.component"
-            ),
-            "l.size", "r.size", similarity_percent,
-        )
-        found = verified(
-            pairs.select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b")).distinct()
-        )
+            )
+            found = found.union(verified(
+                _alike(pairs, "l.size", "r.size", similarity_percent)
+                .select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b"))
+                .distinct()
+            ))
+        found = found.distinct().checkpoint()
         if found.isEmpty():
             return links
         links = links.union(found).checkpoint()
@@ -170,10 +171,33 @@ def _apart(tables: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
         .select("key")
     )
     parts = F.ceil(F.col("members") / GROUP_SIZE)
-    dealt = F.pmod(F.xxhash64("key", "doc_id", F.lit(turn)), parts).alias("part")
-    met = F.lit(turn == 0) | (F.col("members") > GROUP_SIZE)
-    return placed.join(torn, "key", "left_semi").where(met).select(
-        "key", dealt, "doc_id", "component", "size"
+    return placed.join(torn, "key", "left_semi").select(
+        "key", "doc_id", "component", "size", "members",
+        F.pmod(F.xxhash64("key", "doc_id", F.lit(turn)), parts).alias("part"),
+    )
+
+
+def _meetings(apart: DataFrame, packed: DataFrame, similarity_percent: int) -> DataFrame:
+    """Links found within random groups of the documents under large keys.
+
+    A group holds about ``GROUP_SIZE`` documents, whatever the key's size, and
+    each brings its set once for all comparisons.
+    """
+    large = apart.where(F.col("members") > GROUP_SIZE)
+    mixed = (
+        large.groupBy("key", "part")
+        .agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        .where("low <> high")
+        .select("key", "part")
+    )
+    member = F.struct("doc_id", "component", "shingles")
+    return (
+        large.join(mixed, ["key", "part"], "left_semi")
+        .join(packed, "doc_id")
+        .groupBy("key", "part")
+        .agg(F.collect_list(member).alias("group"))
+        .select("group")
+        .mapInArrow(_links_within(similarity_percent), "a long, b long")
     )
 
 
@@ -226,18 +250,42 @@ def _packed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _alike_sets(one: np.ndarray, other: np.ndarray, similarity_percent: int) -> bool:
+    """Whether two whole sets share enough of their union."""
+    if 100 * min(len(one), len(other)) < similarity_percent * max(len(one), len(other)):
+        return False
+    common = len(np.intersect1d(one, other, assume_unique=True))
+    return 100 * common >= similarity_percent * (len(one) + len(other) - common)
+
+
 def _similar(similarity_percent: int):
-    """Keeps the pairs whose whole sets are similar enough."""
+    """Keeps the pairs whose sets are similar enough."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for one, other in zip(batch["of_a"], batch["of_b"], strict=True):
-                a = np.frombuffer(one.as_buffer(), np.uint64)
-                b = np.frombuffer(other.as_buffer(), np.uint64)
-                common = len(np.intersect1d(a, b, assume_unique=True))
-                union = len(a) + len(b) - common
-                keep.append(100 * common >= similarity_percent * union)
+            keep = [
+                _alike_sets(np.frombuffer(one.as_buffer(), np.uint64),
+                            np.frombuffer(other.as_buffer(), np.uint64), similarity_percent)
+                for one, other in zip(batch["of_a"], batch["of_b"], strict=True)
+            ]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return compare
+
+
+def _links_within(similarity_percent: int):
+    """Compares the members of each group that belong to different components."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            links = []
+            for group in batch["group"]:
+                members = [(m["doc_id"], m["component"], np.frombuffer(m["shingles"], np.uint64))
+                           for m in group.as_py()]
+                for i, (a, of_a, one) in enumerate(members):
+                    links += [(min(a, b), max(a, b)) for b, of_b, other in members[:i]
+                              if of_a != of_b and _alike_sets(one, other, similarity_percent)]
+            cells = np.array(links, np.int64).reshape(-1, 2)
+            yield pa.record_batch([pa.array(cells[:, 0]), pa.array(cells[:, 1])], names=["a", "b"])
+
+    return compare

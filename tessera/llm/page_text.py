@@ -21,6 +21,7 @@ from dataclasses import dataclass, field
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tessera.llm.words import slices
 from tessera.operators.joins import bounded_side
@@ -253,6 +254,22 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     )
 
 
+def with_text(pages: DataFrame) -> DataFrame:
+    """Put the main text of each page in place of its ``html``, as ``text``.
+
+    Works without wrappers, for uses that a stray menu entry doesn't harm.
+    """
+    fields = [f for f in pages.schema.fields if f.name != "html"]
+
+    def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (piece for whole in batches for piece in slices(whole, "html")):
+            texts = [main_text(page or "") for page in batch["html"].to_pylist()]
+            yield pa.record_batch([*(batch[f.name] for f in fields), pa.array(texts, pa.string())],
+                                  names=[*(f.name for f in fields), "text"])
+
+    return pages.mapInArrow(replace, StructType([*fields, StructField("text", StringType())]))
+
+
 def host_of(url: str):
     """Host part of an address column in lower case; empty without one."""
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[a-zA-Z]+://([^/:?#]*)", 1))
