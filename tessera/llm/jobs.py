@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import decontamination, exact_duplicates, mixing, near_duplicates
-from tessera.llm import language_id, page_text, repeated_passages, secret_scan
+from tessera.llm import language_id, language_model, page_text, repeated_passages, secret_scan, toxicity
 from tessera.session import load_table
 
 
@@ -84,3 +84,21 @@ def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return language_id.identify_languages(page_text.with_text(evidence), model).withColumnRenamed(
         "id", "page_id"
     )
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is toxic, learnt from labels outside the held-out fifth."""
+    docs = load_table(spark, tables_dir, "documents")
+    labels = load_table(spark, tables_dir, "labels").select("doc_id", "toxic")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    known = docs.select("doc_id", "text").join(labels, "doc_id").where(~held_out)
+    return toxicity.score_toxicity(docs, known).select(
+        "doc_id", held_out.alias("held_out"), "score",
+        F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"),
+    )
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How probable every document's text is, learnt from all but a held-out fifth."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    return language_model.score_texts(load_table(spark, tables_dir, "documents"), held_out)
