@@ -30,9 +30,15 @@ SMOOTHING = 10.0
 OVERLAP = 3.0
 
 
+#: Letters in lower case; ASCII digits, signs and white space say nothing.
+_letters = np.arange(256, dtype=np.uint32)
+_letters[65:91] += 32
+_letters[[*range(65), *range(91, 97), *range(123, 128)]] = 32
+
+
 def _triples(data: np.ndarray) -> np.ndarray:
-    """Cell of the byte triple starting at each byte, A to Z as a to z."""
-    low = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint32)
+    """Cell of the byte triple starting at each byte."""
+    low = _letters[data]
     low = np.concatenate([low, np.full(2, 32, np.uint32)])
     key = (low[:-2] << np.uint32(16)) | (low[1:-1] << np.uint32(8)) | low[2:]
     return (key * np.uint32(0x9E3779B1)) >> np.uint32(32 - 15)
