@@ -73,9 +73,10 @@ def _repeated_spans(texts: DataFrame, paths: DataFrame) -> DataFrame:
              F.min("path").alias("one"), F.max("path").alias("other"))
         .where("low < high")
         .select("anchor", (F.col("one") != F.col("other")).alias("branches"))
+        .checkpoint()  # read anew, so that the join can split frequent anchors
     )
     shared = paths.join(shared, "anchor").checkpoint()
-    first = shared.groupBy("anchor", "path").agg(F.min("doc_id").alias("first_id"))
+    first = shared.groupBy("anchor", "path").agg(F.min("doc_id").alias("first_id")).checkpoint()
     known = shared.join(first, ["anchor", "path"])
     end = F.col("start") + F.col("windows") + (WINDOW_WORDS - 1)
     straight = known.where("doc_id > first_id").select("doc_id", "start", end.alias("end"))
