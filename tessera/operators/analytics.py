@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tessera.operators.joins import attach
 from tessera.operators.ordering import number_rows
@@ -113,6 +114,15 @@ def value_distribution(
     return out
 
 
+def _describe_fractions(df: DataFrame, column: str) -> DataFrame:
+    v = F.col(column).cast("double")
+    stats = {"count": F.count(v).cast("double"), "mean": F.avg(v), "stddev": F.stddev_samp(v),
+             "min": F.min(v), "max": F.max(v)}
+    row = df.agg(*[value.alias(name) for name, value in stats.items()])
+    pairs = [F.struct(F.lit(name).alias("summary"), F.col(name).alias(column)) for name in stats]
+    return row.select(F.inline(F.array(*pairs)))
+
+
 def describe_column(df: DataFrame, column: str) -> DataFrame:
     """count, mean, stddev (sample), min and max of a numeric column as
     ``(summary, <column>)`` rows of doubles, computed in one pass.
@@ -121,6 +131,8 @@ def describe_column(df: DataFrame, column: str) -> DataFrame:
     so it does not depend on how rows are split across tasks.
     """
     v = F.col(column)
+    if not isinstance(df.schema[column].dataType, IntegralType):
+        return _describe_fractions(df, column)
     exact = v.cast("decimal(38,0)")
     stats = df.agg(
         F.count(v).alias("n"),

@@ -58,18 +58,6 @@ class QualityRule:
     min_value: float | None = None
     max_value: float | None = None
 
-    @classmethod
-    def from_dict(cls, d: Mapping) -> "QualityRule":
-        """Build a QualityRule from its JSON form."""
-        return cls(
-            rule_name=d["rule_name"],
-            column=d["column"],
-            rule_type=d["rule_type"],
-            pattern=d.get("pattern"),
-            min_value=d.get("min_value"),
-            max_value=d.get("max_value"),
-        )
-
     def violation(self):
         """Column that is true for a row breaking the rule (NULL breaks only
         ``not_null``)."""

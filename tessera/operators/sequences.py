@@ -1,16 +1,13 @@
 """Per-key sequence operators: positions, running sums, neighbours, pairs,
 spans, next greater values, first repeats and calendar-day windows.
 
-A window partitioned by a key puts each key's rows in one task.  That is
-right for short sequences (a policy's handful of versions), so the window
-forms run only after :func:`largest_key` shows that the longest key is
-below ``WINDOW_MAX_ROWS``.  Longer keys take distributed paths:
-:func:`keyed_prefix` numbers rows and accumulates running sums with rows
-range-partitioned on (key, order), one vectorized pass per task, and a table
-of partition-boundary totals (at most two rows per partition) carrying
-counts and sums across tasks; neighbours are then equi-joins on (key,
-position).  The pair search, the first-repeat search and the calendar-day
-mean need no positions at all and are built from aggregations and joins.
+A window partitioned by a key would put each key's rows in one task.  Here keys of
+any length take the same path: :func:`keyed_prefix` numbers rows and accumulates
+running sums with rows range-partitioned on (key, order), one vectorized pass per
+task, and a table of partition-boundary totals (at most two rows per partition)
+carries counts and sums across tasks.  Neighbours are then equi-joins on (key,
+position).  The pair search, the first-repeat search and the calendar-day mean need
+no positions at all and are built from aggregations and joins.
 """
 
 from __future__ import annotations
@@ -26,10 +23,6 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tessera.session import shared_dir
 
-# Keys with at most this many rows are handled by a per-key window, whose
-# rows then share one task; larger keys take the distributed path.
-WINDOW_MAX_ROWS = 2_000_000
-
 
 def _local_prefix(keys: Sequence[str], value: str | None):
     """Per-partition pass: 1-based position and running sum per key run."""
@@ -43,7 +36,9 @@ def _local_prefix(keys: Sequence[str], value: str | None):
             n = batch.num_rows
             if n == 0:
                 continue
-            key_frame = pa.Table.from_batches([batch.select(list(keys))]).to_pandas()
+            key_frame = pa.Table.from_batches([batch.select(list(keys))]).to_pandas(
+                integer_object_nulls=True
+            )
             prev = key_frame.shift()
             changed = (key_frame != prev) & ~(key_frame.isna() & prev.isna())
             new_run = changed.any(axis=1)
@@ -161,8 +156,6 @@ def longest_span_with_sum(
     amount: str,
     target: int,
     name: str = "longest_len",
-    *,
-    max_window_rows: int = WINDOW_MAX_ROWS,
 ) -> DataFrame:
     """Per key, the length of the longest run of consecutive rows whose
     amounts add up to ``target`` (0 when no run does).
@@ -171,11 +164,9 @@ def longest_span_with_sum(
     S[j] - S[i] = target; the longest run ending at j starts after the first
     position whose prefix equals S[j] - target.  Everything is aggregation
     and equi-joins on (key, prefix); the prefix sums themselves come from
-    :func:`running_positions`, so no long key has to fit in one task.
+    :func:`keyed_prefix`, so no long key has to fit in one task.
     """
-    seq = running_positions(
-        df, [key], order, amount, pos_name="__pos", sum_name="__s", max_window_rows=max_window_rows
-    )
+    seq = keyed_prefix(df, [key], order, amount, pos_name="__pos", sum_name="__s")
     starts = seq.select(key, "__s", "__pos").unionByName(
         df.select(key).distinct().select(key, F.lit(0).cast("long").alias("__s"),
                                          F.lit(0).cast("long").alias("__pos"))
@@ -246,40 +237,6 @@ def first_pair_with_sum(
     )
 
 
-def largest_key(df: DataFrame, keys: Sequence[str]) -> int:
-    """Row count of the most frequent key (one partially aggregated pass)."""
-    top = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).agg(F.max("__n")).first()[0]
-    return int(top or 0)
-
-
-def running_positions(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column],
-    value: str | None = None,
-    *,
-    pos_name: str = "pos",
-    sum_name: str = "running",
-    max_window_rows: int = WINDOW_MAX_ROWS,
-) -> DataFrame:
-    """Position within the key and running total of ``value`` (NULL counts 0).
-
-    A per-key window when the longest key has at most ``max_window_rows``
-    rows; otherwise :func:`keyed_prefix`, which spreads long keys over many
-    tasks.
-    """
-    if largest_key(df, keys) > max_window_rows:
-        return keyed_prefix(df, keys, order, value, pos_name=pos_name, sum_name=sum_name)
-    w = Window.partitionBy(*keys).orderBy(*order)
-    out = df.withColumn(pos_name, F.row_number().over(w).cast("long"))
-    if value is not None:
-        upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        out = out.withColumn(
-            sum_name, F.sum(F.coalesce(F.col(value), F.lit(0)).cast("long")).over(upto)
-        )
-    return out
-
-
 def _neighbours(seq: DataFrame, key: str, value: str, offset: int, name: str) -> DataFrame:
     """``value`` of the row ``offset`` positions away, keyed by this row's position."""
     return seq.select(
@@ -300,23 +257,13 @@ def changes_only(
     key: str,
     order: Sequence[Column],
     value: str,
-    *,
-    max_window_rows: int = WINDOW_MAX_ROWS,
 ) -> DataFrame:
     """Keep each key's first row and every row whose ``value`` differs from
     the previous row's.
 
-    Short sequences use a per-key window; when some key is longer than
-    ``max_window_rows`` the previous value comes from an equi-join on
-    (key, position) instead, so no key has to fit in one task.
+    The previous value comes from an equi-join on (key, position), so no key has to
+    fit in one task.
     """
-    if largest_key(df, [key]) <= max_window_rows:
-        w = Window.partitionBy(key).orderBy(*order)
-        marked = df.withColumn("__prev", F.lag(value).over(w)).withColumn(
-            "__first", F.row_number().over(w) == 1
-        )
-        kept = marked.where(F.col("__first") | ~F.col(value).eqNullSafe(F.col("__prev")))
-        return kept.drop("__prev", "__first")
     seq = keyed_prefix(df, [key], order, pos_name="__pos")
     with_prev = _join_neighbour(seq, key, value, -1, "__prev")
     kept = with_prev.where(
@@ -331,18 +278,12 @@ def centred_mean(
     order: Sequence[Column],
     value: str,
     name: str,
-    *,
-    max_window_rows: int = WINDOW_MAX_ROWS,
 ) -> DataFrame:
     """Mean of the non-NULL ``value`` over each row and its neighbours before
     and after it within its key (fewer at the ends); NULL when all are NULL.
 
-    A per-key window for short sequences; beyond ``max_window_rows`` rows per
-    key the neighbours are found by equi-joins on (key, position).
+    The neighbours are found by equi-joins on (key, position).
     """
-    if largest_key(df, [key]) <= max_window_rows:
-        w = Window.partitionBy(key).orderBy(*order).rowsBetween(-1, 1)
-        return df.withColumn(name, F.avg(value).over(w))
     seq = keyed_prefix(df, [key], order, pos_name="__pos")
     both = _join_neighbour(_join_neighbour(seq, key, value, -1, "__a"), key, value, 1, "__b")
     parts = [F.col(value), F.col("__a"), F.col("__b")]
@@ -358,25 +299,14 @@ def next_greater(
     value: str,
     name: str,
     *,
-    max_window_rows: int = WINDOW_MAX_ROWS,
     block: int = 1024,
 ) -> DataFrame:
     """For each row, the first later value of its key that is strictly greater;
     a NULL value gets NULL and is never a candidate.
 
-    Short sequences gather later values with a per-key window.  Longer ones
-    use :func:`_next_greater_blocked`, whose every step looks only at arrays
-    of at most ``block`` entries.
+    Every step of the search looks only at arrays of at most ``block`` entries.
     """
-    top = largest_key(df, [key])
-    if top <= max_window_rows:
-        w = Window.partitionBy(key).orderBy(*order).rowsBetween(1, Window.unboundedFollowing)
-        later = F.collect_list(F.col(value)).over(w)
-        found = F.filter(later, lambda x: x > F.col(value))
-        return df.withColumn(
-            name, F.when(F.col(value).isNotNull(), F.try_element_at(found, F.lit(1)))
-        )
-    return _next_greater_blocked(df, key, order, value, name, block, top)
+    return _next_greater_blocked(df, key, order, value, name, block)
 
 
 def _first(arr: Column, pred) -> Column:
@@ -390,7 +320,6 @@ def _next_greater_blocked(
     value: str,
     name: str,
     block: int,
-    longest: int,
 ) -> DataFrame:
     """Next greater value without holding a key in one task.
 
@@ -403,11 +332,12 @@ def _next_greater_blocked(
     the row.  Every array searched has at most ``block`` entries and is found
     by an equi-join on (key, block id).
     """
+    seq = keyed_prefix(df, [key], order, pos_name="__pos").withColumn("__i", F.col("__pos") - 1)
+    seq = seq.checkpoint(eager=True)
+    longest = seq.agg(F.max("__pos")).first()[0] or 0
     levels = 1
     while block ** levels < longest:
         levels += 1
-    seq = keyed_prefix(df, [key], order, pos_name="__pos").withColumn("__i", F.col("__pos") - 1)
-    seq = seq.checkpoint(eager=True)
     v = F.col(value)
 
     def block_id(level: int) -> Column:
@@ -474,29 +404,16 @@ def first_repeat(
     order: str,
     value: str,
     name: str,
-    *,
-    max_window_rows: int = WINDOW_MAX_ROWS,
 ) -> DataFrame:
     """Per key, the value whose second occurrence comes first, rows ordered by
     ``order`` then by the value itself; NULL when no value repeats.
 
-    Short keys: one shuffle by key serves the per-(key, value) occurrence
-    window, the per-key minimum and the join with all keys.  When some key is
-    longer than ``max_window_rows`` only aggregations and joins on
+    Only aggregations and joins on
     (key, value) are used: a value's second occurrence is its second-smallest
     ``order`` (the smallest again when it occurs twice there), each step
     partially aggregated, so a key holding a third of all rows is spread like
     any other.
     """
-    if largest_key(df, [key]) <= max_window_rows:
-        by_key = df.repartition(key)
-        occ = F.row_number().over(Window.partitionBy(key, value).orderBy(order))
-        seconds = by_key.withColumn("__occ", occ).where(F.col("__occ") == 2)
-        picked = seconds.groupBy(key).agg(
-            F.min(F.struct(F.col(order), F.col(value).alias("__v"))).alias("__m")
-        )
-        keys = by_key.select(key).distinct()
-        return keys.join(picked, key, "left").select(key, F.col("__m.__v").alias(name))
     per_time = df.groupBy(key, value, order).agg(F.count(F.lit(1)).alias("__n"))
     first = per_time.groupBy(key, value).agg(
         F.min(F.struct(F.col(order).alias("t"), F.col("__n").alias("n"))).alias("__f")

@@ -1,8 +1,6 @@
-"""Pipeline configuration: profiles, table specs and XML profiles.
+"""Pipeline configuration: load profiles, their tables and XML layouts.
 
-The JSON may hold the profiles at the top level or under
-``pipeline_config``; both shapes load.  SQL text in the config is trusted
-input and runs as Spark SQL expressions.
+SQL text in the config is trusted input and runs as Spark SQL expressions.
 """
 
 from __future__ import annotations
@@ -15,7 +13,13 @@ from importlib import resources
 from tessera.operators.quality import QualityRule
 from tessera.sources.xml import XmlLayout
 
-OPERATIONS = ("add_column", "filter")
+#: Cleaning steps by the names that configs use.
+CLEANING = {
+    "names": "standardize_names",
+    "emails": "validate_emails",
+    "bands": "calculate_metrics",
+    "stamp": "add_metadata",
+}
 
 
 @dataclass(frozen=True)
@@ -27,19 +31,6 @@ class CustomStep:
     expression: str | None = None
     condition: str | None = None
 
-    @classmethod
-    def from_dict(cls, d: Mapping) -> "CustomStep":
-        """Build a CustomStep from its JSON form."""
-        op = d.get("operation")
-        if op not in OPERATIONS:
-            raise ValueError(f"unknown custom operation {op!r}")
-        step = cls(op, d.get("column_name"), d.get("expression"), d.get("condition"))
-        if op == "add_column" and not (step.column_name and step.expression):
-            raise ValueError("add_column needs column_name and expression")
-        if op == "filter" and not step.condition:
-            raise ValueError("filter needs a condition")
-        return step
-
 
 @dataclass(frozen=True)
 class TransformConfig:
@@ -51,19 +42,6 @@ class TransformConfig:
     add_metadata: bool = False
     custom_steps: tuple[CustomStep, ...] = ()
 
-    @classmethod
-    def from_dict(cls, d: Mapping) -> "TransformConfig":
-        """Build a TransformConfig from its JSON form."""
-        return cls(
-            standardize_names=bool(d.get("standardize_names", False)),
-            validate_emails=bool(d.get("validate_emails", False)),
-            calculate_metrics=bool(d.get("calculate_metrics", False)),
-            add_metadata=bool(d.get("add_metadata", False)),
-            custom_steps=tuple(
-                CustomStep.from_dict(s) for s in d.get("custom_transformations", ())
-            ),
-        )
-
 
 @dataclass(frozen=True)
 class PostLoadStep:
@@ -72,11 +50,6 @@ class PostLoadStep:
     name: str
     parameters: Mapping[str, object] = field(default_factory=dict)
 
-    @property
-    def routine(self) -> str:
-        """The step's routine name: the last dotted part, upper-cased."""
-        return self.name.split(".")[-1].upper()
-
 
 @dataclass(frozen=True)
 class Profile:
@@ -93,27 +66,6 @@ class Profile:
     transform: TransformConfig = TransformConfig()
     post_load: tuple[PostLoadStep, ...] = ()
     rules: tuple[QualityRule, ...] = ()
-    description: str = ""
-
-    @classmethod
-    def from_dict(cls, d: Mapping) -> "Profile":
-        """Build a Profile from its JSON form."""
-        return cls(
-            name=d["name"],
-            description=d.get("description", ""),
-            source_path=d.get("s3_path") or d.get("source_path", ""),
-            file_format=d.get("file_format", "json"),
-            target_table=d["target_table"],
-            write_mode=d.get("write_mode", "overwrite"),
-            convert_to_xml=bool(d.get("convert_to_xml", False)),
-            xml_layout=XmlLayout.from_dict(d["xml_schema"]) if d.get("xml_schema") else None,
-            transform=TransformConfig.from_dict(d.get("transform_config", {})),
-            post_load=tuple(
-                PostLoadStep(p["name"], dict(p.get("parameters", {})))
-                for p in d.get("post_load_procedures", ())
-            ),
-            rules=tuple(QualityRule.from_dict(r) for r in d.get("data_quality_rules", ())),
-        )
 
 
 @dataclass(frozen=True)
@@ -125,16 +77,6 @@ class TableSpec:
     partition_columns: tuple[str, ...] = ()
     clustering_keys: tuple[str, ...] = ()
 
-    @classmethod
-    def from_dict(cls, d: Mapping) -> "TableSpec":
-        """Build a TableSpec from its JSON form."""
-        return cls(
-            d["table_name"],
-            d["primary_key"],
-            tuple(d.get("partition_columns", ())),
-            tuple(d.get("clustering_keys", ())),
-        )
-
 
 @dataclass(frozen=True)
 class PipelineConfig:
@@ -159,16 +101,79 @@ class PipelineConfig:
         return None
 
 
+def _transform(load: Mapping) -> TransformConfig:
+    """Cleaning steps by name, then derived columns, then the row condition."""
+    wanted = set(load.get("clean", ()))
+    if unknown := wanted - CLEANING.keys():
+        raise ValueError(f"unknown cleaning steps {sorted(unknown)}")
+    steps = [CustomStep("add_column", d["column"], d["sql"]) for d in load.get("derive", ())]
+    if "keep" in load:
+        steps.append(CustomStep("filter", condition=load["keep"]))
+    return TransformConfig(
+        **{CLEANING[name]: True for name in wanted}, custom_steps=tuple(steps)
+    )
+
+
+def _rule(name: str, expected: Mapping) -> QualityRule:
+    """An expectation on one column: present, matching a pattern or within bounds."""
+    column = expected["column"]
+    if "matches" in expected:
+        return QualityRule(name, column, "regex", pattern=expected["matches"])
+    if "between" in expected:
+        low, high = expected["between"]
+        return QualityRule(name, column, "range", min_value=low, max_value=high)
+    if expected.get("present"):
+        return QualityRule(name, column, "not_null")
+    raise ValueError(f"expectation {name} states nothing")
+
+
+def _layout(xml: Mapping) -> XmlLayout:
+    root, record = xml["elements"]
+    namespace, location = xml.get("schema", (None, None))
+    return XmlLayout(
+        root_element=root,
+        record_element=record,
+        namespace=namespace,
+        schema_location=location,
+        field_mappings=dict(xml.get("rename", {})),
+        exclude_fields=tuple(xml.get("without", ())),
+        attributes=dict(xml.get("attributes", {})),
+    )
+
+
+def _profile(name: str, load: Mapping) -> Profile:
+    return Profile(
+        name=name,
+        source_path=load["from"]["folder"],
+        file_format=load["from"]["format"],
+        target_table=load["into"]["table"],
+        write_mode=load["into"].get("mode", "overwrite"),
+        convert_to_xml="xml" in load,
+        xml_layout=_layout(load["xml"]) if "xml" in load else None,
+        transform=_transform(load),
+        post_load=tuple(PostLoadStep(k, dict(v)) for k, v in load.get("afterwards", {}).items()),
+        rules=tuple(_rule(k, v) for k, v in load.get("expect", {}).items()),
+    )
+
+
 def parse_config(doc: Mapping) -> PipelineConfig:
-    """Build a :class:`PipelineConfig` from a parsed JSON document."""
-    body = doc.get("pipeline_config", doc)
-    if "profiles" not in body:
-        raise ValueError("config has no profiles")
-    tables = doc.get("tables") or doc.get("snowflake_config", {}).get("tables", {})
+    """Build a :class:`PipelineConfig` from a parsed JSON document.
+
+    ``loads`` maps profile names to what they read (``from``), clean, derive,
+    keep and expect, the table they fill (``into``) and what runs afterwards.
+    ``exports`` names further XML layouts.
+    """
+    if "loads" not in doc:
+        raise ValueError("config has no loads")
     return PipelineConfig(
-        profiles=tuple(Profile.from_dict(p) for p in body["profiles"]),
-        tables={k: TableSpec.from_dict(v) for k, v in tables.items()},
-        xml_profiles={k: XmlLayout.from_dict(v) for k, v in doc.get("xml_profiles", {}).items()},
+        profiles=tuple(_profile(name, load) for name, load in doc["loads"].items()),
+        tables={
+            name: TableSpec(into["table"], into["key"], tuple(into.get("folders", ())),
+                            tuple(into.get("sorted", ())))
+            for name, load in doc["loads"].items()
+            if "key" in (into := load["into"])
+        },
+        xml_profiles={name: _layout(xml) for name, xml in doc.get("exports", {}).items()},
     )
 
 

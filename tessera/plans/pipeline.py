@@ -67,10 +67,10 @@ class RunContext:
             )
 
 
-# Post-load steps, looked up by the last part of the configured name.
+# Post-load steps, looked up by name.
 def _validate_data_quality(ctx: RunContext, profile: Profile, spec: TableSpec | None, params) -> dict:
-    table = params.get("TABLE_NAME", profile.target_table)
-    key = (spec.primary_key if spec else None) or params.get("KEY_COLUMN")
+    table = profile.target_table
+    key = (spec.primary_key if spec else None) or params.get("key")
     if not key:
         raise ValueError(f"no key column known for {table}")
     loaded = ctx.spark.table(ctx.catalog_table(table))
@@ -92,12 +92,12 @@ def _create_aggregated_reports(ctx: RunContext, profile: Profile, spec, params)
 
 
 def _archive_old_data(ctx: RunContext, profile: Profile, spec, params) -> dict:
-    days = int(params.get("DAYS_TO_RETAIN", 365))
+    days = int(params.get("days", 365))
     out = archive_old_rows(
         ctx.spark,
         ctx.catalog_table(profile.target_table),
         f"{ctx.warehouse}/archive/{ctx.catalog_table(profile.target_table)}",
-        params.get("DATE_COLUMN", "processed_date"),
+        params.get("date_column", "processed_date"),
         ctx.run_time.date(),
         days,
     ).first()
@@ -105,9 +105,9 @@ def _archive_old_data(ctx: RunContext, profile: Profile, spec, params) -> dict:
 
 
 POST_LOAD_STEPS: dict[str, Callable] = {
-    "VALIDATE_DATA_QUALITY": _validate_data_quality,
-    "CREATE_AGGREGATED_REPORTS": _create_aggregated_reports,
-    "ARCHIVE_OLD_DATA": _archive_old_data,
+    "check_table": _validate_data_quality,
+    "salary_reports": _create_aggregated_reports,
+    "archive_rows": _archive_old_data,
 }
 
 
@@ -128,7 +128,7 @@ def run_profile(ctx: RunContext, profile: Profile, config: PipelineConfig) -> di
     """Run one profile end to end; returns what it loaded and checked."""
     shared_dir(ctx.spark)
     for step in profile.post_load:
-        if step.routine not in POST_LOAD_STEPS:
+        if step.name not in POST_LOAD_STEPS:
             raise ValueError(f"unknown post-load step {step.name}")
     staged = prepare(ctx, profile).checkpoint(eager=True)
     spec = config.table_for(profile.target_table)
@@ -138,7 +138,7 @@ def run_profile(ctx: RunContext, profile: Profile, config: PipelineConfig) -> di
     if profile.convert_to_xml:
         layout = profile.xml_layout
         if layout is None:
-            raise ValueError(f"profile {profile.name} asks for XML without an xml_schema")
+            raise ValueError(f"profile {profile.name} asks for XML without a layout")
         xml_dir = f"{ctx.warehouse}/xml/{profile.name}_{ctx.run_time:%Y%m%d_%H%M%S}"
         result["xml_records"] = export_xml(staged, xml_dir, layout, ctx.run_time)
         result["xml_path"] = xml_dir
@@ -153,7 +153,7 @@ def run_profile(ctx: RunContext, profile: Profile, config: PipelineConfig) -> di
     )
     result["rows_loaded"] = staged.count()
     result["post_load"] = [
-        {step.routine: POST_LOAD_STEPS[step.routine](ctx, profile, spec, step.parameters)}
+        {step.name: POST_LOAD_STEPS[step.name](ctx, profile, spec, step.parameters)}
         for step in profile.post_load
     ]
     ctx.results[profile.name] = result

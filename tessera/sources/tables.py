@@ -7,21 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Data that one task writes, and the tasks that a join's wild estimate may ask for.
+WRITE_BYTES = 512 << 20
+MOST_TASKS = 200_000
 SAVE_MODES = ("overwrite", "append", "ignore", "error", "errorifexists")
 
 
 def layout_partitions(df: DataFrame) -> int:
-    """How many tasks write a laid-out table: the input's own partition count
-    (which follows its size), at least the cluster's default parallelism and
-    at most the session's shuffle partition setting.
+    """How many tasks write a laid-out table: one for each ``WRITE_BYTES`` that the
+    optimizer expects of the input, at least the cluster's default parallelism.
 
     An explicit count keeps the planned range exchange as written; a fixed
     large count would have every task write a tiny file for small inputs.
     """
-    spark = df.sparkSession
-    ceiling = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    floor = spark.sparkContext.defaultParallelism
-    return max(1, min(ceiling, max(df.rdd.getNumPartitions(), floor)))
+    expected = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    least = df.sparkSession.sparkContext.defaultParallelism
+    return max(least, min(expected // WRITE_BYTES, MOST_TASKS))
 
 
 def lay_out(df: DataFrame, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()) -> DataFrame:
@@ -69,7 +70,8 @@ def write_table(
     writer = lay_out(df, partition_by, cluster_by).write.mode(m).format(file_format)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if path:
+    # An existing table may have moved since; rows are added where it is now.
+    if path and not (m == "append" and df.sparkSession.catalog.tableExists(table)):
         writer = writer.option("path", path)
     writer.saveAsTable(table)
 

@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tessera.session import shared_dir
+
 XSI = "http://www.w3.org/2001/XMLSchema-instance"
 
 
@@ -37,22 +39,6 @@ class XmlLayout:
     exclude_fields: Sequence[str] = ()
     attributes: Mapping[str, str] = field(default_factory=dict)
 
-    @classmethod
-    def from_dict(cls, d: Mapping) -> "XmlLayout":
-        """Build a XmlLayout from its JSON form."""
-        return cls(
-            root_element=d.get("root_element", "data"),
-            record_element=d.get("record_element", "record"),
-            namespace=d.get("namespace"),
-            schema_location=d.get("schema_location"),
-            encoding=d.get("encoding", "UTF-8"),
-            indentation=int(d.get("indentation", 2)),
-            include_metadata=bool(d.get("include_metadata", True)),
-            field_mappings=dict(d.get("field_mappings", {})),
-            exclude_fields=tuple(d.get("exclude_fields", ())),
-            attributes=dict(d.get("profile_attributes", {})),
-        )
-
     def record_columns(self, columns: Sequence[str]) -> list[tuple[str, str]]:
         """``(source column, element name)`` pairs in output order."""
         if self.field_mappings:
@@ -130,9 +116,7 @@ def export_xml(
     already holds its rows, so records are never shuffled.  Records are
     rendered by string expressions in the JVM, indented by the layout's
     indentation per level; a vectorized pass only adds each document's
-    opening and closing lines.  The input is read twice (to count
-    per document and to write), so it should be deterministic: a stored or
-    checkpointed frame.
+    opening and closing lines.
     """
     pairs = layout.record_columns(df.columns)
     indent = " " * layout.indentation
@@ -145,7 +129,10 @@ def export_xml(
         ],
         F.lit(f"{indent}</{rec}>"),
     )
-    records = df.select(F.spark_partition_id().alias("document"), record.alias("text"))
+    # Stored once, so that counting and writing see the same documents.
+    shared_dir(df.sparkSession)
+    stored = df.select(record.alias("text")).checkpoint()
+    records = stored.select(F.spark_partition_id().alias("document"), "text")
     counts = records.groupBy("document").agg(F.count(F.lit(1)).alias("n"))
     # counts has one row per input partition, a bound known before it exists
     framed = records.join(F.broadcast(counts), "document").select("text", "n")

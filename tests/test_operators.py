@@ -92,8 +92,8 @@ def _brute_span(amounts, target):
     return best
 
 
-@pytest.mark.parametrize("seed,limit", [(1, 10_000), (2, 0)])
-def test_pair_and_span_match_brute_force(spark, seed, limit):
+@pytest.mark.parametrize("seed", [1, 2])
+def test_pair_and_span_match_brute_force(spark, seed):
     random.seed(seed)
     rows = []
     for eid in range(400):
@@ -111,7 +111,7 @@ def test_pair_and_span_match_brute_force(spark, seed, limit):
     }
     spans = {r["user_id"]: r["longest_len"] for r in longest_span_with_sum(
         df, "user_id", [F.col("ts"), F.col("event_id"), F.col("value")], "amount", 100,
-        max_window_rows=limit).collect()}
+).collect()}
     for user in {r[0] for r in rows}:
         seq = sorted(((r[1], r[2], r[3]), int(r[3]), r[2]) for r in rows if r[0] == user)
         found = _brute_pairs([(s[0], s[1], s[2]) for s in seq], 100)
@@ -132,14 +132,14 @@ def test_next_greater_skips_nulls_and_equal_values(spark):
 
 
 def test_unpack_groups_drops_partial_groups(spark):
-    rows = [("1-A-12-2-B-23-3-C-34-4-D-45",), ("1-A-12-2-B",), ("1-A-12-",), ("",)]
+    rows = [("7-K-81-9-M-64-3-Q-52-5-R-17",), ("4-D-33-8-F",), ("4-D-33-",), ("",)]
     out = unpack_groups(spark.createDataFrame(rows, "value string"), "value", "-",
                         ["id", "code", "score"])
     got = sorted((r["value"], r["position"], r["id"], r["code"], r["score"]) for r in out.collect())
-    assert [g[1:] for g in got if g[0].startswith("1-A-12-2-B-23")] == [
-        (1, "1", "A", "12"), (2, "2", "B", "23"), (3, "3", "C", "34"), (4, "4", "D", "45")]
-    assert sum(1 for g in got if g[0] == "1-A-12-2-B") == 1
-    assert sum(1 for g in got if g[0] == "1-A-12-") == 1
+    assert [g[1:] for g in got if g[0].startswith("7-K")] == [
+        (1, "7", "K", "81"), (2, "9", "M", "64"), (3, "3", "Q", "52"), (4, "5", "R", "17")]
+    assert sum(1 for g in got if g[0] == "4-D-33-8-F") == 1
+    assert sum(1 for g in got if g[0] == "4-D-33-") == 1
     assert not any(g[0] == "" for g in got)
 
 
@@ -196,15 +196,14 @@ def test_read_by_format_names(spark, tmp_path):
         read_by_format(spark, str(tmp_path / "j"), "avro")
 
 
-@pytest.mark.parametrize("limit", [0, 10_000])
-def test_changes_and_centred_mean_paths_agree(spark, limit):
+def test_changes_and_centred_mean_match_scan(spark):
     from tessera.operators.sequences import centred_mean, changes_only
 
     random.seed(11)
     rows = [(random.choice([1, 1, 1, 2, 3]), i, random.choice(["a", "b", None]),
              random.choice([None, 10, 20, 35])) for i in range(500)]
     df = spark.createDataFrame(rows, "k long, t long, s string, v long").repartition(9)
-    kept = changes_only(df, "k", [F.col("t")], "s", max_window_rows=limit)
+    kept = changes_only(df, "k", [F.col("t")], "s")
     got = sorted((r["k"], r["t"]) for r in kept.collect())
     expected = []
     for k in {r[0] for r in rows}:
@@ -212,7 +211,7 @@ def test_changes_and_centred_mean_paths_agree(spark, limit):
         expected += [(k, t) for j, (t, s) in enumerate(seq) if j == 0 or seq[j - 1][1] != s]
     assert got == sorted(expected)
     means = {(r["k"], r["t"]): r["m"] for r in centred_mean(
-        df, "k", [F.col("t")], "v", "m", max_window_rows=limit).collect()}
+        df, "k", [F.col("t")], "v", "m").collect()}
     for k in {r[0] for r in rows}:
         seq = sorted((t, v) for kk, t, _, v in rows if kk == k)
         for j, (t, v) in enumerate(seq):
@@ -221,13 +220,13 @@ def test_changes_and_centred_mean_paths_agree(spark, limit):
             assert means[(k, t)] == pytest.approx(want) if want is not None else means[(k, t)] is None
 
 
-@pytest.mark.parametrize("limit,block", [(10_000, 1024), (0, 3), (0, 50)])
-def test_next_greater_paths_match_brute_force(spark, limit, block):
+@pytest.mark.parametrize("block", [1024, 3, 50])
+def test_next_greater_paths_match_brute_force(spark, block):
     random.seed(5)
     rows = [(random.choice([1, 1, 1, 2, 3]), i, random.choice([None, 1, 2, 3, 5, 8, 8, 13]))
             for i in range(400)]
     df = spark.createDataFrame(rows, "k long, t long, v long").repartition(7)
-    out = next_greater(df, "k", [F.col("t")], "v", "nxt", max_window_rows=limit, block=block)
+    out = next_greater(df, "k", [F.col("t")], "v", "nxt", block=block)
     got = {(r["k"], r["t"]): r["nxt"] for r in out.collect()}
     assert len(got) == len(rows) and out.count() == len(rows)
     for k in {r[0] for r in rows}:
@@ -286,7 +285,7 @@ def test_operators_accept_empty_input(spark, tmp_path):
     assert number_rows(empty, [F.col("v")]).count() == 0
     assert number_rows(empty, [F.col("v")], partitions=3).count() == 0
     assert keyed_prefix(empty, ["g"], [F.col("t")], "v").count() == 0
-    assert next_greater(empty, "g", [F.col("t")], "v", "n", max_window_rows=0, block=4).count() == 0
+    assert next_greater(empty, "g", [F.col("t")], "v", "n", block=4).count() == 0
     stats = {r["summary"]: r["v"] for r in describe_column(empty, "v").collect()}
     assert stats == {"count": 0.0, "mean": None, "stddev": None, "min": None, "max": None}
     q = quality_summary(empty, "g", ["g"]).first()
@@ -332,11 +331,67 @@ def test_attach_falls_back_to_shuffle_join_beyond_the_bound(spark):
 
 
 def test_layout_partitions_follow_the_input(spark):
-    from tessera.sources.tables import layout_partitions
-
-    floor = spark.sparkContext.defaultParallelism
-    ceiling = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    one = spark.range(10).coalesce(1)
-    many = spark.range(10_000, numPartitions=ceiling * 3)
-    assert layout_partitions(one) == min(ceiling, floor)
-    assert layout_partitions(many) == ceiling
+    from tessera.sources.tables import WRITE_BYTES, layout_partitions
+
+    large = spark.range(10**12)  # eight bytes a row; never computed
+    assert layout_partitions(spark.range(10)) == spark.sparkContext.defaultParallelism
+    assert layout_partitions(large) == 8 * 10**12 // WRITE_BYTES
+
+
+def test_xml_export_keeps_all_rows_of_a_shuffled_frame(spark, tmp_path):
+    import datetime as dt
+    import re
+
+    from tessera.sources.xml import XmlLayout, export_xml
+
+    frame = spark.range(20_000).selectExpr("id % 7001 AS a", "'x' AS b").dropDuplicates(["a"])
+    path = str(tmp_path / "xml")
+    assert export_xml(frame, path, XmlLayout("rows", "row"), dt.datetime(2026, 1, 1)) == 7001
+    total = 0
+    for part in (tmp_path / "xml").glob("part-*"):
+        text = part.read_text()
+        (count,) = re.findall('record_count="([0-9]+)"', text)
+        assert int(count) == text.count("<row>")
+        total += int(count)
+    assert total == 7001
+
+
+def test_numbered_lines_survive_another_split_plan(spark, tmp_path):
+    from tessera.sources.files import read_numbered_lines
+
+    folder = tmp_path / "file_name=a"
+    folder.mkdir()
+    (folder / "part-0").write_text("".join(f"line {i}\n" for i in range(1, 30_001)))
+    lines = read_numbered_lines(spark, str(tmp_path))
+    spark.conf.set("spark.sql.files.minPartitionNum", "13")
+    try:
+        rows = lines.collect()
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert len(rows) == 30_000 and all(r.value == f"line {r.line_no}" for r in rows)
+
+
+def test_describe_fractions(spark):
+    from tessera.operators.analytics import describe_column
+
+    frame = spark.createDataFrame([(0.4,), (0.4,), (1.4,), (None,)], "v double")
+    got = {r[0]: r[1] for r in describe_column(frame, "v").collect()}
+    assert got["count"] == 3 and abs(got["mean"] - 2.2 / 3) < 1e-9 and got["max"] == 1.4
+
+
+def test_appends_follow_an_archived_table(spark, tmp_path):
+    import datetime as dt
+
+    from tessera.plans.maintenance import archive_old_rows
+    from tessera.sources.tables import write_table
+
+    rows = spark.createDataFrame([(1, "2020-01-01"), (2, "2026-01-01")], "id int, day string")
+    path = str(tmp_path / "t")
+    spark.sql("DROP TABLE IF EXISTS moved_rows")
+    for kept in (1, 2):
+        write_table(rows, "moved_rows", "append", path=path)
+        moved = archive_old_rows(spark, "moved_rows", str(tmp_path / "old"), "day", dt.date(2026, 2, 1))
+        assert moved.first()["archived_count"] == 1
+        assert [r.id for r in spark.table("moved_rows").collect()] == [2] * kept
+    assert spark.read.parquet(str(tmp_path / "old")).count() == 2
+    spark.sql("DROP TABLE moved_rows")

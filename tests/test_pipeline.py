@@ -30,9 +30,9 @@ def test_employee_profile_layout_and_post_load(spark, tmp_path):
 
     kept = sum(1 for i in range(200) if (i % 9) * 15000 > 0)
     assert result["rows_loaded"] == kept and result["xml_records"] == kept
-    quality = result["post_load"][0]["VALIDATE_DATA_QUALITY"]
+    quality = result["post_load"][0]["check_table"]
     assert quality["total_records"] == kept and quality["null_count"] == 0
-    table_dir = tmp_path / "wh" / "pipeline_test" / "employee_data"
+    table_dir = tmp_path / "wh" / "pipeline_test" / "employees"
     folders = [p for p in table_dir.iterdir() if p.is_dir()]
     assert [p.name.split("=")[0] for p in folders] == ["processed_date"]
     for f in table_dir.glob("*/*.parquet"):

@@ -50,12 +50,11 @@ def test_share_above_average_ignores_partitioning(spark, rows, parts):
 
 @SETTINGS
 @given(seq=st.lists(st.tuples(st.integers(0, 3), st.integers(0, 6), st.sampled_from("abc")),
-                    min_size=1, max_size=30),
-       limit=st.sampled_from([0, 1_000]))
-def test_first_repeat_matches_scan(spark, seq, limit):
+                    min_size=1, max_size=30))
+def test_first_repeat_matches_scan(spark, seq):
     df = spark.createDataFrame(seq, "k long, t long, s string")
     got = {r["k"]: r["fr"] for r in first_repeat(df, "k", "t", "s", "fr",
-                                                  max_window_rows=limit).collect()}
+).collect()}
     for k in {k for k, _, _ in seq}:
         ordered = sorted((t, s) for kk, t, s in seq if kk == k)
         seen, want = set(), None

@@ -33,11 +33,11 @@ def test_banding_without_salary_fails_before_any_plan(spark):
         transform(df, tc, RUN)
 
 
-def test_config_shapes_and_unknown_operation():
-    nested = {"pipeline_config": {"profiles": [{"name": "p", "target_table": "A.B.C"}]}}
-    flat = {"profiles": [{"name": "p", "target_table": "A.B.C"}]}
-    assert parse_config(nested).profiles == parse_config(flat).profiles
-    bad = {"profiles": [{"name": "p", "target_table": "t", "transform_config": {
-        "custom_transformations": [{"operation": "drop_table"}]}}]}
+def test_config_rejects_unknown_steps_and_empty_expectations():
+    load = {"from": {"folder": "f", "format": "json"}, "into": {"table": "a.b"}}
+    assert parse_config({"loads": {"p": load}}).profile("p").target_table == "a.b"
+    for bad in ({"clean": ["everything"]}, {"expect": {"nothing": {"column": "c"}}}):
+        with pytest.raises(ValueError):
+            parse_config({"loads": {"p": load | bad}})
     with pytest.raises(ValueError):
-        parse_config(bad)
+        parse_config({})
