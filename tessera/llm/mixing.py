@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.joins import bounded_side
 from tessera.operators.ordering import number_rows
 from tessera.session import shared_dir
 
@@ -93,7 +94,9 @@ def mix_sources(
         F.sum("size").alias("source_size"), F.min("position").alias("first")
     ).checkpoint()
     targets = source_targets(sources.select("source", "source_size"), weights, max_repeats)
-    plan = (
+    # One row a source, broadcast if there are few, so that a large source isn't
+    # gathered in one task.
+    plan, _ = bounded_side(
         targets.alias("t")
         .join(sources.alias("s"), F.col("t.source").eqNullSafe(F.col("s.source")))
         .select(F.col("t.source").alias("of"), "t.source_size", "t.target", "s.first")
