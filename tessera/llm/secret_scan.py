@@ -74,14 +74,15 @@ def scan_unseen(
     if ledger is not None:
         wanted = wanted.join(ledger, ["blob", "kind", "version"], "left_anti")
     wanted = wanted.checkpoint()
-    todo = wanted.groupBy("blob", "first").agg(F.collect_set("kind").alias("kinds"))
+    # Stored, so that the join below can split a blob with very many paths.
+    todo = wanted.groupBy("blob", "first").agg(F.count(F.lit(1)).alias("rules")).checkpoint()
 
     # Texts to pass over are mostly few: the further copies of a blob, or in a
     # ledger's first scan none.  Where they are few they are broadcast.
     spare, _ = bounded_side(
         addressed.select("blob", "path")
         .join(todo, "blob", "left")
-        .where("kinds IS NULL OR path <> first")
+        .where("rules IS NULL OR path <> first")
         .select("blob", "path")
         .distinct()
     )
