@@ -29,8 +29,11 @@ from tessera.session import shared_dir
 SHINGLE_WORDS = 5
 COLLECTIONS = 12
 HASHES_PER_COLLECTION = 2
-#: Tables with more documents under one key compare them in groups of this size.
-GROUP_SIZE = 8
+#: Documents under one key are all compared up to this number.  Beyond it they are
+#: compared in random groups, under 1 in ``KEY_SHARE`` of those keys each time.
+SMALL_KEY = 32
+GROUP_SIZE = 64
+KEY_SHARE = 8
 
 _PROFILE = "doc_id long, n_shingles long, set_a long, set_b long, minhashes array<long>"
 _SET = "doc_id long, shingles binary"
@@ -113,7 +116,7 @@ def _links(
         apart = _apart(tables, components(links), turn)
         found = _meetings(apart, packed, similarity_percent)
         if turn == 0:
-            left = apart.where(F.col("members") <= GROUP_SIZE).alias("l")
+            left = apart.where(F.col("members") <= SMALL_KEY).alias("l")
             pairs = left.join(left.alias("r"), "key").where(
                 "l.doc_id < r.doc_id AND l.component <> r.component"
             )
@@ -174,6 +177,7 @@ def _apart(tables: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
     return placed.join(torn, "key", "left_semi").select(
         "key", "doc_id", "component", "size", "members",
         F.pmod(F.xxhash64("key", "doc_id", F.lit(turn)), parts).alias("part"),
+        (F.pmod(F.xxhash64("key", F.lit(turn)), F.lit(KEY_SHARE)) == 0).alias("chosen"),
     )
 
 
@@ -183,7 +187,7 @@ def _meetings(apart: DataFrame, packed: DataFrame, similarity_percent: int) -> D
     A group holds about ``GROUP_SIZE`` documents, whatever the key's size, and
     each brings its set once for all comparisons.
     """
-    large = apart.where(F.col("members") > GROUP_SIZE)
+    large = apart.where((F.col("members") > SMALL_KEY) & F.col("chosen"))
     mixed = (
         large.groupBy("key", "part")
         .agg(F.min("component").alias("low"), F.max("component").alias("high"))
