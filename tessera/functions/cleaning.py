@@ -31,7 +31,10 @@ def full_match(c: Column | str, pattern: str) -> Column:
 
 
 def standardize_name(c: Column | str) -> Column:
-    """Collapse white-space runs to one space, trim, and title-case each word."""
+    """Collapse white-space runs to one space, trim, and title-case each word.
+
+    White space is the ASCII kind; a no-break space is part of the name it stands in.
+    """
     return F.initcap(F.trim(F.regexp_replace(_col(c), r"\s+", " ")))
 
 

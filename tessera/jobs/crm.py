@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.cleaning import EMAIL_PATTERN, full_match
 from tessera.operators.analytics import value_distribution
+from tessera.operators.graph import components
+from tessera.operators.joins import attach
 from tessera.operators.quality import duplicate_values
 from tessera.operators.relational import (
     append_by_name,
@@ -207,3 +210,49 @@ def customer_orders_left_join(spark: SparkSession, tables_dir: str) -> DataFrame
     return left_join_skew_safe(
         cust, orders, ["customer_id"], ["order_id", "order_date", "order_status"]
     ).select("customer_id", "name", "order_id", "order_date", "order_status")
+
+
+CUSTOMER_IDENTITY_GROUPS_SQL = r"""
+WITH RECURSIVE contacts AS (
+  SELECT DISTINCT customer_id, 'e' || lower(email) AS contact FROM customer_feed
+  WHERE regexp_full_match(email, '[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}')
+  UNION SELECT customer_id, 'p' || phone FROM customer_feed
+  WHERE regexp_full_match(phone, '[0-9]{10}')),
+links AS (SELECT DISTINCT a.customer_id AS a, b.customer_id AS b
+          FROM contacts a JOIN contacts b USING (contact)),
+reach AS (SELECT a, b FROM links
+          UNION SELECT r.a, l.b FROM reach r JOIN links l ON r.b = l.a)
+SELECT c.customer_id, coalesce(min(r.b), c.customer_id) AS group_id,
+       greatest(count(r.b), 1) AS group_size
+FROM (SELECT DISTINCT customer_id FROM customer_feed) c LEFT JOIN reach r ON r.a = c.customer_id
+GROUP BY c.customer_id
+"""
+
+
+def customer_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers that share a valid e-mail address or phone number, directly or
+    through others, under their group's first customer id.
+
+    Everybody with a contact is linked to the contact's first customer, so a
+    shared switchboard number gives one link a customer and no pairs.
+    """
+    customers = load_table(spark, tables_dir, "customer_feed")
+    email = F.when(full_match("email", EMAIL_PATTERN), F.concat(F.lit("e"), F.lower("email")))
+    phone = F.when(full_match("phone", "[0-9]{10}"), F.concat(F.lit("p"), F.col("phone")))
+    contacts = (
+        customers.select("customer_id", F.explode(F.array(email, phone)).alias("contact"))
+        .where("contact IS NOT NULL")
+        .distinct()
+    )
+    firsts = contacts.groupBy("contact").agg(F.min("customer_id").alias("b"))
+    links = contacts.join(firsts, "contact").select(F.col("customer_id").alias("a"), "b")
+    joined = components(links)
+    members = joined.union(joined.select("component", "component").distinct())
+    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    grouped = attach(members, sizes, ["component"], null_safe=False)
+    ids = customers.select("customer_id").distinct()
+    return ids.join(grouped, ids["customer_id"] == grouped["node"], "left").select(
+        "customer_id",
+        F.coalesce("component", "customer_id").alias("group_id"),
+        F.coalesce("size", F.lit(1)).cast("long").alias("group_size"),
+    )

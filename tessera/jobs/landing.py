@@ -88,3 +88,43 @@ def packed_groups(lines: DataFrame) -> DataFrame:
 def packed_from_files(spark: SparkSession, root: str) -> DataFrame:
     """Read packed score text files laid out under ``root`` and unpack them."""
     return packed_groups(read_numbered_lines(spark, root))
+
+
+LATE_LANDING_REPORT_SQL = """
+WITH f AS (SELECT DISTINCT source_file, business_date FROM landing_manifest),
+r AS (SELECT 'employee' AS feed, e.landed_at::DATE AS landed_date, f.business_date
+      FROM employee_feed e JOIN f USING (source_file)
+      UNION ALL SELECT 'policy', change_ts::DATE, policy_start_date FROM policy_history)
+SELECT feed, landed_date, count(*) AS late_rows FROM r
+WHERE landed_date - business_date > 3 GROUP BY feed, landed_date
+"""
+
+
+def late_landing_report(spark: SparkSession, tables_dir: str, days: int = 3) -> DataFrame:
+    """Employee and policy rows per landing day that came more than ``days`` days
+    after their business date.
+
+    An employee row's business date is its file's in the landing manifest; rows
+    whose file has none are not late.  Rows are counted per file and day before
+    they meet the manifest, so a large file doesn't weigh on the join.
+    """
+    files = load_table(spark, tables_dir, "landing_manifest").dropDuplicates(["source_file"])
+    employees = (
+        load_table(spark, tables_dir, "employee_feed")
+        .groupBy("source_file", F.to_date("landed_at").alias("landed_date"))
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .join(files, "source_file")
+        .select(F.lit("employee").alias("feed"), "landed_date", "business_date", "rows")
+    )
+    policies = load_table(spark, tables_dir, "policy_history").select(
+        F.lit("policy").alias("feed"),
+        F.to_date("change_ts").alias("landed_date"),
+        F.col("policy_start_date").alias("business_date"),
+        F.lit(1).cast("long").alias("rows"),
+    )
+    return (
+        employees.union(policies)
+        .where(F.datediff("landed_date", "business_date") > days)
+        .groupBy("feed", "landed_date")
+        .agg(F.sum("rows").alias("late_rows"))
+    )

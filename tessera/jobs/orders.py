@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.cleaning import batch_stamp
-from tessera.operators.analytics import top_k
+from tessera.operators.analytics import describe_columns, top_k
 from tessera.operators.relational import (
     missing_ids,
     relational_division,
@@ -106,8 +107,8 @@ def revenue_per_customer(spark: SparkSession, tables_dir: str, status: str = "co
     """Revenue per ordering customer from orders with ``status``; 0.0 when none.
 
     Replayed orders and re-sent lines are copies, so each is kept once.  Lines
-    are totalled per order before the join, and both sides of the join are
-    partitioned by order id, so the join adds no shuffle of its own.
+    are partitioned by order id once; removing copies, totalling orders and the
+    join all use that partitioning.
     """
     orders = (
         load_table(spark, tables_dir, "shop_orders")
@@ -117,7 +118,8 @@ def revenue_per_customer(spark: SparkSession, tables_dir: str, status: str = "co
     lines = (
         load_table(spark, tables_dir, "order_items")
         .select("order_item_id", "order_id", "quantity", "unit_price")
-        .dropDuplicates(["order_item_id"])
+        .repartition("order_id")
+        .dropDuplicates(["order_id", "order_item_id"])
     )
     per_order = lines.groupBy("order_id").agg(F.sum(line_cents()).alias("cents"))
     joined = orders.join(per_order, "order_id", "left")
@@ -235,7 +237,7 @@ def customers_all_categories(
     )
     lines = load_table(spark, tables_dir, "order_items").select("order_id", "product_id")
     with_category = lines.join(small_dimension(catalog), "product_id")
-    orders = load_table(spark, tables_dir, "shop_orders").select("order_id", "customer_id").distinct()
+    orders = load_table(spark, tables_dir, "shop_orders").select("order_id", "customer_id")
     facts = with_category.join(orders, "order_id").select("customer_id", "category")
     return relational_division(facts, "customer_id", "category", wanted)
 
@@ -267,3 +269,84 @@ def order_date_functions(
         F.date_format("order_date", "yyyy-MM").alias("order_month"),
         batch_stamp(run_time).alias("batch_stamp"),
     )
+
+
+PRODUCT_COMPANIONS_SQL = """
+WITH b AS (SELECT DISTINCT order_id, product_id FROM order_items WHERE product_id IS NOT NULL),
+p AS (SELECT x.product_id, y.product_id AS companion_id, count(*) AS shared_orders
+      FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id <> y.product_id GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY product_id
+                                   ORDER BY shared_orders DESC, companion_id)::INTEGER AS rank FROM p)
+SELECT product_id, rank, companion_id, shared_orders FROM r WHERE rank <= 3
+"""
+
+
+def product_companions(spark: SparkSession, tables_dir: str, companions: int = 3) -> DataFrame:
+    """For each product, the other products most often found in the same orders.
+
+    Each pair within an order is made once and counted before it is turned
+    around, and every task ranks its own pairs first, so a best seller sends
+    only a few rows to the final ranking.
+    """
+    baskets = (
+        load_table(spark, tables_dir, "order_items")
+        .where("product_id IS NOT NULL AND order_id IS NOT NULL")
+        .select("order_id", "product_id")
+        .repartition("order_id")
+        .distinct()
+    )
+    pairs = (
+        baskets.alias("x")
+        .join(baskets.alias("y"), "order_id")
+        .where("x.product_id < y.product_id")
+        .groupBy(F.col("x.product_id").alias("low"), F.col("y.product_id").alias("high"))
+        .agg(F.count(F.lit(1)).alias("shared_orders"))
+    )
+    both = F.array(
+        F.struct(F.col("low").alias("product_id"), F.col("high").alias("companion_id")),
+        F.struct(F.col("high").alias("product_id"), F.col("low").alias("companion_id")),
+    )
+    best = Window.partitionBy("product_id").orderBy(F.desc("shared_orders"), "companion_id")
+    return (
+        pairs.select(F.explode(both).alias("p"), "shared_orders")
+        .select("p.*", "shared_orders")
+        .withColumn("rank", F.row_number().over(best))
+        .where(F.col("rank") <= companions)
+        .select("product_id", "rank", "companion_id", "shared_orders")
+    )
+
+
+LINE_EXPRESSIONS = (
+    "order_item_id",
+    "order_id",
+    "quantity * unit_price AS line_total",
+    "quantity < 0 AS is_return",
+    "CASE WHEN unit_price > 1000 THEN 'High' WHEN unit_price > 100 THEN 'Medium' ELSE 'Low' END"
+    " AS price_category",
+)
+
+ORDER_LINE_EXPRESSIONS_SQL = f"SELECT {', '.join(LINE_EXPRESSIONS)} FROM order_items"
+
+
+def order_line_expressions(
+    spark: SparkSession, tables_dir: str, expressions: Sequence[str] = LINE_EXPRESSIONS
+) -> DataFrame:
+    """Order lines projected through SQL expression texts, one output column each."""
+    return load_table(spark, tables_dir, "order_items").selectExpr(*expressions)
+
+
+PRODUCT_CATALOG_DESCRIBE_SQL = """
+SELECT 'count' AS summary, count(product_name)::VARCHAR AS product_name,
+       count(category)::VARCHAR AS category, count(price)::DOUBLE AS price FROM product_catalog
+UNION ALL SELECT 'max', max(product_name), max(category), max(price) FROM product_catalog
+UNION ALL SELECT 'mean', NULL, NULL, avg(price) FROM product_catalog
+UNION ALL SELECT 'min', min(product_name), min(category), min(price) FROM product_catalog
+UNION ALL SELECT 'stddev', NULL, NULL, stddev_samp(price) FROM product_catalog
+"""
+
+
+def product_catalog_describe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summary statistics of product names, categories and prices side by side."""
+    return describe_columns(
+        load_table(spark, tables_dir, "product_catalog"), ["product_name", "category", "price"]
+    )

@@ -6,7 +6,7 @@ one task without risk; the data is shuffled once by policy id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import words
@@ -155,3 +155,60 @@ GROUP BY word
 def claim_word_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of each white-space separated word over all claim texts."""
     return token_counts(_policies(spark, tables_dir), words("claim_description"), "word")
+
+
+POLICIES_IN_FORCE_DAILY_SQL = """
+WITH latest AS (SELECT policy_id, policy_start_date AS s, max(change_ts) AS ts
+                FROM policy_history GROUP BY 1, 2),
+n AS (SELECT *, lead(s) OVER (PARTITION BY policy_id ORDER BY s) AS following FROM latest),
+v AS (SELECT p.policy_id, p.policy_type, n.s,
+             least(p.policy_end_date, coalesce(n.following - 1, p.policy_end_date)) AS e
+      FROM policy_history p
+      JOIN n ON p.policy_id = n.policy_id AND p.policy_start_date = n.s AND p.change_ts = n.ts
+      WHERE p.policy_status = 'active'),
+d AS (SELECT policy_id, policy_type, unnest(generate_series(s, e, INTERVAL 1 DAY))::DATE AS day
+      FROM v WHERE s <= e)
+SELECT day, policy_type, count(DISTINCT policy_id) AS policies FROM d GROUP BY day, policy_type
+"""
+
+
+def policies_in_force_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of active policies on each day, per policy type.
+
+    A version applies until it ends or the policy's next one starts; of versions
+    with the same start, the latest changed apply.  Only the days on which a policy
+    comes into or goes out of force are summed, not every day of every policy.
+    """
+    later = (
+        Window.partitionBy("policy_id")
+        .orderBy(F.unix_date("policy_start_date").desc())
+        .rangeBetween(Window.unboundedPreceding, -1)
+    )
+    same_start = Window.partitionBy("policy_id", "policy_start_date")
+    spans = (
+        _policies(spark, tables_dir)
+        .select("policy_id", "policy_type", "policy_status", "policy_start_date",
+                "policy_end_date", "change_ts")
+        .withColumn("following", F.min("policy_start_date").over(later))
+        .withColumn("latest", F.max("change_ts").over(same_start))
+        .where("change_ts = latest AND policy_status = 'active'")
+        .groupBy("policy_id", "policy_type", F.col("policy_start_date").alias("first"))
+        .agg(F.max(F.least("policy_end_date", F.date_sub("following", 1))).alias("last"))
+        .where("first <= last")
+    )
+    changes = (
+        spans.select("policy_type", F.explode(F.array(
+            F.struct(F.col("first").alias("day"), F.lit(1).alias("change")),
+            F.struct(F.date_add("last", 1).alias("day"), F.lit(-1).alias("change")),
+        )).alias("c"))
+        .groupBy("policy_type", "c.day")
+        .agg(F.sum("c.change").alias("change"))
+    )
+    # At most one row a day and type is left.
+    by_day = Window.partitionBy("policy_type").orderBy("day")
+    return (
+        changes.withColumn("policies", F.sum("change").over(by_day))
+        .withColumn("until", F.date_sub(F.lead("day").over(by_day), 1))
+        .where("policies > 0")
+        .select(F.explode(F.sequence("day", "until")).alias("day"), "policy_type", "policies")
+    )

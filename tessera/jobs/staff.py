@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.cleaning import band, strict_int
+from tessera.functions.cleaning import band, full_match, strict_int
 from tessera.functions.maps import merge_defaults, positions_map, without_key
+from tessera.operators.analytics import describe_column
 from tessera.session import load_table
 
 # Monthly salary grades: below 2000 Low, below 4000 Medium, else High.
@@ -156,3 +157,28 @@ def staff_value_functions(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce("name.middlename", "name.firstname", "name.lastname").alias("first_known_name"),
         (F.col("gender") == "M").alias("is_male"),
     )
+
+
+STAFF_DIRECTORY_DESCRIBE_SQL = """
+WITH s AS (SELECT replace(trim(salary, ' '), ',', '')::DOUBLE AS v FROM staff_directory
+           WHERE regexp_full_match(trim(salary, ' '), '[0-9]+|[0-9]{1,3}(,[0-9]{3})+'))
+SELECT 'count' AS summary, count(v)::DOUBLE AS salary FROM s
+UNION ALL SELECT 'mean', avg(v) FROM s
+UNION ALL SELECT 'stddev', stddev_samp(v) FROM s
+UNION ALL SELECT 'min', min(v) FROM s
+UNION ALL SELECT 'max', max(v) FROM s
+"""
+
+
+def staff_directory_describe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summary statistics of monthly salary, which the directory holds as text.
+
+    Digits, with or without thousands separators, are numbers; all else is unknown.
+    """
+    text = F.trim("salary")
+    number = F.when(
+        full_match(text, "[0-9]+|[0-9]{1,3}(,[0-9]{3})+"),
+        F.regexp_replace(text, ",", "").cast("double"),
+    )
+    staff = load_table(spark, tables_dir, "staff_directory")
+    return describe_column(staff.select(number.alias("salary")), "salary")

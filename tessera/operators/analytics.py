@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegralType, StringType
 
 from tessera.operators.joins import attach
 from tessera.operators.ordering import number_rows
@@ -167,6 +167,33 @@ def describe_column(df: DataFrame, column: str) -> DataFrame:
     )
 
 
+def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """count, max, mean, min and stddev (sample) of several columns, one row each
+    in this order, computed in one pass.
+
+    Numbers give doubles.  Text gives text: its count in digits, its first and last
+    value by code point, and no mean or deviation.  NULLs are left out per column.
+    """
+
+    def statistics(column: str) -> dict[str, Column]:
+        value = F.col(column)
+        if isinstance(df.schema[column].dataType, StringType):
+            none = F.lit(None).cast("string")
+            return {"count": F.count(value).cast("string"), "max": F.max(value), "mean": none,
+                    "min": F.min(value), "stddev": none}
+        value = value.cast("double")
+        return {"count": F.count(value).cast("double"), "max": F.max(value), "mean": F.avg(value),
+                "min": F.min(value), "stddev": F.stddev_samp(value)}
+
+    found = {column: statistics(column) for column in columns}
+    names = ["count", "max", "mean", "min", "stddev"]
+    row = df.agg(*[F.struct(*[found[c][name].alias(c) for c in columns]).alias(name)
+                   for name in names])
+    lines = [F.struct(F.lit(name).alias("summary"), *[F.col(name)[c].alias(c) for c in columns])
+             for name in names]
+    return row.select(F.inline(F.array(*lines)))
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_name: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` with their 1-based rank.
 

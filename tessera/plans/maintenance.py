@@ -22,6 +22,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.session import shared_dir
+from tessera.sources.tables import lay_out
+
 _VERSION = re.compile(r"^(?P<base>.*)/v(?P<k>\d+)/?$")
 
 
@@ -113,3 +116,31 @@ def _rows_in_batch(spark: SparkSession, archive_path: str, batch: str) -> int:
     except AnalysisException:  # nothing archived yet
         return 0
     return archive.where(F.col("archive_batch") == batch).count()
+
+
+def replace_days(df: DataFrame, table: str, day_column: str, first: dt.date, last: dt.date) -> None:
+    """Replace the days from ``first`` to ``last`` of a Parquet table partitioned by day.
+
+    Days that ``df`` has rows for are overwritten, each partition on its own, and the
+    period's other days are emptied; partitions outside the period are not touched.
+    Rows of ``df`` outside the period are an error, found before anything is written.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    rows = df.checkpoint()
+    inside = F.col(day_column).between(first, last)
+    if not rows.where(~inside | F.col(day_column).isNull()).isEmpty():
+        raise ValueError(f"{day_column} lies outside {first} to {last} in some rows")
+    held = spark.table(table)
+    # At most one row a day of the period.
+    before = {row[0] for row in held.where(inside).select(day_column).distinct().collect()}
+    new = {row[0] for row in rows.select(day_column).distinct().collect()}
+    lay_out(rows, [day_column]).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy(day_column).parquet(table_location(spark, table))
+    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    none = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in held.schema if f.name != day_column)
+    for day in sorted(before - new):
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (`{day_column}` = DATE '{day}')"
+                  f" SELECT {none} WHERE false")
+    spark.catalog.refreshTable(table)

@@ -2,7 +2,7 @@
 
 The stream reads new files of a landing folder with a declared schema,
 applies the employee profile's transform (without the per-run audit
-columns) and appends to the employee table's folder through the file sink.
+columns) and appends to the employee table through the file sink.
 The sink's commit log and the checkpoint together make each file's rows land
 exactly once, and a restarted query resumes with the files it has not yet
 processed.
@@ -47,6 +47,7 @@ def start_employee_ingest(
     spark: SparkSession,
     source_dir: str,
     schema: StructType | str,
+    table: str,
     table_path: str,
     checkpoint_path: str,
     tc: TransformConfig,
@@ -54,7 +55,7 @@ def start_employee_ingest(
     once: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start the ingest.  With ``once`` it processes every file present and
+    """Start the ingest into catalog table ``table``, stored at ``table_path``.  With ``once`` it processes every file present and
     stops (a scheduled catch-up run); otherwise it keeps watching."""
     stream = cleaned_stream(
         spark, source_dir, schema, tc, max_files_per_trigger=max_files_per_trigger
@@ -65,4 +66,4 @@ def start_employee_ingest(
         .outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
-    return writer.start(table_path)
+    return writer.option("path", table_path).toTable(table)

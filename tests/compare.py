@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "employee_feed", "customer_feed", "product_catalog", "shop_orders", "order_items",
-    "policy_history", "staff_directory", "landing_lines", "events", "documents",
+    "policy_history", "landing_manifest", "staff_directory", "landing_lines", "events", "documents",
 ]
 
 

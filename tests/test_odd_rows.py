@@ -5,11 +5,11 @@ import os
 
 import pytest
 
-from tessera.jobs import crm, events, hr, landing, orders, policies, staff, text
+from tessera.jobs import crm, events, hr, landing, orders, policies, staff, text, warehouse
 from tests.compare import assert_same
 from tests.conftest import data_root
 
-MODULES = [hr, crm, orders, policies, events, staff, text, landing]
+MODULES = [hr, crm, orders, policies, events, staff, text, landing, warehouse]
 
 
 def _cases():

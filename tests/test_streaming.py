@@ -1,4 +1,5 @@
 import json
+import uuid
 
 from tessera.plans.config import load_config
 from tessera.streaming.ingest import STREAM_COLUMNS, start_employee_ingest
@@ -24,13 +25,14 @@ def _row(i, salary):
 def test_restarts_pick_up_only_new_files(spark, tmp_path):
     tc = load_config().profile("employee_profile").transform
     src, table, ckpt = tmp_path / "in", str(tmp_path / "table"), str(tmp_path / "ckpt")
+    name = f"employees_{uuid.uuid4().hex[:8]}"
     _drop(src, "a.json", [_row(1, 50000), _row(2, 0)])
     _drop(src, "b.json", [_row(3, 90000), _row(3, 90000)])
 
     def run():
-        start_employee_ingest(spark, str(src), SCHEMA, table, ckpt, tc,
+        start_employee_ingest(spark, str(src), SCHEMA, name, table, ckpt, tc,
                               max_files_per_trigger=1).awaitTermination()
-        return sorted(tuple(r) for r in spark.read.parquet(table).select(*STREAM_COLUMNS).collect())
+        return sorted(tuple(r) for r in spark.table(name).select(*STREAM_COLUMNS).collect())
 
     first = run()
     assert [r[0] for r in first] == ["E1", "E3", "E3"]  # salary 0 is filtered, copies kept
