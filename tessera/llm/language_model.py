@@ -4,38 +4,50 @@ The probability of a word after another comes from how often the pair occurs,
 reduced by Good-Turing discounts.  What the discounts free goes to the words not
 seen there, in proportion to their own probabilities; each word's backoff weight
 makes its distribution sum to one exactly.  Words are backed off to in the same
-way, down to words that were never seen.
-
-All counts cover the whole training part and lie in tables partitioned by the
-order of their n-grams.  The part of the model that every task needs is bounded at
-any corpus size: at most ``HEAD`` different n-grams can each make up 1 in ``HEAD`` of
-all words or more.  Those are sent to all tasks.  Rarer pairs count as unseen; rarer
-words are scored exactly, by a join with the table of counts.
+way, down to words that were never seen.  As Katz proposed, a pair seen only once
+counts as unseen: its share is left to the backoff.
+
+Counts cover the whole training part and lie in tables partitioned by the order of
+their n-grams, which grow with the corpus.  A text's score is a sum of two kinds of
+terms: each word has one, as if it and its successor were backed off to, and each
+known pair has a gain over that.  Terms of the ``HEAD`` most frequent words and pairs
+are sent to all tasks; all others are joined from the tables.  Where the line between
+them runs changes the cost, never a score.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.words import signed, slices, word_hashes
+from tessera.llm.words import slices, word_hashes
 from tessera.session import fresh_dir
 
+#: Words, and pairs, whose terms every task holds at most.
 HEAD = 1 << 20
 #: Counts above this are reliable and not discounted.
 RELIABLE = 5
+#: Word hashes have the top bit set: as ``long`` they are negative, unlike the places
+#: that stand for frequent words.
+_RARE = np.uint64(1 << 63)
 #: Stands for the end of a text.
-END = np.uint64(1)
+END = np.uint64(1) | _RARE
+#: In place of a first word: the row is about a single word, or about a text.
+WORD, TEXT = -1, -2
+
+_ASKED = ("row long, before long, after long, text struct<doc_id: long, held_out: boolean,"
+          " n_tokens: long, n_known: long, base: double, score: double>")
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes with an end after each text, and each text's first token."""
     words, first = word_hashes(texts)
-    return np.insert(words, first[1:], END), first + np.arange(len(first))
+    return np.insert(words | _RARE, first[1:], END), first + np.arange(len(first))
 
 
 def good_turing(counts_of_counts: dict[int, int]) -> np.ndarray:
@@ -50,56 +62,69 @@ def good_turing(counts_of_counts: dict[int, int]) -> np.ndarray:
     return factors
 
 
-class BackoffModel:
-    """The frequent part of the model, in arrays sorted by key."""
-
-    def __init__(self, words: np.ndarray, counts: np.ndarray, pairs: np.ndarray,
-                 pair_counts: np.ndarray, tokens: int, factors: np.ndarray,
-                 pair_factors: np.ndarray, unseen: float):
-        self.words, self.counts = words, counts
-        self.single = np.log10(np.maximum(_discounted(counts, factors), 1e-300) / tokens * (1 - unseen))
-        self.pairs = pairs
-        before, after = pairs >> 32, pairs & 0xFFFFFFFF
-        own = _discounted(pair_counts, pair_factors) / counts[before]
-        given = np.bincount(before, own, len(words))
-        # Even after words whose successors are all reliable something is left.
-        left = np.maximum(1 - given, 1 / (counts + 1.0))
-        scale = np.where(given > 0, (1 - left) / np.where(given > 0, given, 1), 1.0)
-        others = 1 - np.bincount(before, 10 ** self.single[after], len(words))
-        has = given > 0
-        self.backoff = np.zeros(len(words))
-        self.backoff[has] = np.log10(left[has] / np.maximum(others[has], 1e-12))
-        self.double = np.log10(own * scale[before])
-
-    def score(self, before: np.ndarray, place: np.ndarray) -> np.ndarray:
-        """Log-probability of each token after the one before it (-1: rare or none).
-
-        Rare tokens get the backoff weight only; their own part is added later.
-        """
-        score = np.where(before >= 0, self.backoff[before], 0.0) if len(self.words) else 0.0 * place
-        score = score + np.where(place >= 0, self.single[place], 0.0) if len(self.words) else score
-        both = np.flatnonzero((before >= 0) & (place >= 0))
-        if len(both) and len(self.pairs):
-            key = (before[both] << 32) | place[both]
-            at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
-            hit = self.pairs[at] == key
-            score[both[hit]] = self.double[at[hit]]
-        return score
-
-
-def places(words: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """Index of each token among the sorted ``words``, or -1."""
-    if not len(words):
-        return np.full(len(tokens), -1)
-    at = np.minimum(np.searchsorted(words, tokens), len(words) - 1)
-    return np.where(words[at] == tokens, at, -1)
-
-
-def _discounted(counts: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    return counts * np.where(counts <= RELIABLE, factors[np.minimum(counts, RELIABLE)], 1.0)
-
-
-def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
+@dataclass
+class FrequentTerms:
+    """Terms of frequent words and pairs, in arrays sorted by key."""
+
+    words: np.ndarray
+    base: np.ndarray
+    terms: np.ndarray
+    pairs: np.ndarray
+    gains: np.ndarray
+
+
+def codes(words: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """The place of each token among the sorted ``words``, or else its own hash."""
+    at = _find(words, tokens)
+    return np.where(at >= 0, at, tokens.view(np.int64))
+
+
+def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Index of each wanted value among the sorted ``keys``, or -1."""
+    if not len(keys):
+        return np.full(len(wanted), -1)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, at, -1)
+
+
+def _discounted(count: str, factors: np.ndarray) -> Column:
+    found = F.col(count).cast("double")
+    for r in range(1, RELIABLE + 1):
+        found = F.when(F.col(count) == r, F.lit(float(factors[r] * r))).otherwise(found)
+    return found
+
+
+def _counts_of_counts(counts: DataFrame) -> dict[int, int]:
+    few = counts.where(F.col("count") <= RELIABLE + 1)
+    return {r["count"]: r["n"] for r in few.groupBy("count").agg(F.count("*").alias("n")).collect()}
+
+
+def _frequent(counts: DataFrame, limit: int) -> int:
+    """The lowest power of two that at most ``limit`` counts reach."""
+    bits = F.length(F.bin("count")).alias("bits")
+    sizes = {r["bits"]: r["n"] for r in counts.groupBy(bits).agg(F.count("*").alias("n")).collect()}
+    total, least = 0, 1 << max(sizes, default=0)
+    for size in sorted(sizes, reverse=True):
+        total += sizes[size]
+        if total > limit:
+            break
+        least = 1 << (size - 1)
+    return least
+
+
+def _attach(rows: DataFrame, column: str, words: DataFrame) -> DataFrame:
+    """Join ``words`` (``code`` and more) by ``column``.
+
+    Frequent words, whose codes are places and at most ``HEAD``, are broadcast, as
+    they may hold a large part of the rows.
+    """
+    same = F.col(column) == F.col("code")
+    frequent = rows.where(F.col(column) >= 0).join(F.broadcast(words.where("code >= 0")), same)
+    rare = rows.where(F.col(column) < 0).join(words.where("code < 0"), same)
+    return frequent.union(rare).drop("code")
+
+
+def score_texts(docs: DataFrame, held_out: Column, head: int = HEAD) -> DataFrame:
     """Score ``docs`` (``doc_id``, ``text``), learning from rows that aren't ``held_out``.
 
     Returns a row per document: ``doc_id``, ``held_out``, ``n_tokens`` (words and one
@@ -108,110 +133,167 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     probability of the text).  NULL counts as an empty text, which has one token,
     its end.  Without training rows all words are equally unlikely.
     """
-    folder = fresh_dir(docs.sparkSession, "ngrams")
     spark = docs.sparkSession
+    folder = fresh_dir(spark, "ngrams")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
                         F.coalesce(held_out, F.lit(False)).alias("held_out"))
     training = texts.where("NOT held_out").select("text")
 
-    def stored(order: int, counts: DataFrame) -> DataFrame:
-        counts.write.parquet(f"{folder}/n={order}")
-        return spark.read.parquet(f"{folder}/n={order}")
-
-    def statistics(counts: DataFrame) -> dict[int, int]:
-        rows = counts.where(F.col("count") <= RELIABLE + 1).groupBy("count").agg(
-            F.count(F.lit(1)).alias("n")).collect()
-        return {row["count"]: row["n"] for row in rows}
-
-    words = stored(1, training.mapInArrow(_word_counts, "gram long, count long")
-                   .groupBy("gram").agg(F.sum("count").alias("count")))
-    tokens, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
-    least = 1 + (tokens - 1) // HEAD if tokens else 1
-    head = words.where(F.col("count") >= least).toArrow()
-    grams = np.array(head["gram"], np.int64).view(np.uint64)
-    order = np.argsort(grams)
-    grams, counts = grams[order], np.array(head["count"], np.int64)[order]
-
-    pairs = stored(2, training.mapInArrow(_pair_counts(grams), "gram long, count long")
-                   .groupBy("gram").agg(F.sum("count").alias("count")))
-    kept = pairs.where(F.col("count") >= least).toArrow()
-    pair_keys = np.array(kept["gram"], np.int64)
-    order = np.argsort(pair_keys)
-    of_words = statistics(words)
-    factors = good_turing(of_words)
-    # Once-seen words tell how likely, and how many, the unseen ones are.
-    once = max(of_words.get(1, 0), 1)
-    freed = sum((1 - factors[r]) * r * of_words.get(r, 0) for r in range(1, RELIABLE + 1))
-    unseen = min(0.5, 1 / (tokens + 1)) if not freed else 0.0
-    model = BackoffModel(grams, counts, pair_keys[order], np.array(kept["count"], np.int64)[order],
-                         max(tokens, 1), factors, good_turing(statistics(pairs)), unseen)
+    def stored(name: str, rows: DataFrame) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
 
-    schema = ("doc_id long, held_out boolean, n_tokens long, n_known long, base double,"
-              " score double, rare array<long>")
+    counts = stored("n=1", training.mapInArrow(_word_counts, "gram long, count long")
+                    .groupBy("gram").agg(F.sum("count").alias("count")))
+    tokens, distinct, ends = counts.agg(
+        F.coalesce(F.sum("count"), F.lit(0)), F.count("*"),
+        F.coalesce(F.sum(F.when(F.col("gram") == int(END.view(np.int64)), F.col("count"))), F.lit(0)),
+    ).first()
     room = tokens + 0.5 * (distinct + 1)
-    scored = texts.mapInArrow(_scores(model, room), schema).checkpoint().withColumn(
-        "row", F.monotonically_increasing_id())
-    count = F.coalesce("count", F.lit(0))
-    chance = F.lit(max(freed / max(tokens, 1), unseen) / once)
-    for r in range(RELIABLE, 0, -1):
-        chance = F.when(count == r, F.lit(factors[r] * r / max(tokens, 1) * (1 - unseen))).otherwise(chance)
-    chance = F.when(count > RELIABLE, count / max(tokens, 1) * (1 - unseen)).otherwise(chance)
-    tail = (
-        scored.select("row", F.explode("rare").alias("gram"))
-        .join(words.where(F.col("count") < least), "gram", "left")
+    of_words = _counts_of_counts(counts)
+    factors = good_turing(of_words)
+    # What the discounts free, or else one token's share, is for words never seen.
+    # Once-seen words tell how many those are.
+    freed = sum((1 - factors[r]) * r * of_words.get(r, 0) for r in range(1, RELIABLE + 1))
+    unseen = 0.0 if freed else min(0.5, 1 / (tokens + 1))
+    unknown = float(np.log10(max(freed / max(tokens, 1), unseen) / max(of_words.get(1, 0), 1)))
+    single = F.log10(_discounted("count", factors) / max(tokens, 1) * (1 - unseen))
+    base = F.log10((F.col("count") + 0.5) / room)
+
+    # Frequent words are named by their place from here on.
+    words = counts.withColumn("single", single).withColumn("base", base)
+    least = _frequent(counts, head)
+    top = words.where(F.col("count") >= least).toArrow().combine_chunks()
+    top = top.take(pa.array(np.argsort(np.array(top["gram"], np.int64).view(np.uint64))))
+    grams = np.array(top["gram"], np.int64).view(np.uint64)
+    places = top.drop_columns("gram").append_column("code", pa.array(np.arange(len(grams))))
+    words = words.where(F.col("count") < least).withColumnRenamed("gram", "code").unionByName(
+        spark.createDataFrame(places, "count long, single double, base double, code long"))
+
+    pairs = stored("n=2", training.mapInArrow(_pair_counts(grams), "before long, after long, count long")
+                   .groupBy("before", "after").agg(F.sum("count").alias("count")).where("count > 1"))
+    repeated = pairs.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
+    own = _discounted("pairs", good_turing(
+        _counts_of_counts(pairs) | {1: tokens - ends - repeated}))
+    rated = _attach(pairs.withColumnRenamed("count", "pairs"), "after",
+                    words.select("code", "single")).withColumn("own", own)
+    contexts = stored("contexts", _backoff(_attach(
+        rated.groupBy("before").agg(F.sum("own").alias("given"),
+                                    F.sum(F.pow(F.lit(10.0), "single")).alias("others")),
+        "before", words.select("code", "count"))))
+    gains = stored("gains", _attach(rated, "before", contexts.withColumnRenamed("before", "code"))
+                   .select("before", "after", "pairs",
+                           (F.log10("own") + F.col("step") - F.col("single")).alias("gain")))
+
+    backoff = np.zeros(len(grams))
+    weights = contexts.where("before >= 0").select("before", "backoff").toArrow()
+    backoff[np.array(weights["before"], np.int64)] = np.array(weights["backoff"], float)
+    frequent = (F.col("pairs") >= _frequent(pairs, head)) & (F.col("before") >= 0) & (F.col("after") >= 0)
+    best = gains.where(frequent).select(
+        (F.shiftleft("before", 32) + F.col("after")).alias("pair"), "gain").toArrow()
+    order = np.argsort(np.array(best["pair"], np.int64))
+    terms = FrequentTerms(
+        grams, np.array(top["base"], float), np.array(top["single"], float) + backoff,
+        np.array(best["pair"], np.int64)[order], np.array(best["gain"], float)[order])
+
+    rest = gains.where(~frequent).select("before", "after", "gain", F.lit(None).cast("double").alias("base"))
+    rest = rest.union(
+        words.where("code < 0")
+        .join(contexts.where("before < 0"), F.col("code") == F.col("before"), "left")
+        .select(F.lit(WORD).cast("long"), "code",
+                F.col("single") + F.coalesce("backoff", F.lit(0.0)), "base"))
+    asked = texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(_ask(terms), _ASKED)
+    word = F.col("before") == WORD
+    missing = F.when(word, F.lit(unknown)).otherwise(0.0)
+    return (
+        asked.join(rest, ["before", "after"], "left")
         .groupBy("row")
-        .agg(F.count_if(count > 0).alias("tail_known"),
-             F.sum(F.log10((count + 0.5) / room)).alias("tail_base"),
-             F.sum(F.log10(chance)).alias("tail_score"))
-    )
-    return scored.join(tail, "row", "left").select(
-        "doc_id", "held_out", "n_tokens",
-        (F.col("n_known") + F.coalesce("tail_known", F.lit(0))).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("tail_base", F.lit(0.0))).alias("base_score"),
-        (F.col("score") + F.coalesce("tail_score", F.lit(0.0))).alias("score"),
+        .agg(
+            F.max("text.doc_id").alias("doc_id"),
+            F.max("text.held_out").alias("held_out"),
+            F.max("text.n_tokens").alias("n_tokens"),
+            (F.max("text.n_known") + F.count("base")).alias("n_known"),
+            F.lit(tokens).cast("long").alias("train_tokens"),
+            F.sum(F.coalesce("text.base", "base", F.when(word, F.log10(F.lit(0.5 / room))),
+                             F.lit(0.0))).alias("base_score"),
+            F.sum(F.coalesce("text.score", "gain", missing)).alias("score"),
+        )
+        .drop("row")
     )
 
 
+def _backoff(contexts: DataFrame) -> DataFrame:
+    """Backoff weights of words (``before``, ``count``) whose known successors have the
+    discounted counts ``given`` and, by themselves, the probability ``others``.
+
+    ``step`` turns a successor's discounted count into its gain.
+    """
+    # Even after words whose successors are all reliable something is left.
+    left = F.greatest(1 - F.col("given") / F.col("count"), 1 / (F.col("count") + 1))
+    return contexts.withColumn("left", left).select(
+        "before",
+        F.log10(F.col("left") / F.greatest(1 - F.col("others"), F.lit(1e-12))).alias("backoff"),
+        F.log10((1 - F.col("left")) / F.col("given")).alias("share"),
+    ).select("before", "backoff", (F.col("share") - F.col("backoff")).alias("step"))
+
+
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in (piece for whole in batches for piece in slices(whole, "text")):
         grams, counts = np.unique(_tokens(batch["text"])[0], return_counts=True)
-        yield pa.record_batch([signed(grams), pa.array(counts)], names=["gram", "count"])
+        yield pa.record_batch([pa.array(grams.view(np.int64)), pa.array(counts)],
+                              names=["gram", "count"])
 
 
 def _pair_counts(words: np.ndarray):
-    """Counts pairs of frequent words, each named by the places of both."""
+    """Counts pairs of neighbours within texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (piece for whole in batches for piece in slices(whole, "text")):
             tokens, first = _tokens(batch["text"])
-            place = places(words, tokens)
+            code = codes(words, tokens)
             inside = np.ones(len(tokens), bool)
             inside[first[:-1]] = False
-            at = np.flatnonzero(inside[1:] & (place[1:] >= 0) & (place[:-1] >= 0))
-            pairs, counts = np.unique((place[at] << 32) | place[at + 1], return_counts=True)
-            yield pa.record_batch([pa.array(pairs), pa.array(counts)], names=["gram", "count"])
+            before, after = code[:-1][inside[1:]], code[1:][inside[1:]]
+            both = (before >= 0) & (after >= 0)
+            packed, counts = np.unique((before[both] << 32) | after[both], return_counts=True)
+            yield pa.record_batch(
+                [pa.array(np.concatenate([packed >> 32, before[~both]])),
+                 pa.array(np.concatenate([packed & 0xFFFFFFFF, after[~both]])),
+                 pa.array(np.concatenate([counts, np.ones((~both).sum(), np.int64)]))],
+                names=["before", "after", "count"])
 
     return count
 
 
-def _scores(model: BackoffModel, room: float):
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _ask(model: FrequentTerms):
+    """Adds up a text's frequent terms and asks for the others, a row for each."""
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (piece for whole in batches for piece in slices(whole, "text")):
             tokens, first = _tokens(batch["text"])
-            starts, place = first[:-1], places(model.words, tokens)
-            before = np.concatenate([[-1], place[:-1]])
-            before[starts] = -1
-            known = place >= 0
-            own = model.counts[place] if len(model.counts) else place * 0
-            base = np.where(known, np.log10((own + 0.5) / room), 0.0)
-            rare = np.cumsum(np.concatenate([[0], ~known]))[first].astype(np.int32)
-            yield pa.record_batch(
+            starts, code = first[:-1], codes(model.words, tokens)
+            row = np.repeat(np.array(batch["row"], np.int64), np.diff(first))
+            known = code >= 0
+            base, score = np.zeros(len(code)), np.zeros(len(code))
+            base[known], score[known] = model.base[code[known]], model.terms[code[known]]
+            before = np.concatenate([[0], code[:-1]])
+            paired = np.ones(len(code), bool)
+            paired[starts] = False
+            both = np.flatnonzero(paired & known & (before >= 0))
+            at = _find(model.pairs, (before[both] << 32) | code[both])
+            score[both[at >= 0]] += model.gains[at[at >= 0]]
+            paired[both[at >= 0]] = False
+            text = pa.StructArray.from_arrays(
                 [batch["doc_id"], batch["held_out"], pa.array(np.diff(first)),
                  pa.array(np.add.reduceat(known.astype(np.int64), starts)),
-                 pa.array(np.add.reduceat(base, starts)),
-                 pa.array(np.add.reduceat(model.score(before, place), starts)),
-                 pa.ListArray.from_arrays(pa.array(rare), signed(tokens[~known]))],
-                names=["doc_id", "held_out", "n_tokens", "n_known", "base", "score", "rare"],
-            )
+                 pa.array(np.add.reduceat(base, starts)), pa.array(np.add.reduceat(score, starts))],
+                names=["doc_id", "held_out", "n_tokens", "n_known", "base", "score"])
+            names = ["row", "before", "after", "text"]
+            yield pa.record_batch([batch["row"], pa.array(np.full(len(text), TEXT)), batch["row"], text],
+                                  names=names)
+            size = int((~known).sum() + paired.sum())
+            yield pa.record_batch(
+                [pa.array(np.concatenate([row[~known], row[paired]])),
+                 pa.array(np.concatenate([np.full((~known).sum(), WORD), before[paired]])),
+                 pa.array(np.concatenate([code[~known], code[paired]])),
+                 pa.nulls(size, text.type)], names=names)
 
-    return score
+    return ask

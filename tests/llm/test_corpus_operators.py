@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -195,18 +196,51 @@ def test_language_evidence(spark):
     assert {r.language for r in language_id.identify_languages(frame, {}).collect()} == {None}
 
 
-def test_backoff_distributions_sum_to_one():
-    words = np.arange(1, 8, dtype=np.uint64)
-    counts = np.array([40, 30, 20, 9, 5, 2, 1])
-    pairs = np.array([(0 << 32) | 1, (0 << 32) | 2, (1 << 32) | 0, (3 << 32) | 6])
-    model = language_model.BackoffModel(words, counts, pairs, np.array([20, 1, 30, 1]),
-                                        counts.sum(), np.array([1, .5, .8, 1, 1, 1]),
-                                        np.array([1, .6, 1, 1, 1, 1]), 0.0)
-    unseen = 1 - (10 ** model.single).sum()
-    places = np.arange(7)
-    for before in range(7):
-        chances = 10 ** model.score(np.full(7, before), places)
-        assert chances.sum() + 10 ** model.backoff[before] * unseen == pytest.approx(1)
+def katz(training: list[list[str]]):
+    """Probability of a word after another (or None), by the definition."""
+    words = Counter(w for text in training for w in text)
+    pairs = Counter(p for text in training for p in zip(text, text[1:], strict=False))
+    of_words = language_model.good_turing(Counter(words.values()))
+    of_pairs = language_model.good_turing(Counter(pairs.values()))
+    total = sum(words.values())
+
+    def own(count, factors):
+        return count * (factors[count] if count <= language_model.RELIABLE else 1)
+
+    freed = 1 - sum(own(c, of_words) for c in words.values()) / total
+    spare = 0 if freed > 1e-9 else 1 / (total + 1)
+    once = max(1, sum(c == 1 for c in words.values()))
+
+    def single(word):
+        return own(words[word], of_words) / total * (1 - spare) if word in words else max(freed, spare) / once
+
+    def chance(before, word):
+        known = {b: own(c, of_pairs) for (a, b), c in pairs.items() if a == before and c > 1}
+        if not known:
+            return single(word)
+        left = max(1 - sum(known.values()) / words[before], 1 / (words[before] + 1))
+        if word in known:
+            return known[word] / sum(known.values()) * (1 - left)
+        return single(word) * left / (1 - sum(map(single, known)))
+
+    return chance, [*words, *(f"never seen {i}" for i in range(once))]
+
+
+@pytest.mark.parametrize("head", [0, 40, 1 << 20])
+def test_language_model_matches_its_definition(spark, head):
+    chance = random.Random(4)
+    vocabulary = prose(77, 300)
+    texts = [" ".join(chance.choices(vocabulary, [1 / (k + 1) for k in range(300)], k=60)) for _ in range(60)]
+    texts += [None, "", "unknown words " * 3, vocabulary[0].upper()]
+    split = [[*(t or "").lower().split(), "</s>"] for t in texts]
+    after, words = katz([t for i, t in enumerate(split) if i % 4])
+    for before in (None, vocabulary[0], vocabulary[9], "unknown"):
+        assert sum(after(before, w) for w in words) == pytest.approx(1)
+    want = {i: sum(np.log10(after(a, b)) for a, b in zip([None, *t], t, strict=False))
+            for i, t in enumerate(split)}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = language_model.score_texts(docs, F.col("doc_id") % 4 == 0, head).collect()
+    assert {r.doc_id: r.score for r in got} == pytest.approx(want)
 
 
 def test_language_model_counts_match(docs, rows, empty):
