@@ -7,7 +7,7 @@ template's places and is then applied to all of its pages.
 
 Two things are known without a wrapper.  Parts that name themselves as menus,
 footers, adverts, forms, comments and the like are never content, however much they
-vary.  And where a page marks its article, the article is the content.
+vary.  And where a page marks its article, only what varies in there is content.
 """
 
 from __future__ import annotations
@@ -214,27 +214,31 @@ def induce_wrapper(pages: list[str]) -> list[str]:
 
 
 def main_text(page: str, template: frozenset[str] = frozenset()) -> str:
-    """The content of ``page``: its article, or else what varies within its host."""
+    """What varies within the page's host; of that, its article where one is marked.
+
+    A page that holds nothing but its host's template gives the template's text.
+    """
     root = parse_page(page)
+    return _varying(root, template) or (_varying(root, frozenset()) if template else "")
+
+
+def _varying(root: Node, template: frozenset[str]) -> str:
     found: dict[bool, list[str]] = {True: [], False: []}
-    todo = [(root, "")]
+    todo = [(root, "", False)]
     while todo:
-        node, path = todo.pop()
+        node, path, article = todo.pop()
         if isinstance(node, str):
-            found[path == "article"].append(node)
+            found[article].append(node)
             continue
         if not node.open:
             continue
-        keep = node.article or path not in template
         for part in reversed(node.parts):
             if isinstance(part, Node):
-                todo += [("\n", "article" if node.article else ""),
-                         (part, _below(path, part.label)),
-                         ("\n", "article" if node.article else "")]
-            elif keep:
-                todo.append((part, "article" if node.article else ""))
-    article = tidy("".join(found[True]))
-    return article or tidy("".join(found[False]))
+                edge = ("\n", "", node.article)
+                todo += [edge, (part, _below(path, part.label), part.article), edge]
+            elif path not in template:
+                todo.append((part, "", node.article))
+    return tidy("".join(found[True])) or tidy("".join(found[False]))
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

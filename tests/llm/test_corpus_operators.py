@@ -170,14 +170,15 @@ PAGE = ("<html lang=en><head><title>T</title><script>var a='</p>'</script></head
 
 
 def test_pages_give_their_varying_or_marked_text(spark):
-    marked = PAGE % "<article><h1>Head &amp; {i}</h1><p>Some <b>bo</b>ld<p>text&lt;</article>"
+    marked = PAGE % ("<article><h1>Head &amp; {i}</h1><p>Some <b>bo</b>ld<p>text&lt; {i}"
+                     "<div class=box>Read us daily</div></article>")
     plain = PAGE % "<div class=x><p>Story {i}<p>of day</div><div class=comments>Nice {i}</div>"
     pages = [(i, "http://a.example.com/", marked.format(i=i)) for i in range(5)]
     pages += [(10 + i, "http://b.example.com/", plain.format(i=i)) for i in range(5)]
     pages += [(20, None, None), (21, "", ""), (22, "bad", "<p>open <!-- cut")]
     got = {r.page_id: r.text for r in page_text.extract_pages(
         spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
-    want = {i: f"Head & {i} Some bold text<" for i in range(5)}
+    want = {i: f"Head & {i} Some bold text< {i}" for i in range(5)}
     want |= {10 + i: f"Story {i} of day" for i in range(5)} | {20: "", 21: "", 22: "open"}
     assert got == want
 
