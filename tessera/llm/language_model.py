@@ -29,7 +29,7 @@ from tessera.llm.words import slices, word_hashes
 from tessera.session import fresh_dir
 
 #: Words, and pairs, whose terms every task holds at most.
-HEAD = 1 << 20
+HEAD = 1 << 18
 #: Counts above this are reliable and not discounted.
 RELIABLE = 5
 #: Word hashes have the top bit set: as ``long`` they are negative, unlike the places
