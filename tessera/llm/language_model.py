@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.words import slices, word_hashes
+from tessera.llm.words import mix, slices, word_hashes
 from tessera.session import fresh_dir
 
 #: Words, and pairs, whose terms every task holds at most.
@@ -37,10 +37,10 @@ RELIABLE = 5
 _RARE = np.uint64(1 << 63)
 #: Stands for the end of a text.
 END = np.uint64(1) | _RARE
-#: In place of a first word: the row is about a single word, or about a text.
-WORD, TEXT = -1, -2
+#: Bits of a frequent word's place within a pair's key.
+PLACE_BITS = 20
 
-_ASKED = ("row long, before long, after long, text struct<doc_id: long, held_out: boolean,"
+_ASKED = ("row long, key long, text struct<doc_id: long, held_out: boolean,"
           " n_tokens: long, n_known: long, base: double, score: double>")
 
 
@@ -64,13 +64,21 @@ def good_turing(counts_of_counts: dict[int, int]) -> np.ndarray:
 
 @dataclass
 class FrequentTerms:
-    """Terms of frequent words and pairs, in arrays sorted by key."""
+    """Terms of frequent words and pairs, in arrays sorted by key, and of unknown words."""
 
     words: np.ndarray
     base: np.ndarray
     terms: np.ndarray
     pairs: np.ndarray
     gains: np.ndarray
+    unknown_base: float
+    unknown_term: float
+
+
+def pair_keys(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """One number for each pair: both places if it has them, or else a hash."""
+    hashed = mix(before.view(np.uint64) * np.uint64(3) + after.view(np.uint64)) | _RARE
+    return np.where((before >= 0) & (after >= 0), (before << PLACE_BITS) | after, hashed.view(np.int64))
 
 
 def codes(words: np.ndarray, tokens: np.ndarray) -> np.ndarray:
@@ -170,8 +178,12 @@ def score_texts(docs: DataFrame, held_out: Column, head: int = HEAD) -> DataFram
     words = words.where(F.col("count") < least).withColumnRenamed("gram", "code").unionByName(
         spark.createDataFrame(places, "count long, single double, base double, code long"))
 
-    pairs = stored("n=2", training.mapInArrow(_pair_counts(grams), "before long, after long, count long")
-                   .groupBy("before", "after").agg(F.sum("count").alias("count")).where("count > 1"))
+    # A key tells both places; only pairs with a rare word carry their words.
+    pairs = stored("n=2", training.mapInArrow(
+        _pair_counts(grams), "key long, before long, after long, count long")
+        .groupBy("key", "before", "after").agg(F.sum("count").alias("count")).where("count > 1")
+        .withColumn("before", F.coalesce("before", F.shiftright("key", PLACE_BITS)))
+        .withColumn("after", F.coalesce("after", F.col("key").bitwiseAND((1 << PLACE_BITS) - 1))))
     repeated = pairs.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
     own = _discounted("pairs", good_turing(
         _counts_of_counts(pairs) | {1: tokens - ends - repeated}))
@@ -182,31 +194,31 @@ def score_texts(docs: DataFrame, held_out: Column, head: int = HEAD) -> DataFram
                                     F.sum(F.pow(F.lit(10.0), "single")).alias("others")),
         "before", words.select("code", "count"))))
     gains = stored("gains", _attach(rated, "before", contexts.withColumnRenamed("before", "code"))
-                   .select("before", "after", "pairs",
+                   .select("key", "pairs",
                            (F.log10("own") + F.col("step") - F.col("single")).alias("gain")))
 
     backoff = np.zeros(len(grams))
     weights = contexts.where("before >= 0").select("before", "backoff").toArrow()
     backoff[np.array(weights["before"], np.int64)] = np.array(weights["backoff"], float)
-    frequent = (F.col("pairs") >= _frequent(pairs, head)) & (F.col("before") >= 0) & (F.col("after") >= 0)
-    best = gains.where(frequent).select(
-        (F.shiftleft("before", 32) + F.col("after")).alias("pair"), "gain").toArrow()
-    order = np.argsort(np.array(best["pair"], np.int64))
+    frequent = (F.col("pairs") >= _frequent(pairs, head)) & (F.col("key") >= 0)
+    best = gains.where(frequent).select("key", "gain").toArrow()
+    order = np.argsort(np.array(best["key"], np.int64))
+    unknown_base = float(np.log10(0.5 / room))
     terms = FrequentTerms(
         grams, np.array(top["base"], float), np.array(top["single"], float) + backoff,
-        np.array(best["pair"], np.int64)[order], np.array(best["gain"], float)[order])
+        np.array(best["key"], np.int64)[order], np.array(best["gain"], float)[order],
+        unknown_base, unknown)
 
-    rest = gains.where(~frequent).select("before", "after", "gain", F.lit(None).cast("double").alias("base"))
+    # Rare words count as unknown at first; their rows hold the difference.
+    rest = gains.where(~frequent).select("key", "gain", F.lit(None).cast("double").alias("base"))
     rest = rest.union(
         words.where("code < 0")
         .join(contexts.where("before < 0"), F.col("code") == F.col("before"), "left")
-        .select(F.lit(WORD).cast("long"), "code",
-                F.col("single") + F.coalesce("backoff", F.lit(0.0)), "base"))
+        .select("code", F.col("single") + F.coalesce("backoff", F.lit(0.0)) - unknown,
+                F.col("base") - unknown_base))
     asked = texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(_ask(terms), _ASKED)
-    word = F.col("before") == WORD
-    missing = F.when(word, F.lit(unknown)).otherwise(0.0)
     return (
-        asked.join(rest, ["before", "after"], "left")
+        asked.join(rest, "key", "left")
         .groupBy("row")
         .agg(
             F.max("text.doc_id").alias("doc_id"),
@@ -214,9 +226,8 @@ def score_texts(docs: DataFrame, held_out: Column, head: int = HEAD) -> DataFram
             F.max("text.n_tokens").alias("n_tokens"),
             (F.max("text.n_known") + F.count("base")).alias("n_known"),
             F.lit(tokens).cast("long").alias("train_tokens"),
-            F.sum(F.coalesce("text.base", "base", F.when(word, F.log10(F.lit(0.5 / room))),
-                             F.lit(0.0))).alias("base_score"),
-            F.sum(F.coalesce("text.score", "gain", missing)).alias("score"),
+            F.sum(F.coalesce("text.base", "base", F.lit(0.0))).alias("base_score"),
+            F.sum(F.coalesce("text.score", "gain", F.lit(0.0))).alias("score"),
         )
         .drop("row")
     )
@@ -253,13 +264,11 @@ def _pair_counts(words: np.ndarray):
             inside = np.ones(len(tokens), bool)
             inside[first[:-1]] = False
             before, after = code[:-1][inside[1:]], code[1:][inside[1:]]
-            both = (before >= 0) & (after >= 0)
-            packed, counts = np.unique((before[both] << 32) | after[both], return_counts=True)
+            keys, at, counts = np.unique(pair_keys(before, after), return_index=True, return_counts=True)
+            placed = keys >= 0
             yield pa.record_batch(
-                [pa.array(np.concatenate([packed >> 32, before[~both]])),
-                 pa.array(np.concatenate([packed & 0xFFFFFFFF, after[~both]])),
-                 pa.array(np.concatenate([counts, np.ones((~both).sum(), np.int64)]))],
-                names=["before", "after", "count"])
+                [pa.array(keys), pa.array(before[at], mask=placed), pa.array(after[at], mask=placed),
+                 pa.array(counts)], names=["key", "before", "after", "count"])
 
     return count
 
@@ -272,28 +281,28 @@ def _ask(model: FrequentTerms):
             starts, code = first[:-1], codes(model.words, tokens)
             row = np.repeat(np.array(batch["row"], np.int64), np.diff(first))
             known = code >= 0
-            base, score = np.zeros(len(code)), np.zeros(len(code))
+            base = np.full(len(code), model.unknown_base)
+            score = np.full(len(code), model.unknown_term)
             base[known], score[known] = model.base[code[known]], model.terms[code[known]]
             before = np.concatenate([[0], code[:-1]])
             paired = np.ones(len(code), bool)
             paired[starts] = False
-            both = np.flatnonzero(paired & known & (before >= 0))
-            at = _find(model.pairs, (before[both] << 32) | code[both])
-            score[both[at >= 0]] += model.gains[at[at >= 0]]
-            paired[both[at >= 0]] = False
+            pairs = pair_keys(before, code)
+            at = _find(model.pairs, pairs)
+            hit = paired & (at >= 0)
+            score[hit] += model.gains[at[hit]]
+            paired &= ~hit
             text = pa.StructArray.from_arrays(
                 [batch["doc_id"], batch["held_out"], pa.array(np.diff(first)),
                  pa.array(np.add.reduceat(known.astype(np.int64), starts)),
                  pa.array(np.add.reduceat(base, starts)), pa.array(np.add.reduceat(score, starts))],
                 names=["doc_id", "held_out", "n_tokens", "n_known", "base", "score"])
-            names = ["row", "before", "after", "text"]
-            yield pa.record_batch([batch["row"], pa.array(np.full(len(text), TEXT)), batch["row"], text],
-                                  names=names)
-            size = int((~known).sum() + paired.sum())
-            yield pa.record_batch(
-                [pa.array(np.concatenate([row[~known], row[paired]])),
-                 pa.array(np.concatenate([np.full((~known).sum(), WORD), before[paired]])),
-                 pa.array(np.concatenate([code[~known], code[paired]])),
-                 pa.nulls(size, text.type)], names=names)
+            # No n-gram has a text's key, and different keys spread the texts.
+            yield pa.record_batch([batch["row"], pa.array(-2 - row[starts]), text],
+                                  names=["row", "key", "text"])
+            keys = np.concatenate([code[~known], pairs[paired]])
+            rows = np.concatenate([row[~known], row[paired]])
+            yield pa.record_batch([pa.array(rows), pa.array(keys), pa.nulls(len(keys), text.type)],
+                                  names=["row", "key", "text"])
 
     return ask
