@@ -187,21 +187,23 @@ def score_texts(docs: DataFrame, held_out: Column, head: int = HEAD) -> DataFram
     repeated = pairs.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
     own = _discounted("pairs", good_turing(
         _counts_of_counts(pairs) | {1: tokens - ends - repeated}))
+    # Words of repeated pairs are repeated themselves.
+    repeated_words = words.where("count > 1")
     rated = _attach(pairs.withColumnRenamed("count", "pairs"), "after",
-                    words.select("code", "single")).withColumn("own", own)
+                    repeated_words.select("code", "single")).withColumn("own", own)
     contexts = stored("contexts", _backoff(_attach(
         rated.groupBy("before").agg(F.sum("own").alias("given"),
                                     F.sum(F.pow(F.lit(10.0), "single")).alias("others")),
-        "before", words.select("code", "count"))))
+        "before", repeated_words.select("code", "count"))))
+    frequent = (F.col("pairs") >= _frequent(pairs, head)) & (F.col("key") >= 0)
     gains = stored("gains", _attach(rated, "before", contexts.withColumnRenamed("before", "code"))
-                   .select("key", "pairs",
-                           (F.log10("own") + F.col("step") - F.col("single")).alias("gain")))
+                   .select("key", frequent.alias("frequent"),
+                           (F.log10("own") + F.col("step") - F.col("single")).cast("float").alias("gain")))
 
     backoff = np.zeros(len(grams))
     weights = contexts.where("before >= 0").select("before", "backoff").toArrow()
     backoff[np.array(weights["before"], np.int64)] = np.array(weights["backoff"], float)
-    frequent = (F.col("pairs") >= _frequent(pairs, head)) & (F.col("key") >= 0)
-    best = gains.where(frequent).select("key", "gain").toArrow()
+    best = gains.where("frequent").select("key", "gain").toArrow()
     order = np.argsort(np.array(best["key"], np.int64))
     unknown_base = float(np.log10(0.5 / room))
     terms = FrequentTerms(
@@ -210,12 +212,11 @@ def score_texts(docs: DataFrame, held_out: Column, head: int = HEAD) -> DataFram
         unknown_base, unknown)
 
     # Rare words count as unknown at first; their rows hold the difference.
-    rest = gains.where(~frequent).select("key", "gain", F.lit(None).cast("double").alias("base"))
+    rest = gains.where("NOT frequent").select("key", "gain", F.lit(None).cast("long").alias("count"))
     rest = rest.union(
-        words.where("code < 0")
-        .join(contexts.where("before < 0"), F.col("code") == F.col("before"), "left")
-        .select("code", F.col("single") + F.coalesce("backoff", F.lit(0.0)) - unknown,
-                F.col("base") - unknown_base))
+        counts.where(F.col("count") < least)
+        .join(contexts.where("before < 0"), F.col("gram") == F.col("before"), "left")
+        .select("gram", (single + F.coalesce("backoff", F.lit(0.0)) - unknown).cast("float"), "count"))
     asked = texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(_ask(terms), _ASKED)
     return (
         asked.join(rest, "key", "left")
@@ -224,9 +225,9 @@ def score_texts(docs: DataFrame, held_out: Column, head: int = HEAD) -> DataFram
             F.max("text.doc_id").alias("doc_id"),
             F.max("text.held_out").alias("held_out"),
             F.max("text.n_tokens").alias("n_tokens"),
-            (F.max("text.n_known") + F.count("base")).alias("n_known"),
+            (F.max("text.n_known") + F.count("count")).alias("n_known"),
             F.lit(tokens).cast("long").alias("train_tokens"),
-            F.sum(F.coalesce("text.base", "base", F.lit(0.0))).alias("base_score"),
+            F.sum(F.coalesce("text.base", base - unknown_base, F.lit(0.0))).alias("base_score"),
             F.sum(F.coalesce("text.score", "gain", F.lit(0.0))).alias("score"),
         )
         .drop("row")
