@@ -10,6 +10,10 @@ similarity of 0.75 that fails for fewer than 1 pair in 1,000.
 A collection that no other document shares can't be part of a shared key, so
 most documents leave before any table is built.  Documents that meet are linked
 only after their full shingle sets have been compared.
+
+Text that thousands of documents share puts them all under the same keys.  There
+they meet by their rarest shingles instead: two sets can only be similar if they
+share one early enough in that order, so no similar pair is passed over.
 """
 
 from __future__ import annotations
@@ -29,11 +33,11 @@ from tessera.session import shared_dir
 SHINGLE_WORDS = 5
 COLLECTIONS = 12
 HASHES_PER_COLLECTION = 2
-#: Documents under one key are all compared up to this number.  Beyond it they are
-#: compared in random groups, under 1 in ``KEY_SHARE`` of those keys each time.
+#: Documents under one key are all compared up to this number.  Beyond it they meet
+#: by their rarest shingles.
 SMALL_KEY = 32
-GROUP_SIZE = 64
-KEY_SHARE = 8
+#: Classes of set sizes for each factor of e.
+SIZE_CLASSES = 20
 
 _PROFILE = "doc_id long, n_shingles long, set_a long, set_b long, minhashes array<long>"
 _SET = "doc_id long, shingles binary"
@@ -108,28 +112,23 @@ def _links(
         .where("a <> b")
         .distinct()
     )
-    # Then documents under one key that are still apart meet each other: all of
-    # them under small keys, random groups under large ones, as long as that
-    # finds links.  Similar documents share dozens of keys, so they meet often.
-    turn = 0
-    while True:
-        apart = _apart(tables, components(links), turn)
-        found = _meetings(apart, packed, similarity_percent)
-        if turn == 0:
-            left = apart.where(F.col("members") <= SMALL_KEY).alias("l")
-            pairs = left.join(left.alias("r"), "key").where(
-                "l.doc_id < r.doc_id AND l.component <> r.component"
-            )
-            found = found.union(verified(
-                _alike(pairs, "l.size", "r.size", similarity_percent)
-                .select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b"))
-                .distinct()
-            ))
-        found = found.distinct().checkpoint()
-        if found.isEmpty():
-            return links
-        links = links.union(found).checkpoint()
-        turn += 1
+    # Then all documents under a small key that are still apart meet each other.
+    left = _apart(tables, components(links)).where(F.col("members") <= SMALL_KEY).alias("l")
+    pairs = left.join(left.alias("r"), "key").where(
+        "l.doc_id < r.doc_id AND l.component <> r.component"
+    )
+    links = links.union(verified(
+        _alike(pairs, "l.size", "r.size", similarity_percent)
+        .select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b"))
+        .distinct()
+    )).checkpoint()
+    crowd = (
+        _apart(tables, components(links))
+        .where(F.col("members") > SMALL_KEY)
+        .select("doc_id", "component")
+        .distinct()
+    )
+    return links.union(verified(_rare_meetings(crowd, packed, similarity_percent)))
 
 
 def _tables(profile: DataFrame, sets: DataFrame) -> DataFrame:
@@ -162,8 +161,8 @@ def _tables(profile: DataFrame, sets: DataFrame) -> DataFrame:
     return keyed.join(several, "key").checkpoint()
 
 
-def _apart(tables: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
-    """Members of keys that still hold several components, dealt into groups."""
+def _apart(tables: DataFrame, labels: DataFrame) -> DataFrame:
+    """Members of keys that still hold several components."""
     placed = tables.join(
         labels.withColumnRenamed("node", "doc_id"), "doc_id", "left"
     ).withColumn("component", F.coalesce("component", "doc_id"))
@@ -173,35 +172,82 @@ def _apart(tables: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
         .where("low <> high")
         .select("key")
     )
-    parts = F.ceil(F.col("members") / GROUP_SIZE)
-    return placed.join(torn, "key", "left_semi").select(
-        "key", "doc_id", "component", "size", "members",
-        F.pmod(F.xxhash64("key", "doc_id", F.lit(turn)), parts).alias("part"),
-        (F.pmod(F.xxhash64("key", F.lit(turn)), F.lit(KEY_SHARE)) == 0).alias("chosen"),
-    )
+    return placed.join(torn, "key", "left_semi")
 
 
-def _meetings(apart: DataFrame, packed: DataFrame, similarity_percent: int) -> DataFrame:
-    """Links found within random groups of the documents under large keys.
+def _rare_meetings(crowd: DataFrame, packed: DataFrame, similarity_percent: int) -> DataFrame:
+    """All pairs of ``crowd`` (``doc_id``, ``component``) that can be similar and are apart.
 
-    A group holds about ``GROUP_SIZE`` documents, whatever the key's size, and
-    each brings its set once for all comparisons.
+    Each set is put in order, rarest shingles first.  ``rest`` counts a shingle and
+    those after it.  Where two sets have their first common shingle, the smaller
+    ``rest`` bounds what they share, so it must reach the overlap that the
+    similarity asks of their sizes.
     """
-    large = apart.where((F.col("members") > SMALL_KEY) & F.col("chosen"))
-    mixed = (
-        large.groupBy("key", "part")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        .where("low <> high")
-        .select("key", "part")
+    p = similarity_percent
+    shingles_of = (
+        crowd.join(packed, "doc_id")
+        .mapInArrow(_unpacked, "doc_id long, component long, size long, shingle long")
+        .checkpoint()
+    )
+    # Shingles of one document only come first and can't bring it together with others.
+    common, _ = bounded_side(
+        shingles_of.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    )
+    early = (
+        shingles_of.join(common, "shingle")
+        .groupBy("doc_id", "component", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("ordered"))
+        .select("doc_id", "component", "size", F.size("ordered").alias("n_common"),
+                F.posexplode("ordered").alias("at", "one"))
+        .select("doc_id", "component", "size", "one.shingle",
+                (F.col("n_common") - F.col("at")).cast("long").alias("rest"))
+        .where(F.col("rest") * 100 >= F.col("size") * p)
+        .checkpoint()
+    )
+    # Most documents with a shingle can be in one component, its main one; they
+    # needn't meet each other.
+    torn, _ = bounded_side(
+        early.groupBy("shingle", "component")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("shingle")
+        .agg(F.max(F.struct("n", "component"))["component"].alias("main"),
+             F.count(F.lit(1)).alias("kinds"))
+        .where("kinds > 1")
+        .select("shingle", "main")
+    )
+    placed = early.join(torn, "shingle").withColumn("in_main", F.col("component") == F.col("main"))
+
+    def size_class(size):
+        return F.floor(F.log(size) * SIZE_CLASSES)
+
+    # The smaller set of a pair waits in the class of its size; the larger one
+    # visits the classes of all sizes that it can be similar to.
+    smaller = placed.where(F.col("rest") * (100 + p) >= F.col("size") * 2 * p).select(
+        "shingle", size_class(F.col("size")).alias("class"), "in_main",
+        F.struct("doc_id", "component", "size", "rest").alias("l"),
+    )
+    least = F.greatest(F.floor(F.col("size") * p / 100), F.lit(1))
+    most = F.least("size", F.ceil(F.col("rest") * (100 + p) / p) - F.col("size"))
+    larger = (
+        placed.where(most >= least)
+        .select(
+            "shingle", "in_main", F.struct("doc_id", "component", "size", "rest").alias("r"),
+            F.explode(F.sequence(size_class(least), size_class(most))).alias("class"),
+        )
+        .select("shingle", "class", "r", F.explode(
+            F.when(F.col("in_main"), F.array(F.lit(False))).otherwise(
+                F.array(F.lit(False), F.lit(True)))).alias("in_main"))
     )
-    member = F.struct("doc_id", "component", "shingles")
     return (
-        large.join(mixed, ["key", "part"], "left_semi")
-        .join(packed, "doc_id")
-        .groupBy("key", "part")
-        .agg(F.collect_list(member).alias("group"))
-        .select("group")
-        .mapInArrow(_links_within(similarity_percent), "a long, b long")
+        smaller.join(larger, ["shingle", "class", "in_main"])
+        .where(
+            (F.col("l.component") != F.col("r.component"))
+            & (F.col("l.size") <= F.col("r.size"))
+            & (F.least("l.rest", "r.rest") * (100 + p) >= (F.col("l.size") + F.col("r.size")) * p)
+        )
+        .select(F.least("l.doc_id", "r.doc_id").alias("a"),
+                F.greatest("l.doc_id", "r.doc_id").alias("b"))
+        .distinct()
     )
 
 
@@ -254,6 +300,19 @@ def _packed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each shingle of a set."""
+    for batch in (piece for whole in batches for piece in slices(whole, "shingles")):
+        sets = [np.frombuffer(packed.as_buffer(), np.int64) for packed in batch["shingles"]]
+        sizes = np.array([len(s) for s in sets])
+        row = np.repeat(np.arange(len(sets)), sizes)
+        yield pa.record_batch(
+            [batch["doc_id"].take(pa.array(row)), batch["component"].take(pa.array(row)),
+             pa.array(sizes[row]), pa.array(np.concatenate(sets))],
+            names=["doc_id", "component", "size", "shingle"],
+        )
+
+
 def _alike_sets(one: np.ndarray, other: np.ndarray, similarity_percent: int) -> bool:
     """Whether two whole sets share enough of their union."""
     if 100 * min(len(one), len(other)) < similarity_percent * max(len(one), len(other)):
@@ -275,21 +334,3 @@ def _similar(similarity_percent: int):
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return compare
-
-
-def _links_within(similarity_percent: int):
-    """Compares the members of each group that belong to different components."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            links = []
-            for group in batch["group"]:
-                members = [(m["doc_id"], m["component"], np.frombuffer(m["shingles"], np.uint64))
-                           for m in group.as_py()]
-                for i, (a, of_a, one) in enumerate(members):
-                    links += [(min(a, b), max(a, b)) for b, of_b, other in members[:i]
-                              if of_a != of_b and _alike_sets(one, other, similarity_percent)]
-            cells = np.array(links, np.int64).reshape(-1, 2)
-            yield pa.record_batch([pa.array(cells[:, 0]), pa.array(cells[:, 1])], names=["a", "b"])
-
-    return compare

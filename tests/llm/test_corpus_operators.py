@@ -71,6 +71,18 @@ def test_near_duplicates_match_brute_force(docs, rows, empty):
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
 
+def test_similar_pairs_are_found_among_thousands_with_the_same_boilerplate(spark):
+    # Any two texts share 170 words, too few for a link; pairs share some more.
+    shared, texts = prose(0, 170), []
+    for i in range(30):
+        both = prose(1000 + i, 14)
+        texts += [" ".join(shared + both + prose(2000 + 2 * i + k, 20)) for k in (0, 1)]
+    texts += [" ".join(shared + prose(5000 + i, 34)) for i in range(3000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    got = near_duplicates.near_duplicate_groups(docs).where("NOT kept").collect()
+    assert {r.doc_id: r.component_id for r in got} == {2 * i + 1: 2 * i for i in range(30)}
+
+
 def test_exact_duplicates_match_grouping(docs, rows, empty):
     groups = {}
     for i, text, *_ in rows:
