@@ -1,16 +1,10 @@
 """Finds benchmark items in documents, also with words changed, added or lost.
 
-Edits shift all later words, which defeats plain position-wise hashing.  The
-CGK embedding undoes that: a random walk reads the words of a text and stays on
-each for a random number of steps that depends on the word, so the walks over two
-texts fall into step again soon after an edit.  Few edits thus become few
-differing steps, and sampling some steps gives locality-sensitive keys.  Several
-walks with several samples each find the similar pairs with high probability.
-
-Windows can start at every word of every document.  A window within reach of an
-item shares word triples with it, as an edit destroys three at most; windows
-without enough of them are passed over without loss.  Whatever shares a key is
-checked by its exact edit distance, in words.
+An edit destroys as many word triples of an item as a triple has words.  A place
+within reach of an item thus still holds a known number of the item's triples,
+wherever the edits are.  Places with that many go on to the exact edit distance,
+in words, so none is missed.  Where the edits allowed could destroy every triple
+of a short item, its word pairs are counted instead.
 """
 
 from __future__ import annotations
@@ -23,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.words import mix, prefix_sums, slices, span_hashes, word_hashes
+from tessera.llm.words import prefix_sums, slices, span_hashes, word_hashes
 from tessera.session import shared_dir
 
 #: Edits allowed, in percent of an item's words.
@@ -32,7 +26,8 @@ EDIT_PERCENT = 25
 LEAST_WORDS = 8
 #: Items that one pass over the documents looks for; more take more passes.
 ITEMS_PER_PASS = 20_000
-WALKS, STEPS, SAMPLES, SAMPLED_STEPS = 8, 24, 4, 4
+#: Shared spans, each with an item that has it, that are looked at together, about.
+HITS_AT_ONCE = 1 << 22
 _LEAK = "doc_id long, item_id long, start long, edits int, item_words int"
 
 
@@ -77,27 +72,44 @@ def edit_distance(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
     return int(row[end]), end
 
 
-def _walk_keys(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[np.ndarray]:
-    """A key for each start, for every walk and sample of its steps."""
-    chance = np.random.default_rng(5)
-    padded = np.append(words, np.uint64(0))
-    for walk in range(WALKS):
-        at, seen = starts.copy(), []
-        for step in range(STEPS):
-            word = np.where(at < ends, padded[np.minimum(at, len(words))], np.uint64(0))
-            seen.append(word)
-            coin = (word ^ np.uint64(walk * STEPS + step + 1)) * np.uint64(0x9E3779B97F4A7C15)
-            at = at + (coin >> np.uint64(63)).astype(np.int64)
-        for sample in range(SAMPLES):
-            key = np.full(len(starts), walk * SAMPLES + sample + 1, np.uint64)
-            for step in np.sort(chance.choice(STEPS, SAMPLED_STEPS, replace=False)):
-                key = mix(key * np.uint64(0x9E3779B97F4A7C15) + seen[step])
-            yield key
+def _spans(words: np.ndarray, size: int) -> np.ndarray:
+    at = np.arange(max(len(words) - size + 1, 0))
+    return span_hashes(prefix_sums(words), at, at + size)
 
 
-def _triples(words: np.ndarray) -> np.ndarray:
-    at = np.arange(max(len(words) - 2, 0))
-    return span_hashes(prefix_sums(words), at, at + 3)
+class _Spans:
+    """Word spans of one size, with the items that have them."""
+
+    def __init__(self, size: int, items: np.ndarray, words: np.ndarray, first: np.ndarray):
+        self.size = size
+        own = [np.unique(_spans(words[first[i] : first[i + 1]], size)) for i in items]
+        spans = np.concatenate(own)
+        order = np.argsort(spans, kind="stable")
+        self.owners = np.repeat(items, [len(o) for o in own])[order]
+        self.known, self.low, self.count = np.unique(
+            spans[order], return_index=True, return_counts=True
+        )
+        self.hinted = np.zeros(1 << 22, bool)
+        self.hinted[self.known & np.uint64(len(self.hinted) - 1)] = True
+
+    def hits(self, text: np.ndarray, edges: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Document, item and place of each shared span, some whole documents at a time."""
+        hashes = _spans(text, self.size)
+        at = np.flatnonzero(self.hinted[hashes & np.uint64(len(self.hinted) - 1)])
+        span = np.minimum(np.searchsorted(self.known, hashes[at]), len(self.known) - 1)
+        doc = np.searchsorted(edges, at, "right") - 1
+        shared = (self.known[span] == hashes[at]) & (at + self.size <= edges[doc + 1])
+        at, span, doc = at[shared], span[shared], doc[shared]
+        if not len(at):
+            return
+        count = self.count[span]
+        last = np.searchsorted(doc, doc, "right") - 1
+        part = np.cumsum(count)[last] // HITS_AT_ONCE
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(at)]
+        for low, high in zip(cuts, cuts[1:], strict=False):
+            n = count[low:high]
+            entry = np.arange(n.sum()) + np.repeat(self.low[span[low:high]] - np.cumsum(n) + n, n)
+            yield np.repeat(doc[low:high], n), self.owners[entry], np.repeat(at[low:high], n)
 
 
 def _finder(items: pa.Table):
@@ -105,55 +117,36 @@ def _finder(items: pa.Table):
     ids = np.array(items["item_id"], np.int64)
     words, first = word_hashes(items["text"].combine_chunks(), fold_case=True)
     sizes = np.diff(first)
-    able = np.flatnonzero(sizes >= LEAST_WORDS)
-
-    def none(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return iter(())
-
-    if not len(able):
-        return none
     edits = sizes * EDIT_PERCENT // 100
-    # Triples that must be left in a window, whichever item it may hold.
-    needed = int(np.maximum(1, sizes - 2 - 3 * edits)[able].min())
-    reach = int((sizes + edits)[able].max())
-    triples = np.unique(np.concatenate([_triples(words[first[i] : first[i + 1]]) for i in able]))
-    hinted = np.zeros(1 << 22, bool)
-    hinted[triples & np.uint64(len(hinted) - 1)] = True
-    keys = np.concatenate(list(_walk_keys(words, first[able], first[able + 1])))
-    order = np.argsort(keys, kind="stable")
-    keys, owners = keys[order], np.tile(able, WALKS * SAMPLES)[order]
+    reach = sizes + edits
+    # Spans that any place within the allowed edits still shares with the item.
+    span = np.where(sizes - 2 - 3 * edits > 0, 3, 2)
+    needed = sizes - span + 1 - span * edits
+    able = sizes >= LEAST_WORDS
+    tables = [_Spans(n, np.flatnonzero(able & (span == n)), words, first)
+              for n in (2, 3) if (able & (span == n)).any()]
+
+    def places(text: np.ndarray, edges: np.ndarray) -> Iterator[np.ndarray]:
+        """Documents, items and stretches of text that share enough."""
+        for table in tables:
+            for doc, item, at in table.hits(text, edges):
+                order = np.lexsort((at, doc, item))
+                doc, item, at = doc[order], item[order], at[order]
+                other = np.arange(len(at)) + needed[item] - 1
+                inside = other < len(at)
+                other = np.where(inside, other, 0)
+                enough = inside & (item[other] == item) & (doc[other] == doc)
+                enough &= at[other] - at + table.size <= reach[item]
+                # Neighbouring places are checked together, a stretch at a time.
+                yield np.unique(np.stack([doc, item, at // reach[item]])[:, enough], axis=1).T
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (piece for whole in batches for piece in slices(whole, "text")):
             text, edges = word_hashes(batch["text"], fold_case=True)
-            hashes = _triples(text)
-            shared = np.flatnonzero(hinted[hashes & np.uint64(len(hinted) - 1)])
-            shared = shared[np.isin(hashes[shared], triples)]
-            marks = np.zeros(len(text) + 1, np.int64)
-            marks[shared + 1] = 1
-            marks = np.cumsum(marks)
-            at = np.arange(len(text))
-            starts = np.flatnonzero(
-                marks[np.minimum(at + reach, len(text))] - marks[at] >= needed
-            )
-            doc = np.searchsorted(edges, starts, "right") - 1
-            pairs = [np.zeros((0, 2), np.int64)]
-            for key in _walk_keys(text, starts, edges[doc + 1]) if len(starts) else ():
-                low, high = np.searchsorted(keys, key), np.searchsorted(keys, key, "right")
-                hit = np.flatnonzero(high > low)
-                count = (high - low)[hit]
-                entry = np.arange(count.sum()) + np.repeat(low[hit] - np.cumsum(count) + count, count)
-                pairs.append(np.stack([np.repeat(hit, count), owners[entry]], axis=1))
-            met = np.concatenate(pairs)
-            # Neighbouring starts see the same place: one check for each stretch.
-            stretch = starts[met[:, 0]] // reach
-            _, one = np.unique(np.stack([doc[met[:, 0]], met[:, 1], stretch]), axis=1,
-                               return_index=True)
             rows = []
-            for hit, item in met[one]:
-                own = doc[hit]
-                low = max(edges[own], starts[hit] // reach * reach - reach)
-                high = min(edges[own + 1], low + 4 * reach)
+            for own, item, stretch in (row for found in places(text, edges) for row in found):
+                low = max(edges[own], (stretch - 1) * reach[item])
+                high = min(edges[own + 1], (stretch + 2) * reach[item])
                 distance, end = edit_distance(words[first[item] : first[item + 1]], text[low:high])
                 if distance <= edits[item]:
                     start = max(low + end - sizes[item], edges[own]) - edges[own]

@@ -176,6 +176,23 @@ def test_leaks_with_edits_are_found(spark):
     assert decontamination.benchmark_leaks(docs, bench.limit(0)).count() == 0
 
 
+def test_leaks_are_found_wherever_the_edits_are(spark):
+    items = [(i, " ".join(prose(500 + i, 50))) for i in range(10)] + [(10, " ".join(prose(3, 8)))]
+    texts, want, chance = [], set(), random.Random(6)
+    for i, text in items:
+        words = text.split()
+        most = len(words) // 4
+        scattered = chance.sample(range(len(words)), most) if i < 10 else [2, 5]
+        for places in (range(most), range(len(words) - most, len(words)), scattered):
+            changed = ["new" if k in places else word for k, word in enumerate(words)]
+            want.add((len(texts), i, most))
+            texts.append(" ".join(prose(700 + len(texts), 90) + changed + prose(900 + i, 50)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    found = decontamination.benchmark_leaks(docs, bench).collect()
+    assert {(r.doc_id, r.item_id, r.edits) for r in found} == want
+
+
 PAGE = ("<html lang=en><head><title>T</title><script>var a='</p>'</script></head><body>"
         "<div class=top>Site name</div><nav>Menu {i}</nav>%s<div class=ads>Buy {i}</div>"
         "<footer>End {i}</footer></body>")
