@@ -7,7 +7,8 @@ template's places and is then applied to all of its pages.
 
 Two things are known without a wrapper.  Parts that name themselves as menus,
 footers, adverts, forms, comments and the like are never content, however much they
-vary.  And where a page marks its article, only what varies in there is content.
+vary, unless they enclose the page's own article or all that it has.  And where a
+page marks its article, only what varies in there is content.
 """
 
 from __future__ import annotations
@@ -46,6 +47,9 @@ _HIDDEN = {"script", "style", "noscript", "template", "title", "textarea", "ifra
 _RAW = {"script", "style", "title", "textarea", "iframe", "noscript"}
 #: Elements that frame an article.
 _FRAME = {"nav", "footer", "aside", "form", "dialog", "menu", "header"}
+_ARTICLE = {"article", "main"}
+#: Elements that may hold a whole page, whatever their names say.
+_CONTAINERS = {"div", "section", "form", "table", "center"}
 #: Elements without an end tag.
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source",
          "track", "wbr"}
@@ -74,6 +78,8 @@ class Node:
     label: str
     open: bool = True  # whether text here may be content
     article: bool = False
+    hidden: bool = False
+    framing: bool = False  # whether its own name or kind says that it is no content
     parts: list = field(default_factory=list)
 
 
@@ -85,6 +91,7 @@ def parse_page(page: str) -> Node:
         found = _MARKUP.search(page, at)
         stack[-1].parts.append(page[at : found.start() if found else len(page)])
         if not found:
+            _open_enclosed(root)
             return root
         at = found.end()
         closing, name, rest = found.group(1, 2, 3) if found[2] else found.group(4, 5, 6)
@@ -139,18 +146,68 @@ def _end_open(stack: list[Node], name: str, opened: Counter) -> None:
 
 
 def _child(parent: Node, name: str, names: str) -> Node:
-    framing = name in _HIDDEN or name in _FRAME and not (name == "header" and parent.article)
+    hidden = parent.hidden or name in _HIDDEN
+    framing = name in _FRAME and not (name == "header" and parent.article)
     # Whole-page elements often carry names of their layout, such as "has-sidebar".
     named = name not in ("html", "body", "main", "article") and bool(_BOILERPLATE.search(names))
     child = Node(
         f"{name}.{'.'.join(sorted(names.split()))}" if names else name,
-        parent.open and not framing and not named,
-        parent.article or name in ("article", "main"),
+        parent.open and not hidden and not framing and not named,
+        parent.article or name in _ARTICLE,
+        hidden,
+        framing or named,
     )
     parent.parts.append(child)
     return child
 
 
+def _below_node(root: Node) -> list[Node]:
+    """A node and all elements in it, each after its parent."""
+    nodes = [root]
+    for node in nodes:
+        nodes += [part for part in node.parts if isinstance(part, Node)]
+    return nodes
+
+
+def _text_size(nodes: list[Node]) -> int:
+    return sum(len(p.strip()) for n in nodes for p in n.parts if isinstance(p, str))
+
+
+def _open_enclosed(root: Node) -> None:
+    """Open the page's content where an element that looks like boilerplate holds it.
+
+    Comments and teasers are often marked as articles too.  The page's own article
+    is one with more text than all that is open.
+    """
+    nodes = _below_node(root)
+    shown = [n for n in nodes if n.open]
+    if _text_size([n for n in shown if n.article]):
+        return
+    size = _text_size(shown)
+    outermost = [part for n in nodes if not n.article for part in n.parts
+                 if isinstance(part, Node) and part.article and not part.open and not part.hidden]
+    articles = [(_text_size([n for n in _below_node(a) if not n.hidden]), a) for a in outermost]
+    largest, article = max(articles, key=lambda found: found[0], default=(0, None))
+    if largest > size:
+        _open(article)
+    elif not size:
+        # Without any other text, the outermost containers are the page's layout.
+        for node in shown:
+            for part in node.parts:
+                if isinstance(part, Node) and part.framing and not part.hidden \
+                        and _name(part) in _CONTAINERS:
+                    _open(part)
+
+
+def _open(top: Node) -> None:
+    """Open an element and what isn't boilerplate by itself in it."""
+    top.open = True
+    for node in _below_node(top):
+        for part in node.parts:
+            if isinstance(part, Node):
+                part.open = node.open and not part.hidden and not part.framing
+
+
 def tidy(text: str) -> str:
     """Decode character references and turn white space into single spaces."""
     return " ".join(html.unescape(text).split())
@@ -230,13 +287,11 @@ def _varying(root: Node, template: frozenset[str]) -> str:
         if isinstance(node, str):
             found[article].append(node)
             continue
-        if not node.open:
-            continue
         for part in reversed(node.parts):
             if isinstance(part, Node):
                 edge = ("\n", "", node.article)
                 todo += [edge, (part, _below(path, part.label), part.article), edge]
-            elif path not in template:
+            elif node.open and path not in template:
                 todo.append((part, "", node.article))
     return tidy("".join(found[True])) or tidy("".join(found[False]))
 

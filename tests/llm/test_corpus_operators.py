@@ -212,6 +212,18 @@ def test_pages_give_their_varying_or_marked_text(spark):
     assert got == want
 
 
+@pytest.mark.parametrize(("page", "want"), [
+    ("<div>Site</div><div class=has-sidebar><nav>Menu</nav><article>The story</article>"
+     "<div class=sidebar>More</div></div>", "The story"),
+    ("<form><nav>Menu</nav><div>The story</div><footer>End</footer></form>", "The story"),
+    ("<div class=has-sidebar><p>The story</p><div class=ads>Buy</div></div>", "The story"),
+    ("<p>The story</p><div class=comments><article>Nice</article></div>", "The story"),
+    ("<article>The story</article><aside><article>Another longer story</article></aside>", "The story"),
+])
+def test_content_within_elements_named_like_boilerplate(page, want):
+    assert page_text.main_text(f"<body>{page}</body>") == want
+
+
 def test_language_evidence(spark):
     known = [(" ".join(prose(i, 50)), "aa") for i in range(20)]
     known += [(" ".join(prose(i, 50)).translate(str.maketrans("abcdefghij", "qrstuvwxyz")), "bb")
