@@ -1,9 +1,9 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host come from the same template.  A few pages of each host are
-aligned by simple tree matching; places whose text is the same on all of them are
-the template, places whose text varies hold content.  The host's wrapper lists the
-template's places and is then applied to all of its pages.
+Pages of one host come from the same template.  All pages of a host are aligned by
+the elements that lead to each place; a text that nearly all pages with a place have
+there is the template's, other texts are content.  The host's wrapper lists the
+template's texts with their places.  A page loses only what equals them.
 
 Two things are known without a wrapper.  Parts that name themselves as menus,
 footers, adverts, forms, comments and the like are never content, however much they
@@ -18,6 +18,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,9 +29,10 @@ from tessera.llm.words import slices
 from tessera.operators.joins import bounded_side
 from tessera.session import shared_dir
 
-#: Pages of a host that its wrapper is induced from, and how many must agree.
-SAMPLE_PAGES = 8
+#: Different pages of a host that must have a text at one place, at least, and their
+#: percentage of all its pages with text there.
 LEAST_PAGES = 3
+LEAST_PERCENT = 90
 #: Levels of nested blocks that a wrapper tells apart.
 LEVELS = 60
 
@@ -213,70 +215,44 @@ def tidy(text: str) -> str:
     return " ".join(html.unescape(text).split())
 
 
-def _folded(nodes: list[Node]) -> tuple[str, dict[str, list[Node]]]:
-    """Own text of repeated elements, and their children by label."""
-    below: dict[str, list[Node]] = {}
-    for node in nodes:
-        for part in node.parts:
-            if isinstance(part, Node):
-                below.setdefault(part.label, []).append(part)
-    return tidy(" ".join(p for n in nodes for p in n.parts if isinstance(p, str))), below
-
-
 def _below(path: str, label: str) -> str:
     """The place of a child element; deep places share one name."""
     return f"{path}/{label}" if path.count("/") < LEVELS else path
 
 
-def match_trees(one: list[Node], other: list[Node], path: str, same: dict[str, list[int]]) -> int:
-    """Align two trees and count the places that match.
+def _hash(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(),
+                          "little", signed=True)
 
-    Elements match if their labels do and their parents match, in order.
-    Repeated siblings, such as paragraphs, count as one place.  ``same`` gets
-    for each place with text how often it was compared and how often equal.
-    """
-    text, below = _folded(one)
-    text_other, below_other = _folded(other)
-    if text or text_other:
-        seen = same.setdefault(path, [0, 0])
-        seen[0] += 1
-        seen[1] += text == text_other
-    labels, labels_other = list(below), list(below_other)
-    # Longest common row of labels: the siblings' best alignment.
-    best = [[0] * (len(labels_other) + 1) for _ in range(len(labels) + 1)]
-    for i in range(len(labels) - 1, -1, -1):
-        for j in range(len(labels_other) - 1, -1, -1):
-            best[i][j] = max(best[i + 1][j], best[i][j + 1],
-                             best[i + 1][j + 1] + (labels[i] == labels_other[j]))
-    matched, i, j = 1, 0, 0
-    while i < len(labels) and j < len(labels_other) and path.count("/") < LEVELS:
-        if labels[i] == labels_other[j]:
-            matched += match_trees(below[labels[i]], below_other[labels_other[j]],
-                                   _below(path, labels[i]), same)
-            i, j = i + 1, j + 1
-        elif best[i + 1][j] >= best[i][j + 1]:
-            i += 1
-        else:
-            j += 1
-    return matched
 
+def place_texts(root: Node) -> dict[str, int]:
+    """Hash of the text at each place of a page that may hold content.
 
-def induce_wrapper(pages: list[str]) -> list[str]:
-    """Places that hold the same text on all ``pages`` (different pages of a host)."""
-    trees = [parse_page(page) for page in pages]
-    same: dict[str, list[int]] = {}
-    for tree in trees[1:]:
-        match_trees([trees[0]], [tree], "", same)
-    return sorted(p for p, (n, equal) in same.items() if n == equal and n >= LEAST_PAGES - 1)
+    Repeated siblings, such as paragraphs, count as one place.
+    """
+    texts: dict[str, list[str]] = {}
+    todo = [(root, "")]
+    while todo:
+        node, path = todo.pop()
+        for part in node.parts:
+            if isinstance(part, str) and node.open:
+                texts.setdefault(path, []).append(part)
+        todo += [(part, _below(path, part.label)) for part in reversed(node.parts)
+                 if isinstance(part, Node)]
+    tidied = ((path, tidy(" ".join(parts))) for path, parts in texts.items())
+    return {path: _hash(f"{path}\n{text}") for path, text in tidied if text}
 
 
-def main_text(page: str, template: frozenset[str] = frozenset()) -> str:
+def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
     """What varies within the page's host; of that, its article where one is marked.
 
-    A page that holds nothing but its host's template gives the template's text.
+    ``template`` holds the hashes that :func:`place_texts` gives for the host's
+    constant texts.  A page with nothing but those gives their text.
     """
     root = parse_page(page)
-    return _varying(root, template) or (_varying(root, frozenset()) if template else "")
+    constant = frozenset(p for p, text in place_texts(root).items() if text in template) \
+        if template else frozenset()
+    return _varying(root, constant) or (_varying(root, frozenset()) if constant else "")
 
 
 def _varying(root: Node, template: frozenset[str]) -> str:
@@ -335,30 +311,38 @@ def host_of(url: str):
 
 
 def _wrappers(pages: DataFrame) -> DataFrame:
-    """One wrapper per host from up to ``SAMPLE_PAGES`` different pages."""
-    marked = pages.where("html <> ''").withColumn("mark", F.xxhash64("html"))
-    picks, _ = bounded_side(
-        marked.groupBy("host", F.pmod("mark", F.lit(SAMPLE_PAGES)).alias("part"))
-        .agg(F.min("mark").alias("mark"))
-        .select("host", "mark")
+    """One wrapper per host: texts that nearly all its pages have at the same place."""
+    # Copies of one page count once.
+    texts = (
+        pages.where("html <> ''")
+        .select("host", "html")
+        .mapInArrow(_places, "host string, page long, place long, text long")
+        .distinct()
     )
-
-    def induce(table: pa.Table) -> pa.Table:
-        sample = sorted(set(table["html"].to_pylist()))
-        return pa.table({"host": table["host"][:1],
-                         "template": pa.array([induce_wrapper(sample)], pa.list_(pa.string()))})
-
-    # Copies of one page are the same to a wrapper: one row of each is enough.
     return (
-        marked.join(picks, ["host", "mark"])
-        .groupBy("host", "mark")
-        .agg(F.min("html").alias("html"))
-        .select("host", "html")
+        texts.groupBy("host", "place", "text")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("host", "place")
+        .agg(F.max(F.struct("n", "text")).alias("most"), F.sum("n").alias("pages"))
+        .where((F.col("most.n") >= LEAST_PAGES)
+               & (F.col("most.n") * 100 >= F.col("pages") * LEAST_PERCENT))
         .groupBy("host")
-        .applyInArrow(induce, "host string, template array<string>")
+        .agg(F.collect_list("most.text").alias("template"))
     )
 
 
+def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in (piece for whole in batches for piece in slices(whole, "html")):
+        rows = [
+            (host, _hash(page), _hash(place), text)
+            for host, page in zip(batch["host"].to_pylist(), batch["html"].to_pylist(), strict=True)
+            for place, text in place_texts(parse_page(page)).items()
+        ]
+        hosts, *hashes = zip(*rows, strict=True) if rows else ((), (), (), ())
+        yield pa.record_batch([pa.array(hosts, pa.string()), *(pa.array(h, pa.int64()) for h in hashes)],
+                              names=["host", "page", "place", "text"])
+
+
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in (piece for whole in batches for piece in slices(whole, "html")):
         texts = [

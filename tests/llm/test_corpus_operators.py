@@ -212,6 +212,18 @@ def test_pages_give_their_varying_or_marked_text(spark):
     assert got == want
 
 
+def test_only_the_constant_text_of_a_place_is_removed(spark):
+    page = "<body><div class=top>{}</div><div class=x>Story {}</div></body>"
+    other = "<body><div class=low>Imprint</div><div class=y>Report {}</div></body>"
+    pages = [page.format("Own heading" if i % 20 == 0 else "Site name", i) for i in range(200)]
+    pages += [other.format(i) for i in range(200, 204)]
+    rows = [(i, "http://a.example.com/", text) for i, text in enumerate(pages)]
+    got = {r.page_id: r.text for r in page_text.extract_pages(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    want = {i: f"Own heading Story {i}" if i % 20 == 0 else f"Story {i}" for i in range(200)}
+    assert got == want | {i: f"Report {i}" for i in range(200, 204)}
+
+
 @pytest.mark.parametrize(("page", "want"), [
     ("<div>Site</div><div class=has-sidebar><nav>Menu</nav><article>The story</article>"
      "<div class=sidebar>More</div></div>", "The story"),
