@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import decontamination, exact_duplicates, mixing, near_duplicates
-from tessera.llm import language_id, language_model, page_text, repeated_passages, secret_scan, toxicity
+from tessera.llm import (
+    language_id, language_model, page_text, quality_rules, repeated_passages, secret_scan, toxicity,
+)
 from tessera.session import load_table
 
 
@@ -102,3 +104,9 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How probable every document's text is, learnt from all but a held-out fifth."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
     return language_model.score_texts(load_table(spark, tables_dir, "documents"), held_out)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts that tell of bad text for every document, and whether it is worth keeping."""
+    docs = load_table(spark, tables_dir, "documents")
+    return quality_rules.judge_quality(docs, quality_rules.language_references(docs))
