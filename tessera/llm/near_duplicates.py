@@ -38,9 +38,16 @@ HASHES_PER_COLLECTION = 2
 SMALL_KEY = 32
 #: Classes of set sizes for each factor of e.
 SIZE_CLASSES = 20
+#: Documents that show which shingles are frequent, and how many of these are told
+#: apart.  Both change only how many pairs are compared, not which links are found.
+ORDER_SAMPLE, ORDER_SHINGLES = 1000, 100_000
+#: Sets that can meet at more shingles don't list the earlier ones, as the lists would
+#: grow with their square; their pairs may come up more than once.
+LISTED_BEFORE = 64
 
 _PROFILE = "doc_id long, n_shingles long, set_a long, set_b long, minhashes array<long>"
 _SET = "doc_id long, shingles binary"
+_EARLY = "doc_id long, component long, size long, rest long, shingle long, before array<long>"
 
 
 def near_duplicate_groups(docs: DataFrame, similarity_percent: int = 75) -> DataFrame:
@@ -181,27 +188,26 @@ def _rare_meetings(crowd: DataFrame, packed: DataFrame, similarity_percent: int)
     Each set is put in order, rarest shingles first.  ``rest`` counts a shingle and
     those after it.  Where two sets have their first common shingle, the smaller
     ``rest`` bounds what they share, so it must reach the overlap that the
-    similarity asks of their sizes.
+    similarity asks of their sizes.  Any order that is the same for all sets finds
+    every pair; a sample tells which shingles are frequent, which saves comparisons.
     """
     p = similarity_percent
-    shingles_of = (
-        crowd.join(packed, "doc_id")
-        .mapInArrow(_unpacked, "doc_id long, component long, size long, shingle long")
-        .checkpoint()
-    )
-    # Shingles of one document only come first and can't bring it together with others.
-    common, _ = bounded_side(
-        shingles_of.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    step = -(-crowd.count() // ORDER_SAMPLE) or 1
+    frequent = (
+        crowd.where(F.pmod(F.xxhash64("doc_id"), F.lit(step)) == 0)
+        .join(packed, "doc_id")
+        .mapInArrow(_unpacked, "shingle long")
+        .groupBy("shingle")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where("n > 1")
+        .orderBy(F.desc("n"), "shingle")
+        .limit(ORDER_SHINGLES)
+        .toPandas()
+        .sort_values("shingle")
     )
     early = (
-        shingles_of.join(common, "shingle")
-        .groupBy("doc_id", "component", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("ordered"))
-        .select("doc_id", "component", "size", F.size("ordered").alias("n_common"),
-                F.posexplode("ordered").alias("at", "one"))
-        .select("doc_id", "component", "size", "one.shingle",
-                (F.col("n_common") - F.col("at")).cast("long").alias("rest"))
-        .where(F.col("rest") * 100 >= F.col("size") * p)
+        crowd.join(packed, "doc_id")
+        .mapInArrow(_early_shingles(p, frequent["shingle"].to_numpy(), frequent["n"].to_numpy()), _EARLY)
         .checkpoint()
     )
     # Most documents with a shingle can be in one component, its main one; they
@@ -224,14 +230,15 @@ def _rare_meetings(crowd: DataFrame, packed: DataFrame, similarity_percent: int)
     # visits the classes of all sizes that it can be similar to.
     smaller = placed.where(F.col("rest") * (100 + p) >= F.col("size") * 2 * p).select(
         "shingle", size_class(F.col("size")).alias("class"), "in_main",
-        F.struct("doc_id", "component", "size", "rest").alias("l"),
+        F.struct("doc_id", "component", "size", "rest", "before").alias("l"),
     )
     least = F.greatest(F.floor(F.col("size") * p / 100), F.lit(1))
     most = F.least("size", F.ceil(F.col("rest") * (100 + p) / p) - F.col("size"))
     larger = (
         placed.where(most >= least)
         .select(
-            "shingle", "in_main", F.struct("doc_id", "component", "size", "rest").alias("r"),
+            "shingle", "in_main",
+            F.struct("doc_id", "component", "size", "rest", "before").alias("r"),
             F.explode(F.sequence(size_class(least), size_class(most))).alias("class"),
         )
         .select("shingle", "class", "r", F.explode(
@@ -244,6 +251,8 @@ def _rare_meetings(crowd: DataFrame, packed: DataFrame, similarity_percent: int)
             (F.col("l.component") != F.col("r.component"))
             & (F.col("l.size") <= F.col("r.size"))
             & (F.least("l.rest", "r.rest") * (100 + p) >= (F.col("l.size") + F.col("r.size")) * p)
+            # A pair counts where it first meets.
+            & ~F.coalesce(F.arrays_overlap("l.before", "r.before"), F.lit(False))
         )
         .select(F.least("l.doc_id", "r.doc_id").alias("a"),
                 F.greatest("l.doc_id", "r.doc_id").alias("b"))
@@ -302,15 +311,33 @@ def _packed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each shingle of a set."""
-    for batch in (piece for whole in batches for piece in slices(whole, "shingles")):
-        sets = [np.frombuffer(packed.as_buffer(), np.int64) for packed in batch["shingles"]]
-        sizes = np.array([len(s) for s in sets])
-        row = np.repeat(np.arange(len(sets)), sizes)
-        yield pa.record_batch(
-            [batch["doc_id"].take(pa.array(row)), batch["component"].take(pa.array(row)),
-             pa.array(sizes[row]), pa.array(np.concatenate(sets))],
-            names=["doc_id", "component", "size", "shingle"],
-        )
+    for batch in batches:
+        for packed in batch["shingles"]:
+            yield pa.record_batch([pa.array(np.frombuffer(packed.as_buffer(), np.int64))], names=["shingle"])
+
+
+def _early_shingles(similarity_percent: int, frequent: np.ndarray, counts: np.ndarray):
+    """The shingles of each set, rarest first, up to the last at which it can meet a similar one."""
+
+    def early(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, component, packed in zip(*batch.select(["doc_id", "component", "shingles"]), strict=True):
+                shingles = np.frombuffer(packed.as_buffer(), np.int64)
+                place = np.searchsorted(frequent, shingles)
+                known = np.append(frequent, 0)[place] == shingles
+                often = np.where(known, np.append(counts, 0)[place], 0)
+                size = len(shingles)
+                kept = size + 1 + -size * similarity_percent // 100
+                first = shingles[np.lexsort((shingles, often))[:kept]]
+                before = [first[:i] if kept <= LISTED_BEFORE else None for i in range(kept)]
+                yield pa.record_batch(
+                    [pa.array([doc_id.as_py()] * kept), pa.array([component.as_py()] * kept),
+                     pa.array([size] * kept), pa.array(size - np.arange(kept)), pa.array(first),
+                     pa.array(before, pa.list_(pa.int64()))],
+                    names=["doc_id", "component", "size", "rest", "shingle", "before"],
+                )
+
+    return early
 
 
 def _alike_sets(one: np.ndarray, other: np.ndarray, similarity_percent: int) -> bool:
