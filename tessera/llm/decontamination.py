@@ -4,7 +4,8 @@ An edit destroys as many word triples of an item as a triple has words.  A place
 within reach of an item thus still holds a known number of the item's triples,
 wherever the edits are.  Places with that many go on to the exact edit distance,
 in words, so none is missed.  Where the edits allowed could destroy every triple
-of a short item, its word pairs are counted instead.
+of a short item, its word pairs are counted instead.  Items of a few words only count
+where they stand unchanged.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ from tessera.session import shared_dir
 
 #: Edits allowed, in percent of an item's words.
 EDIT_PERCENT = 25
-#: Shorter items occur by chance and are never reported.
-LEAST_WORDS = 8
+#: With an edit, shorter items would occur by chance; they must stand word for word.
+EDITED_FROM_WORDS = 8
 #: Items that one pass over the documents looks for; more take more passes.
 ITEMS_PER_PASS = 20_000
 #: Shared spans, each with an item that has it, that are looked at together, about.
@@ -37,7 +38,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Returns a row per document and item found in it: ``doc_id``, ``item_id``,
     ``start`` (first word of the closest place), ``edits`` and ``item_words``.
     Words are compared without the case of A to Z.  Documents without leaks, NULL
-    and empty texts give no row.  Repeated rows count once.
+    and empty texts give no row, on either side.  Repeated rows count once.
     """
     shared_dir(docs.sparkSession)
     items = benchmark.select(F.col("item_id").cast("long"), "text").where(
@@ -61,10 +62,13 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
 
 
-def edit_distance(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
-    """Fewest word edits between ``item`` and any span of ``text``, and the span's end."""
+def edit_distance(item: np.ndarray, text: np.ndarray, *, from_start: bool = False) -> tuple[int, int]:
+    """Fewest word edits between ``item`` and any span of ``text``, and the span's end.
+
+    ``from_start`` allows only spans that begin where the text does.
+    """
     places = np.arange(len(text) + 1)
-    row = np.zeros(len(text) + 1, np.int64)
+    row = places if from_start else np.zeros(len(text) + 1, np.int64)
     for i, word in enumerate(item, 1):
         best = np.minimum(row[1:] + 1, row[:-1] + (text != word))
         row = np.minimum.accumulate(np.concatenate([[i], best]) - places) + places
@@ -117,14 +121,16 @@ def _finder(items: pa.Table):
     ids = np.array(items["item_id"], np.int64)
     words, first = word_hashes(items["text"].combine_chunks(), fold_case=True)
     sizes = np.diff(first)
-    edits = sizes * EDIT_PERCENT // 100
+    exact = sizes < EDITED_FROM_WORDS
+    edits = np.where(exact, 0, sizes * EDIT_PERCENT // 100)
     reach = sizes + edits
     # Spans that any place within the allowed edits still shares with the item.
-    span = np.where(sizes - 2 - 3 * edits > 0, 3, 2)
+    span = np.where(exact, sizes, np.where(sizes - 2 - 3 * edits > 0, 3, 2))
     needed = sizes - span + 1 - span * edits
-    able = sizes >= LEAST_WORDS
-    tables = [_Spans(n, np.flatnonzero(able & (span == n)), words, first)
-              for n in (2, 3) if (able & (span == n)).any()]
+    tables = [
+        _Spans(n, np.flatnonzero((span == n) & (exact == whole)), words, first)
+        for n, whole in sorted(set(zip(span.tolist(), exact.tolist(), strict=True))) if n
+    ]
 
     def places(text: np.ndarray, edges: np.ndarray) -> Iterator[np.ndarray]:
         """Documents, items and stretches of text that share enough."""
@@ -132,6 +138,11 @@ def _finder(items: pa.Table):
             for doc, item, at in table.hits(text, edges):
                 order = np.lexsort((at, doc, item))
                 doc, item, at = doc[order], item[order], at[order]
+                if exact[item[0]]:
+                    # Each place is a match, and the first one is reported.
+                    new = np.insert((np.diff(item) != 0) | (np.diff(doc) != 0), 0, True)
+                    yield np.stack([doc, item, at // reach[item]])[:, new].T
+                    continue
                 other = np.arange(len(at)) + needed[item] - 1
                 inside = other < len(at)
                 other = np.where(inside, other, 0)
@@ -147,10 +158,12 @@ def _finder(items: pa.Table):
             for own, item, stretch in (row for found in places(text, edges) for row in found):
                 low = max(edges[own], (stretch - 1) * reach[item])
                 high = min(edges[own + 1], (stretch + 2) * reach[item])
-                distance, end = edit_distance(words[first[item] : first[item + 1]], text[low:high])
+                wanted = words[first[item] : first[item + 1]]
+                distance, end = edit_distance(wanted, text[low:high])
                 if distance <= edits[item]:
-                    start = max(low + end - sizes[item], edges[own]) - edges[own]
-                    rows.append((own, ids[item], start, distance, sizes[item]))
+                    end += low
+                    _, length = edit_distance(wanted[::-1], text[low:end][::-1], from_start=True)
+                    rows.append((own, ids[item], end - length - edges[own], distance, sizes[item]))
             cells = np.array(rows, np.int64).reshape(-1, 5).T
             yield pa.record_batch(
                 [batch["doc_id"].take(pa.array(cells[0])), *map(pa.array, cells[1:3]),
