@@ -8,7 +8,8 @@ template's texts with their places.  A page loses only what equals them.
 Two things are known without a wrapper.  Parts that name themselves as menus,
 footers, adverts, forms, comments and the like are never content, however much they
 vary, unless they enclose the page's own article or all that it has.  And where a
-page marks its article, only what varies in there is content.
+page marks its article, that is the content, with all that the host's articles have in
+common, such as headings and bylines.
 """
 
 from __future__ import annotations
@@ -71,6 +72,14 @@ _BOILERPLATE = re.compile(
     r"share|sharing|social|search|login|complementary|contentinfo|navigation)(?:$|[\s_-])",
     re.I,
 )
+#: The same inside a marked article, where a name may as well tell what the text is about.
+_NO_ARTICLE = re.compile(
+    r"(?:^|\s)(?:ads?|advert\w*|sponsored|banner|cookies?|consent|gdpr|notices?|popup|modal|"
+    r"newsletter|subscribe|sidebar|side-bar|nav|navbar|navigation|menu|breadcrumbs?|footer|"
+    r"(?:ad|advert|cookie|comment|comments|newsletter|sidebar|nav|menu|footer)[_-][\w-]+|"
+    r"comments?|commentlist|disqus|replies|respond|complementary|contentinfo)(?:$|\s)",
+    re.I,
+)
 
 
 @dataclass
@@ -104,7 +113,7 @@ def parse_page(page: str) -> Node:
             end = re.compile(f"</{name}\\b[^>]*>", re.I).search(page, at)
             at = end.end() if end else len(page)
             continue
-        if name in _INLINE and not _BOILERPLATE.search(_names(rest)):
+        if name in _INLINE and not _is_boilerplate(_names(rest), stack[-1].article):
             continue
         if name in _VOID:
             stack[-1].parts.append("\n")
@@ -120,6 +129,10 @@ def _names(attributes: str | None) -> str:
     return " ".join("".join(m) for m in _NAMED.findall(attributes or ""))
 
 
+def _is_boilerplate(names: str, in_article: bool) -> bool:
+    return bool((_NO_ARTICLE if in_article else _BOILERPLATE).search(names))
+
+
 def _name(node: Node) -> str:
     return node.label.split(".")[0]
 
@@ -151,7 +164,7 @@ def _child(parent: Node, name: str, names: str) -> Node:
     hidden = parent.hidden or name in _HIDDEN
     framing = name in _FRAME and not (name == "header" and parent.article)
     # Whole-page elements often carry names of their layout, such as "has-sidebar".
-    named = name not in ("html", "body", "main", "article") and bool(_BOILERPLATE.search(names))
+    named = name not in ("html", "body", "main", "article") and _is_boilerplate(names, parent.article)
     child = Node(
         f"{name}.{'.'.join(sorted(names.split()))}" if names else name,
         parent.open and not hidden and not framing and not named,
@@ -244,7 +257,7 @@ def place_texts(root: Node) -> dict[str, int]:
 
 
 def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
-    """What varies within the page's host; of that, its article where one is marked.
+    """The page's article where one is marked, else what varies within its host.
 
     ``template`` holds the hashes that :func:`place_texts` gives for the host's
     constant texts.  A page with nothing but those gives their text.
@@ -267,7 +280,7 @@ def _varying(root: Node, template: frozenset[str]) -> str:
             if isinstance(part, Node):
                 edge = ("\n", "", node.article)
                 todo += [edge, (part, _below(path, part.label), part.article), edge]
-            elif node.open and path not in template:
+            elif node.open and (node.article or path not in template):
                 todo.append((part, "", node.article))
     return tidy("".join(found[True])) or tidy("".join(found[False]))
 

@@ -168,7 +168,7 @@ def test_leaks_with_edits_are_found(spark):
                 words[at : at + 1] = chance.choice([[], ["new"], [words[at], "more"]])
             want.add((len(texts), i))
             texts.append(" ".join(prose(700 + len(texts), 90) + words + prose(900 + i, 50)).upper())
-    clean = [None, "", "too short", " ".join(prose(5, 3000))]
+    clean = [None, "", "too long", " ".join(prose(5, 3000))]
     docs = spark.createDataFrame(list(enumerate([*texts, *clean])), "doc_id long, text string")
     bench = spark.createDataFrame(items, "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in decontamination.benchmark_leaks(docs, bench).collect()}
@@ -193,6 +193,36 @@ def test_leaks_are_found_wherever_the_edits_are(spark):
     assert {(r.doc_id, r.item_id, r.edits) for r in found} == want
 
 
+def test_short_items_are_found_word_for_word(spark):
+    items = {n: prose(300 + n, n) for n in range(1, 9)}
+    texts = [prose(400 + n, 5 * n) + item + prose(450 + n, 20) + item for n, item in items.items()]
+    texts += [[w for w in item if w != item[1]] + ["new"] for item in list(items.values())[1:7]]
+    docs = spark.createDataFrame(
+        [(i, " ".join(t).upper(), 1, "x") for i, t in enumerate(texts)],
+        "doc_id long, text string, item_id int, start string")
+    bench = spark.createDataFrame(
+        [(n, " ".join(t)) for n, t in items.items()] + [(50, ""), (51, None), (52, " \n")], "item_id long, text string")
+    found = sorted(tuple(r) for r in decontamination.benchmark_leaks(docs, bench).collect())
+    places = [
+        (i, n, min(k for k in range(len(t)) if t[k : k + n] == item), 0, n)
+        for i, t in enumerate(texts) for n, item in items.items() if n < 8
+        if any(t[k : k + n] == item for k in range(len(t)))
+    ]
+    assert [r for r in found if r[1] < 8] == sorted(places)
+    assert (7, 8, 40, 0, 8) in found
+    assert decontamination.benchmark_leaks(docs.limit(0), bench).count() == 0
+
+
+def test_places_are_exact_with_added_and_lost_words(spark):
+    item, before = prose(1, 40), prose(2, 30)
+    changed = [item[:10] + ["new", "new"] + item[10:], item[:10] + item[13:]]
+    docs = spark.createDataFrame(
+        [(i, " ".join(before + words + before)) for i, words in enumerate(changed)], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = decontamination.benchmark_leaks(docs, bench).collect()
+    assert sorted((r.doc_id, r.start, r.edits) for r in found) == [(0, 30, 2), (1, 30, 3)]
+
+
 PAGE = ("<html lang=en><head><title>T</title><script>var a='</p>'</script></head><body>"
         "<div class=top>Site name</div><nav>Menu {i}</nav>%s<div class=ads>Buy {i}</div>"
         "<footer>End {i}</footer></body>")
@@ -207,11 +237,22 @@ def test_pages_give_their_varying_or_marked_text(spark):
     pages += [(20, None, None), (21, "", ""), (22, "bad", "<p>open <!-- cut")]
     got = {r.page_id: r.text for r in page_text.extract_pages(
         spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
-    want = {i: f"Head & {i} Some bold text< {i}" for i in range(5)}
+    want = {i: f"Head & {i} Some bold text< {i} Read us daily" for i in range(5)}
     want |= {10 + i: f"Story {i} of day" for i in range(5)} | {20: "", 21: "", 22: "open"}
     assert got == want
 
 
+def test_articles_keep_what_they_share_and_parts_named_after_their_subject(spark):
+    page = ("<body><div class=top>Site name</div><article><h2>Ingredients</h2><p class=byline>By Ann Lee</p>"
+            "<p>Take {} eggs</p><div class='share-price'>Up 3 %</div><section id=search>Search parties</section>"
+            "<nav>Menu</nav><div class=comment-list>Nice</div><span class=ad>Buy</span></article></body>")
+    rows = [(i, "http://a.example.com/", page.format(i), "x") for i in range(5)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, host string")
+    got = {r.page_id: r.text for r in page_text.extract_pages(pages).collect()}
+    assert got == {i: f"Ingredients By Ann Lee Take {i} eggs Up 3 % Search parties" for i in range(5)}
+    assert page_text.extract_pages(pages.limit(0)).count() == 0
+
+
 def test_only_the_constant_text_of_a_place_is_removed(spark):
     page = "<body><div class=top>{}</div><div class=x>Story {}</div></body>"
     other = "<body><div class=low>Imprint</div><div class=y>Report {}</div></body>"
