@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import shared_dir
+from tessera.operators.joins import stored
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -17,8 +17,7 @@ def components(links: DataFrame) -> DataFrame:
     downwards, until only stars are left.  That takes a few rounds even for
     long chains, and no round gathers the neighbours of a node.
     """
-    shared_dir(links.sparkSession)
-    stars = _downwards(links.where("a <> b")).checkpoint()
+    stars = stored(_downwards(links.where("a <> b")))
     while not _settled(stars):
         both = stars.union(stars.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m"))
@@ -29,7 +28,7 @@ def components(links: DataFrame) -> DataFrame:
         )
         stars = _downwards(upwards.distinct())
         least = stars.groupBy("a").agg(F.min("b").alias("m"))
-        stars = (
+        stars = stored(
             stars.join(least, "a")
             .select(F.explode(F.array(
                 F.struct("a", F.col("m").alias("b")),
@@ -38,7 +37,6 @@ def components(links: DataFrame) -> DataFrame:
             .select("link.*")
             .where("a <> b")
             .distinct()
-            .checkpoint()
         )
     return stars.select(F.col("a").alias("node"), F.col("b").alias("component"))
 

@@ -18,6 +18,19 @@ from tessera.session import shared_dir
 
 # Per-group results with at most this many rows are broadcast to every task.
 MAX_BROADCAST_ROWS = 200_000
+# Partitions of a stored intermediate table hold at least about this many rows.
+_LEAST_PARTITION_ROWS = 50_000
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Store ``rows`` in the checkpoint folder, in no more partitions than they fill.
+
+    What is left of a large table after joins is often small but lies in as many
+    partitions as before; each later shuffle would then write mostly empty blocks.
+    """
+    shared_dir(rows.sparkSession)
+    rows = rows.checkpoint(eager=True)
+    return rows.coalesce(1 + rows.count() // _LEAST_PARTITION_ROWS)
 
 
 def bounded_side(
