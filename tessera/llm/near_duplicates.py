@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.words import mix, shingles, signed, slices, word_hashes
 from tessera.operators.graph import components
-from tessera.operators.joins import bounded_side
+from tessera.operators.joins import bounded_side, stored
 from tessera.session import shared_dir
 
 SHINGLE_WORDS = 5
@@ -37,7 +37,7 @@ HASHES_PER_COLLECTION = 2
 #: by their rarest shingles.
 SMALL_KEY = 32
 #: Classes of set sizes for each factor of e.
-SIZE_CLASSES = 20
+SIZE_CLASSES = 8
 #: Documents that show which shingles are frequent, and how many of these are told
 #: apart.  Both change only how many pairs are compared, not which links are found.
 ORDER_SAMPLE, ORDER_SHINGLES = 1000, 100_000
@@ -101,12 +101,11 @@ def _links(
     def verified(pairs: DataFrame) -> DataFrame:
         first = packed.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
         second = packed.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
-        return (
+        return stored(
             pairs.join(first, "a")
             .join(second, "b")
             .select("a", "b", "of_a", "of_b")
             .mapInArrow(_similar(similarity_percent), "a long, b long")
-            .checkpoint()
         )
 
     # First each document meets the one under its key that shares most with
@@ -128,8 +127,8 @@ def _links(
         _alike(pairs, "l.size", "r.size", similarity_percent)
         .select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b"))
         .distinct()
-    )).checkpoint()
-    crowd = (
+    ))
+    crowd = stored(
         _apart(tables, components(links))
         .where(F.col("members") > SMALL_KEY)
         .select("doc_id", "component")
@@ -249,7 +248,7 @@ def _rare_meetings(crowd: DataFrame, packed: DataFrame, similarity_percent: int)
         smaller.join(larger, ["shingle", "class", "in_main"])
         .where(
             (F.col("l.component") != F.col("r.component"))
-            & (F.col("l.size") <= F.col("r.size"))
+            & (F.struct("l.size", "l.doc_id") < F.struct("r.size", "r.doc_id"))
             & (F.least("l.rest", "r.rest") * (100 + p) >= (F.col("l.size") + F.col("r.size")) * p)
             # A pair counts where it first meets.
             & ~F.coalesce(F.arrays_overlap("l.before", "r.before"), F.lit(False))
