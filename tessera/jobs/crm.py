@@ -9,6 +9,7 @@ from tessera.functions.cleaning import EMAIL_PATTERN, full_match
 from tessera.operators.analytics import value_distribution
 from tessera.operators.graph import components
 from tessera.operators.joins import attach
+from tessera.operators.typos import one_edit_pairs
 from tessera.operators.quality import duplicate_values
 from tessera.operators.relational import (
     append_by_name,
@@ -256,3 +257,81 @@ def customer_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce("component", "customer_id").alias("group_id"),
         F.coalesce("size", F.lit(1)).cast("long").alias("group_size"),
     )
+
+
+CUSTOMER_MASTER_MERGE_SQL = rf"""
+WITH g AS ({CUSTOMER_IDENTITY_GROUPS_SQL}),
+r AS (SELECT g.group_id, f.* FROM customer_feed f JOIN g USING (customer_id))
+SELECT group_id AS master_id, list_sort(list(DISTINCT customer_id)) AS customer_ids,
+  first(name ORDER BY landed_at DESC, name) FILTER (WHERE name <> '') AS name,
+  first(email ORDER BY landed_at DESC, email) FILTER (
+    WHERE regexp_full_match(email, '[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{{2,}}')) AS email,
+  first(phone ORDER BY landed_at DESC, phone) FILTER (WHERE regexp_full_match(phone, '[0-9]{{10}}')) AS phone,
+  first(tier ORDER BY landed_at DESC, tier) FILTER (WHERE tier <> '') AS tier,
+  first(country ORDER BY landed_at DESC, country) FILTER (WHERE country <> '') AS country
+FROM r GROUP BY group_id
+"""
+
+
+def customer_master_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One record per person, with the latest usable value of each field.
+
+    Customer records belong together as in :func:`customer_identity_groups`.  Fields are
+    chosen one by one, so a later row without a phone number doesn't hide an earlier
+    one that has it.
+    """
+    usable = {
+        "name": F.col("name") != "",
+        "email": full_match("email", EMAIL_PATTERN),
+        "phone": full_match("phone", "[0-9]{10}"),
+        "tier": F.col("tier") != "",
+        "country": F.col("country") != "",
+    }
+    # Counting back from a late date puts the latest row first and, of several, the
+    # value that comes first.
+    age = F.expr("TIMESTAMP_NTZ '9999-01-01 00:00:00' - landed_at")
+    latest = [
+        F.min(F.when(good, F.struct(age.alias("age"), F.col(c).alias("value"))))["value"].alias(c)
+        for c, good in usable.items()
+    ]
+    groups = customer_identity_groups(spark, tables_dir).select("customer_id", "group_id")
+    return (
+        load_table(spark, tables_dir, "customer_feed")
+        .join(groups, "customer_id")
+        .groupBy(F.col("group_id").alias("master_id"))
+        .agg(F.sort_array(F.collect_set("customer_id")).alias("customer_ids"), *latest)
+    )
+
+
+CONTACT_TYPO_MATCHES_SQL = """
+WITH e AS (SELECT lower(email) AS a, count(DISTINCT employee_id) AS employees
+           FROM employee_feed WHERE email <> '' GROUP BY 1),
+c AS (SELECT lower(email) AS b, count(DISTINCT customer_id) AS customers
+      FROM customer_feed WHERE email <> '' GROUP BY 1),
+ed AS (SELECT a, i, substr(a, 1, i - 1) || substr(a, i + 1) AS cut
+       FROM e, unnest(range(1, length(a) + 1)) t(i)),
+cd AS (SELECT b, i, substr(b, 1, i - 1) || substr(b, i + 1) AS cut
+       FROM c, unnest(range(1, length(b) + 1)) t(i)),
+p AS (SELECT a, b FROM ed JOIN cd USING (i, cut) UNION SELECT a, b FROM ed JOIN c ON cut = b
+      UNION SELECT a, b FROM e JOIN cd ON cut = a UNION SELECT a, b FROM e JOIN c ON a = b)
+SELECT a AS employee_email, b AS customer_email, (a <> b)::INT AS edits, employees, customers
+FROM p JOIN e USING (a) JOIN c USING (b)
+"""
+
+
+def contact_typo_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People in both the employee and the customer feed, also where one address has a typo."""
+    def addresses(table: str, person: str, email: str, people: str) -> DataFrame:
+        return (
+            load_table(spark, tables_dir, table).where("email <> ''")
+            .groupBy(F.lower("email").alias(email)).agg(F.count_distinct(person).alias(people))
+        )
+
+    employees = addresses("employee_feed", "employee_id", "employee_email", "employees")
+    customers = addresses("customer_feed", "customer_id", "customer_email", "customers")
+    return (
+        one_edit_pairs(employees, customers, "employee_email", "customer_email")
+        .join(employees, "employee_email")
+        .join(customers, "customer_email")
+        .select("employee_email", "customer_email", "edits", "employees", "customers")
+    )

@@ -7,6 +7,7 @@ what it wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from tessera.plans import reports
 from tessera.plans.config import load_config
 from tessera.plans.transform import transform
 from tessera.session import fresh_dir, load_table
-from tessera.sources.tables import write_files, write_table
+from tessera.sources.tables import write_files, write_grid, write_table
 from tessera.sources.xml import export_xml, read_xml
 
 DEFAULT_RUN_TIME = dt.datetime(2026, 12, 31, 23, 59, 59)
@@ -127,3 +128,14 @@ def blank_as_null(df: DataFrame) -> DataFrame:
             for f in df.schema.fields
         ]
     )
+
+
+ORDERS_TWO_WAY_LAYOUT_SQL = "SELECT * FROM shop_orders"
+
+
+def orders_two_way_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write orders so that one customer and one day are both found in few files."""
+    orders = load_table(spark, tables_dir, "shop_orders")
+    table = f"orders_two_ways_{uuid.uuid4().hex[:8]}"
+    write_grid(orders, table, "customer_id", "order_date", path=fresh_dir(spark, table))
+    return spark.table(table).select(*orders.columns)

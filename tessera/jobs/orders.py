@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.cleaning import batch_stamp
 from tessera.operators.analytics import describe_columns, top_k
+from tessera.operators.asof import as_of_join
 from tessera.operators.relational import (
     missing_ids,
     relational_division,
@@ -17,6 +18,7 @@ from tessera.operators.relational import (
     small_dimension,
 )
 from tessera.operators.reshape import earliest_per_value, nested_totals
+from tessera.operators.sequences import quantiles_by_key
 from tessera.session import load_table
 
 ORDER_STATUSES = ("complete", "pending", "shipped", "cancelled", "returned")
@@ -350,3 +352,115 @@ def product_catalog_describe(spark: SparkSession, tables_dir: str) -> DataFrame:
     return describe_columns(
         load_table(spark, tables_dir, "product_catalog"), ["product_name", "category", "price"]
     )
+
+
+ORDER_CUSTOMER_SNAPSHOT_SQL = """
+WITH o AS (SELECT DISTINCT order_id, customer_id, order_ts FROM shop_orders),
+r AS (SELECT o.*, f.landed_at, f.tier, f.country, row_number() OVER (
+        PARTITION BY o.order_id ORDER BY f.landed_at DESC NULLS LAST, f.tier DESC NULLS LAST,
+        f.country DESC NULLS LAST) AS n
+      FROM o LEFT JOIN customer_feed f ON f.customer_id = o.customer_id AND f.landed_at <= o.order_ts)
+SELECT order_id, customer_id, order_ts, landed_at AS known_since, tier, country FROM r WHERE n = 1
+"""
+
+
+def order_customer_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each order with its customer's tier and country as known when it was placed."""
+    orders = load_table(spark, tables_dir, "shop_orders").dropDuplicates(["order_id"])
+    return as_of_join(
+        orders.select("order_id", "customer_id", "order_ts"),
+        load_table(spark, tables_dir, "customer_feed"),
+        "customer_id", "order_ts", "landed_at", ["tier", "country"],
+    )
+
+
+CUSTOMER_RETENTION_COHORTS_SQL = """
+WITH m AS (SELECT DISTINCT customer_id, date_trunc('month', order_date)::DATE AS month FROM shop_orders),
+c AS (SELECT *, min(month) OVER (PARTITION BY customer_id) AS cohort_month FROM m),
+g AS (SELECT cohort_month, date_diff('month', cohort_month, month)::INT AS months_later,
+             count(*) AS customers FROM c GROUP BY 1, 2)
+SELECT g.*, customers / first_value(customers) OVER (PARTITION BY cohort_month ORDER BY months_later)
+  AS retention FROM g
+"""
+
+
+def customer_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many customers of each first-order month order again in later months."""
+    months = load_table(spark, tables_dir, "shop_orders").select(
+        "customer_id", F.trunc("order_date", "month").alias("month")
+    ).distinct()
+    # A customer's months are few, however many orders there are.
+    active = months.groupBy("customer_id").agg(
+        F.min("month").alias("cohort_month"), F.collect_list("month").alias("months")
+    ).select("cohort_month", F.explode("months").alias("month"))
+    later = F.months_between("month", "cohort_month").cast("int")
+    counts = active.groupBy("cohort_month", later.alias("months_later")).agg(
+        F.count(F.lit(1)).alias("customers")
+    )
+    size = F.max(F.when(F.col("months_later") == 0, F.col("customers"))).over(
+        Window.partitionBy("cohort_month"))
+    return counts.withColumn("retention", F.col("customers") / size)
+
+
+MONTHLY_SALES_CUBE_SQL = """
+WITH o AS (SELECT DISTINCT order_id, order_date, customer_id, channel FROM shop_orders
+           WHERE order_status = 'complete'),
+i AS (SELECT DISTINCT order_item_id, order_id, product_id, quantity, unit_price FROM order_items),
+s AS (SELECT date_trunc('month', order_date)::DATE AS month, category, channel, order_id, customer_id,
+             quantity * round(unit_price * 100)::BIGINT AS cents
+      FROM i JOIN o USING (order_id) LEFT JOIN product_catalog p USING (product_id))
+SELECT month, category, channel, grouping(category) = 1 AS all_categories,
+       grouping(channel) = 1 AS all_channels, coalesce(sum(cents), 0)::DOUBLE / 100 AS revenue,
+       count(DISTINCT order_id) AS orders, count(DISTINCT customer_id) AS customers
+FROM s GROUP BY GROUPING SETS ((month, category, channel), (month, category), (month, channel), (month))
+"""
+
+
+def monthly_sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue, orders and customers by category and channel, with all subtotals.
+
+    An order counts once at each level, though its lines have several categories.
+    Lines are summed to one row per order and category first, so the levels multiply
+    fewer rows.
+    """
+    orders = (
+        load_table(spark, tables_dir, "shop_orders").where("order_status = 'complete'")
+        .dropDuplicates(["order_id"])
+        .select("order_id", "customer_id", "channel", F.trunc("order_date", "month").alias("month"))
+    )
+    lines = load_table(spark, tables_dir, "order_items").dropDuplicates(["order_id", "order_item_id"])
+    catalog = load_table(spark, tables_dir, "product_catalog").select("product_id", "category")
+    sold = (
+        lines.join(small_dimension(catalog), "product_id", "left")
+        .groupBy("order_id", "category").agg(F.sum(line_cents()).alias("cents"))
+        .join(orders, "order_id")
+    )
+    category, channel = F.col("category"), F.col("channel")
+    return (
+        sold.groupingSets(
+            [["month", "category", "channel"], ["month", "category"], ["month", "channel"], ["month"]],
+            "month", category, channel)
+        .agg((F.grouping("category") == 1).alias("all_categories"),
+             (F.grouping("channel") == 1).alias("all_channels"),
+             (F.coalesce(F.sum("cents"), F.lit(0)) / 100).alias("revenue"),
+             F.count_distinct("order_id").alias("orders"),
+             F.count_distinct("customer_id").alias("customers"))
+    )
+
+
+CATEGORY_PRICE_QUARTILES_SQL = """
+WITH i AS (SELECT DISTINCT order_item_id, product_id, unit_price FROM order_items
+           WHERE unit_price IS NOT NULL)
+SELECT category, count(*) AS lines, quantile_cont(unit_price, 0.25) AS lower_quartile,
+       quantile_cont(unit_price, 0.5) AS median, quantile_cont(unit_price, 0.75) AS upper_quartile
+FROM i JOIN product_catalog USING (product_id) GROUP BY category
+"""
+
+
+def category_price_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact quartiles of the prices paid per product category."""
+    lines = load_table(spark, tables_dir, "order_items").where("unit_price IS NOT NULL")
+    catalog = load_table(spark, tables_dir, "product_catalog").select("product_id", "category")
+    paid = lines.dropDuplicates(["order_id", "order_item_id"]).join(small_dimension(catalog), "product_id")
+    shares = {"lower_quartile": 0.25, "median": 0.5, "upper_quartile": 0.75}
+    return quantiles_by_key(paid, "category", "unit_price", shares, count="lines")

@@ -13,7 +13,8 @@ from tessera.operators.relational import small_dimension
 from tessera.plans.maintenance import replace_days
 from tessera.session import fresh_dir, load_table
 from tessera.sources.tables import write_table
-from tessera.streaming.orders import start_hourly_orders
+from tessera.streaming.orders import start_hourly_orders, start_line_matches
+from tessera.streaming.sessions import start_sessions
 
 ORDER_FACT_LOAD_SQL = """
 WITH o AS (SELECT DISTINCT order_id, order_date, customer_id, order_status FROM shop_orders)
@@ -166,3 +167,47 @@ def hourly_orders_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     messages = f"{tables_dir.rstrip('/')}/{{shop_orders}}.parquet"
     start_hourly_orders(spark, messages, schema, table, folder).awaitTermination()
     return spark.table(table)
+
+
+def _table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A landed table as a stream of files."""
+    schema = load_table(spark, tables_dir, name).schema
+    # A pattern, as the table may be a single file and streams otherwise take folders only.
+    return spark.readStream.schema(schema).parquet(f"{tables_dir.rstrip('/')}/{{{name}}}.parquet")
+
+
+ORDER_LINES_STREAM_MATCH_SQL = """
+SELECT DISTINCT order_item_id, order_id, order_date, customer_id, order_status, product_id, quantity, unit_price
+FROM order_items JOIN (SELECT DISTINCT order_id, order_date, customer_id, order_status FROM shop_orders)
+USING (order_id)
+"""
+
+
+def order_lines_stream_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines with their orders, matched as both arrive as streams."""
+    table = f"matched_lines_{uuid.uuid4().hex[:8]}"
+    start_line_matches(
+        _table_stream(spark, tables_dir, "shop_orders"), _table_stream(spark, tables_dir, "order_items"),
+        table, fresh_dir(spark, table),
+    ).awaitTermination()
+    return spark.table(table)
+
+
+USER_SESSIONS_STREAM_SQL = """
+WITH e AS (SELECT DISTINCT * FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+s AS (SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) > INTERVAL 30 MINUTE, true)
+        AS starts FROM e),
+n AS (SELECT *, sum(starts::INT) OVER (PARTITION BY user_id ORDER BY ts) AS n FROM s)
+SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS events,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchases
+FROM n GROUP BY user_id, n
+"""
+
+
+def user_sessions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's sessions, grouped from the event stream."""
+    table = f"user_sessions_{uuid.uuid4().hex[:8]}"
+    start_sessions(
+        _table_stream(spark, tables_dir, "events"), table, fresh_dir(spark, table)
+    ).awaitTermination()
+    return spark.table(table)

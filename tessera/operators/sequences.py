@@ -12,7 +12,7 @@ no positions at all and are built from aggregations and joins.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import pandas as pd
 import pyarrow as pa
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tessera.operators.joins import attach
 from tessera.session import shared_dir
 
 
@@ -466,3 +467,39 @@ def rolling_mean_by_days(
     )
     mean = F.when(F.col("__wc") > 0, F.col("__ws").cast("double") / F.col("__wc").cast("double"))
     return joined.select(*df.columns, mean.alias(name))
+
+
+def quantiles_by_key(
+    df: DataFrame, key: str, value: str, shares: Mapping[str, float], *, count: str = "rows"
+) -> DataFrame:
+    """Exact quantiles of the non-NULL ``value`` per ``key``, with NULL as a key of its own.
+
+    ``shares`` maps column names to shares from 0 to 1.  With ``n`` values in order, a
+    share ``p`` stands at position ``p * (n - 1)``; between two positions the result lies
+    between their values in proportion.  ``count`` names the column with ``n``.
+
+    Equal values are counted first.  Their running count comes from a sorted pass in
+    which a key may span any number of tasks, so none has to hold all its values.
+    """
+    counted = (
+        df.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("__n"))
+    )
+    running = keyed_prefix(counted, [key], [F.col(value)], "__n", pos_name="__pos", sum_name="__upto")
+    totals = running.groupBy(key).agg(F.sum("__n").alias(count))
+
+    def at(share: float, step: int) -> Column:
+        """The value ``step`` positions after the one at or before the share's place."""
+        place = F.floor(F.lit(share) * (F.col(count) - 1)) + step
+        return F.min(F.when(F.col("__upto") > place, F.col(value)))
+
+    found = attach(running, totals, [key]).groupBy(key, count).agg(*[
+        F.struct(at(share, 0).alias("a"), at(share, 1).alias("b")).alias(name)
+        for name, share in shares.items()
+    ])
+
+    def between(name: str, share: float) -> Column:
+        place = F.lit(share) * (F.col(count) - 1)
+        low, high = F.col(f"{name}.a"), F.coalesce(f"{name}.b", f"{name}.a")
+        return (low + (high - low) * (place - F.floor(place))).alias(name)
+
+    return found.select(key, count, *[between(name, share) for name, share in shares.items()])

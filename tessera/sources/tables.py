@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.ordering import number_rows
+
 #: Data that one task writes, and the tasks that a join's wild estimate may ask for.
 WRITE_BYTES = 512 << 20
 MOST_TASKS = 200_000
@@ -115,3 +118,31 @@ def write_bucketed(
     if path:
         writer = writer.option("path", path)
     writer.saveAsTable(table)
+
+
+def write_grid(df: DataFrame, table: str, first: str, second: str, *, path: str, least_files: int = 64) -> None:
+    """Save ``df`` as a table in which lookups by either column read few of the files.
+
+    The rows are cut into equal slabs by ``first`` and each slab into equal cells by
+    ``second``; a cell is a file, or several if it is large.  Each file thus spans a
+    small range of both columns, and readers skip the others by their statistics.  Of
+    ``n`` files, a lookup reads about the square root of ``n``; a value with very many rows
+    needs more.  With fewer rows than ``least_files``, each row has a file.
+
+    The table has the column ``cell`` besides those of ``df``.
+    """
+    files, rows = max(least_files, layout_partitions(df)), df.count()
+    slabs = math.isqrt(files - 1) + 1
+    cells = slabs * -(-files // slabs)
+
+    def share(parts: int, name: str):
+        """Equal parts of the rows by their number."""
+        return F.expr(f"(__at - 1) * {parts} div {max(rows, 1)}").alias(name)
+
+    one, other = F.col(first).asc_nulls_first(), F.col(second).asc_nulls_first()
+    by_first = number_rows(df, [one, other], "__at").select(*df.columns, share(slabs, "__slab"))
+    placed = number_rows(by_first, [F.col("__slab"), other, one], "__at").select(*df.columns, share(cells, "cell"))
+    (
+        placed.repartition("cell").sortWithinPartitions("cell", second, first)
+        .write.mode("overwrite").partitionBy("cell").option("path", path).saveAsTable(table)
+    )

@@ -1,4 +1,4 @@
-"""Running order counts from the order message stream."""
+"""Running order counts, and order lines matched with their orders, from message streams."""
 
 from __future__ import annotations
 
@@ -38,13 +38,52 @@ def start_hourly_orders(
         .agg(F.count(F.lit(1)).alias("orders"))
     )
 
+    return keep_whole_table(counts, table, folder, once=once)
+
+
+def keep_whole_table(
+    result: DataFrame, table: str, folder: str, *, once: bool = True
+) -> StreamingQuery:
+    """Start a stream whose ``table`` always holds the whole ``result`` so far.
+
+    Table and progress are kept under ``folder``.  A batch that is repeated after a stop
+    writes the same table again.
+    """
     def keep(batch: DataFrame, batch_id: int) -> None:
-        write_table(batch, table, path=f"{folder}/counts")
+        write_table(batch, table, path=f"{folder}/rows")
 
     writer = (
-        counts.writeStream.outputMode("complete")
+        result.writeStream.outputMode("complete")
         .option("checkpointLocation", f"{folder}/progress")
         .foreachBatch(keep)
     )
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def start_line_matches(
+    orders: DataFrame, lines: DataFrame, table: str, folder: str, *, once: bool = True
+) -> StreamingQuery:
+    """Write each order line to ``table`` with its order, once both streams have brought them.
+
+    ``orders`` and ``lines`` are streams that may bring either side first, at any distance,
+    and repeat it at any time.  So both sides stay in the query's state, spread over the
+    executors by ``order_id``; the first copy of an order or line counts.  Lines are
+    written exactly once, also after a stop: table and progress are kept under ``folder``.
+    """
+    headers = orders.dropDuplicates(["order_id"]).select(
+        F.col("order_id").alias("__order"), "order_date", "customer_id", "order_status"
+    )
+    matched = (
+        lines.dropDuplicates(["order_item_id"])
+        .join(headers, F.col("order_id") == F.col("__order"))
+        .select("order_item_id", "order_id", "order_date", "customer_id", "order_status",
+                "product_id", "quantity", "unit_price")
+    )
+    writer = (
+        matched.writeStream.format("parquet").outputMode("append")
+        .option("checkpointLocation", f"{folder}/progress")
+        .option("path", f"{folder}/rows")
+    )
+    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
+    return writer.toTable(table)

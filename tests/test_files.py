@@ -3,7 +3,7 @@
 import pytest
 
 from tessera.functions.cleaning import standardize_name
-from tessera.sources.files import read_delimited_columns, read_json_arrays
+from tessera.sources.files import read_changing_json, read_delimited_columns, read_json_arrays
 
 
 def test_json_arrays_over_lines_give_their_elements(spark, tmp_path):
@@ -20,9 +20,26 @@ def test_delimited_columns_are_found_by_name(spark, tmp_path):
     assert read.dtypes == [("id", "bigint"), ("note", "string"), ("day", "date")]
     rows = sorted((r.id or 0, r.note, str(r.day)) for r in read.collect())
     assert rows == [(0, None, "None"), (1, 'a|b "c"\nd ', "2026-01-02")]
-    (tmp_path / "b.txt").write_text("id|note|day\n2|x|2026-01-02\n")
-    with pytest.raises(Exception, match="(?i)header"):
-        read_delimited_columns(spark, str(tmp_path), "|", {"id": "bigint"}).collect()
+    (tmp_path / "b 100%.txt").write_text("id|extra|day|note\n2|?|2026-01-03|x\n")
+    (tmp_path / "c.txt").write_text("id|extra|day|note\n3|?||\n")
+    read = read_delimited_columns(spark, str(tmp_path), "|", {"id": "bigint", "note": "string", "day": "date"})
+    assert sorted((r.id or 0, r.note, str(r.day)) for r in read.collect()) == [
+        *rows, (2, "x", "2026-01-03"), (3, None, "None")]
+    (tmp_path / "d.txt").write_text("id|day\n4|2026-01-02\n")
+    with pytest.raises(Exception, match="note"):
+        read_delimited_columns(spark, str(tmp_path), "|", {"note": "string"}).collect()
+
+
+def test_changing_json_keeps_every_record_in_one_of_two_tables(spark, tmp_path):
+    (tmp_path / "a.json").write_text('{"id": 1, "n": 5}\n{"id": 2, "n": "6"}\n{"id": 3, "n": null}\nno json\n')
+    (tmp_path / "b.json").write_text('{"id": 4, "n": "some", "new": "x"}\n{"id": 5, "n": 7.5}\n{"new": "y"}\n')
+    fitting, others = read_changing_json(spark, str(tmp_path), {"id": "bigint", "n": "int", "late": "date"})
+    assert fitting.dtypes == [("id", "bigint"), ("n", "int"), ("late", "date"), ("new", "string")]
+    assert sorted(fitting.collect(), key=str) == [
+        (1, 5, None, None), (2, 6, None, None), (3, None, None, None), (None, None, None, "y")]
+    assert sorted((r.id, r.n, r._corrupt_record) for r in others.collect() if r.id) == [
+        ("4", "some", None), ("5", "7.5", None)]
+    assert [r._corrupt_record for r in others.collect() if not r.id] == ["no json"]
 
 
 def test_no_break_space_stays_in_names(spark):

@@ -5,11 +5,12 @@ import uuid
 
 import pytest
 
-from tessera.jobs import crm, landing, orders, policies, staff, warehouse
+from tessera.jobs import crm, landing, loads, orders, policies, staff, warehouse
 from tessera.plans.maintenance import replace_days
 from tessera.session import fresh_dir, load_table
 from tessera.sources.tables import write_table
-from tessera.streaming.orders import start_hourly_orders
+from tessera.streaming.orders import start_hourly_orders, start_line_matches
+from tessera.streaming.sessions import start_sessions
 from tests.compare import assert_same
 
 CASES = [
@@ -17,6 +18,15 @@ CASES = [
     (warehouse.employee_history_dimension, warehouse.EMPLOYEE_HISTORY_DIMENSION_SQL),
     (warehouse.orders_period_reload, warehouse.ORDERS_PERIOD_RELOAD_SQL),
     (warehouse.hourly_orders_stream, warehouse.HOURLY_ORDERS_STREAM_SQL),
+    (warehouse.order_lines_stream_match, warehouse.ORDER_LINES_STREAM_MATCH_SQL),
+    (warehouse.user_sessions_stream, warehouse.USER_SESSIONS_STREAM_SQL),
+    (loads.orders_two_way_layout, loads.ORDERS_TWO_WAY_LAYOUT_SQL),
+    (crm.customer_master_merge, crm.CUSTOMER_MASTER_MERGE_SQL),
+    (crm.contact_typo_matches, crm.CONTACT_TYPO_MATCHES_SQL),
+    (orders.order_customer_snapshot, orders.ORDER_CUSTOMER_SNAPSHOT_SQL),
+    (orders.customer_retention_cohorts, orders.CUSTOMER_RETENTION_COHORTS_SQL),
+    (orders.monthly_sales_cube, orders.MONTHLY_SALES_CUBE_SQL),
+    (orders.category_price_quartiles, orders.CATEGORY_PRICE_QUARTILES_SQL),
     (crm.customer_identity_groups, crm.CUSTOMER_IDENTITY_GROUPS_SQL),
     (landing.late_landing_report, landing.LATE_LANDING_REPORT_SQL),
     (orders.product_companions, orders.PRODUCT_COMPANIONS_SQL),
@@ -81,3 +91,37 @@ def test_hourly_counts_resume_and_count_replays_once(spark, sf_tiny):
 def test_unknown_column_fails_at_once(spark, sf_tiny):
     with pytest.raises(Exception, match="no_such_column"):
         orders.order_line_expressions(spark, sf_tiny, ["no_such_column + 1"])
+
+
+def test_lines_and_orders_match_in_any_order_and_after_a_stop(spark, sf_tiny):
+    tables = {t: load_table(spark, sf_tiny, t) for t in ("shop_orders", "order_items")}
+    folder, table = fresh_dir(spark, "matches"), f"matches_{uuid.uuid4().hex[:8]}"
+    # Lines first, then some orders with copies of lines, then all again.
+    parts = [("order_items", "order_id % 2 = 0"), ("shop_orders", "order_id % 3 = 0"),
+             ("order_items", "true"), ("shop_orders", "true")]
+    for name, rows in tables.items():
+        rows.limit(0).write.parquet(f"{folder}/{name}")
+    for name, part in parts:
+        tables[name].where(part).write.mode("append").parquet(f"{folder}/{name}")
+        streams = [spark.readStream.schema(rows.schema).parquet(f"{folder}/{t}") for t, rows in tables.items()]
+        start_line_matches(*streams, table, f"{folder}/out").awaitTermination()
+    assert_same(spark.table(table), warehouse.ORDER_LINES_STREAM_MATCH_SQL, sf_tiny)
+
+
+def test_late_events_join_sessions(spark):
+    def at(minutes: float) -> dt.datetime:
+        return dt.datetime(2026, 1, 1) + dt.timedelta(minutes=minutes)
+
+    shape = "event_id long, ts timestamp_ntz, user_id long, event_type string"
+    folder, table = fresh_dir(spark, "sessions"), f"sessions_{uuid.uuid4().hex[:8]}"
+    drops = [
+        [(1, at(0), 1, "view"), (2, at(60), 1, "purchase"), (3, at(0), 2, "view"), (4, None, 1, "view")],
+        # Exactly half an hour from both sides, a copy, and one just too late for user 2.
+        [(5, at(30), 1, "view"), (2, at(60), 1, "purchase"), (6, at(30.001), 2, "purchase"), (7, at(5), None, "view")],
+    ]
+    for drop in drops:
+        spark.createDataFrame(drop, shape).write.mode("append").parquet(f"{folder}/events")
+        events = spark.readStream.schema(shape).parquet(f"{folder}/events")
+        start_sessions(events, table, f"{folder}/out").awaitTermination()
+    assert sorted(tuple(r) for r in spark.table(table).collect()) == [
+        (1, at(0), at(60), 3, 1), (2, at(0), at(0), 1, 0), (2, at(30.001), at(30.001), 1, 1)]
