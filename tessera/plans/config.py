@@ -13,34 +13,18 @@ from importlib import resources
 from tessera.operators.quality import QualityRule
 from tessera.sources.xml import XmlLayout
 
-#: Cleaning steps by the names that configs use.
-CLEANING = {
-    "names": "standardize_names",
-    "emails": "validate_emails",
-    "bands": "calculate_metrics",
-    "stamp": "add_metadata",
-}
-
-
-@dataclass(frozen=True)
-class CustomStep:
-    """A config-defined step: add a column from SQL, or filter by SQL."""
-
-    operation: str
-    column_name: str | None = None
-    expression: str | None = None
-    condition: str | None = None
+#: Cleaning steps: tidy names, flag valid e-mails, band salaries, stamp the batch.
+CLEANING = ("names", "emails", "bands", "stamp")
 
 
 @dataclass(frozen=True)
 class TransformConfig:
-    """Which cleaning steps a profile runs, and its custom SQL steps in order."""
+    """The cleaning steps a profile runs, the columns that it derives by SQL, in order,
+    and the SQL condition of the rows that it keeps."""
 
-    standardize_names: bool = False
-    validate_emails: bool = False
-    calculate_metrics: bool = False
-    add_metadata: bool = False
-    custom_steps: tuple[CustomStep, ...] = ()
+    clean: frozenset[str] = frozenset()
+    derive: tuple[tuple[str, str], ...] = ()
+    keep: str | None = None
 
 
 @dataclass(frozen=True)
@@ -102,16 +86,11 @@ class PipelineConfig:
 
 
 def _transform(load: Mapping) -> TransformConfig:
-    """Cleaning steps by name, then derived columns, then the row condition."""
-    wanted = set(load.get("clean", ()))
-    if unknown := wanted - CLEANING.keys():
+    clean = frozenset(load.get("clean", ()))
+    if unknown := clean.difference(CLEANING):
         raise ValueError(f"unknown cleaning steps {sorted(unknown)}")
-    steps = [CustomStep("add_column", d["column"], d["sql"]) for d in load.get("derive", ())]
-    if "keep" in load:
-        steps.append(CustomStep("filter", condition=load["keep"]))
-    return TransformConfig(
-        **{CLEANING[name]: True for name in wanted}, custom_steps=tuple(steps)
-    )
+    derive = tuple((d["column"], d["sql"]) for d in load.get("derive", ()))
+    return TransformConfig(clean, derive, load.get("keep"))
 
 
 def _rule(name: str, expected: Mapping) -> QualityRule:

@@ -68,7 +68,7 @@ class RunContext:
 
 
 # Post-load steps, looked up by name.
-def _validate_data_quality(ctx: RunContext, profile: Profile, spec: TableSpec | None, params) -> dict:
+def check_table(ctx: RunContext, profile: Profile, spec: TableSpec | None, params) -> dict:
     table = profile.target_table
     key = (spec.primary_key if spec else None) or params.get("key")
     if not key:
@@ -79,7 +79,7 @@ def _validate_data_quality(ctx: RunContext, profile: Profile, spec: TableSpec |
     return row.asDict()
 
 
-def _create_aggregated_reports(ctx: RunContext, profile: Profile, spec, params) -> dict:
+def salary_reports(ctx: RunContext, profile: Profile, spec, params) -> dict:
     employees = ctx.spark.table(ctx.catalog_table(profile.target_table))
     db = ctx.catalog_table(profile.target_table).split(".")[0]
     summary = reports.department_salary_summary(employees, ctx.run_time)
@@ -91,7 +91,7 @@ def _create_aggregated_reports(ctx: RunContext, profile: Profile, spec, params)
     return {"reports": 2}
 
 
-def _archive_old_data(ctx: RunContext, profile: Profile, spec, params) -> dict:
+def archive_rows(ctx: RunContext, profile: Profile, spec, params) -> dict:
     days = int(params.get("days", 365))
     out = archive_old_rows(
         ctx.spark,
@@ -105,9 +105,9 @@ def _archive_old_data(ctx: RunContext, profile: Profile, spec, params) -> dict:
 
 
 POST_LOAD_STEPS: dict[str, Callable] = {
-    "check_table": _validate_data_quality,
-    "salary_reports": _create_aggregated_reports,
-    "archive_rows": _archive_old_data,
+    "check_table": check_table,
+    "salary_reports": salary_reports,
+    "archive_rows": archive_rows,
 }
 
 

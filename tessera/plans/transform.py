@@ -1,4 +1,4 @@
-"""The profile transform: cleaning flags, custom SQL steps, audit columns."""
+"""The profile transform: cleaning steps, derived columns, row condition, audit columns."""
 
 from __future__ import annotations
 
@@ -13,16 +13,8 @@ from tessera.plans.config import TransformConfig
 SALARY_BANDS = ((50000, 80000), ("Low", "Medium", "High"))
 
 
-def required_columns(tc: TransformConfig) -> list[str]:
-    """Input columns the enabled flags need."""
-    need = []
-    if tc.standardize_names:
-        need.append("name")
-    if tc.validate_emails:
-        need.append("email")
-    if tc.calculate_metrics:
-        need.append("salary")
-    return need
+# The column that a cleaning step works on, where it needs one.
+NEEDED = {"names": "name", "emails": "email", "bands": "salary"}
 
 
 def transform(
@@ -33,32 +25,30 @@ def transform(
     data_source: str = "S3",
     audit: bool = True,
 ) -> DataFrame:
-    """Apply the enabled cleaning steps, then custom steps in list order, then
-    (with ``audit``) ``processed_date`` and a unique ``record_id``.
+    """Apply the cleaning steps, then the derived columns in their order and the row
+    condition, then (with ``audit``) ``processed_date`` and a unique ``record_id``.
 
     A step that needs a column the input lacks fails here, before anything
-    is written.  Filters come before ``record_id`` so they still reach the
+    is written.  The condition comes before ``record_id`` so it still reaches the
     scan.
     """
-    missing = [c for c in required_columns(tc) if c not in df.columns]
+    missing = [c for step, c in NEEDED.items() if step in tc.clean and c not in df.columns]
     if missing:
         raise ValueError(f"configured steps need missing columns {missing}")
+    cleaned = {
+        "names": {"name": standardize_name("name")},
+        "emails": {"email_valid": full_match("email", EMAIL_PATTERN)},
+        "bands": {"salary_band": band("salary", *SALARY_BANDS)},
+        "stamp": {"etl_batch_id": batch_stamp(run_time), "data_source": F.lit(data_source)},
+    }
     out = df
-    if tc.standardize_names:
-        out = out.withColumn("name", standardize_name("name"))
-    if tc.validate_emails:
-        out = out.withColumn("email_valid", full_match("email", EMAIL_PATTERN))
-    if tc.calculate_metrics:
-        out = out.withColumn("salary_band", band("salary", *SALARY_BANDS))
-    if tc.add_metadata:
-        out = out.withColumns(
-            {"etl_batch_id": batch_stamp(run_time), "data_source": F.lit(data_source)}
-        )
-    for step in tc.custom_steps:
-        if step.operation == "add_column":
-            out = out.withColumn(step.column_name, F.expr(step.expression))
-        else:
-            out = out.where(F.expr(step.condition))
+    for step, columns in cleaned.items():
+        if step in tc.clean:
+            out = out.withColumns(columns)
+    for column, sql in tc.derive:
+        out = out.withColumn(column, F.expr(sql))
+    if tc.keep:
+        out = out.where(F.expr(tc.keep))
     if audit:
         out = out.withColumns(
             {
