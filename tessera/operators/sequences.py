@@ -5,8 +5,8 @@ A window partitioned by a key would put each key's rows in one task.  Here keys
 any length take the same path: :func:`keyed_prefix` numbers rows and accumulates
 running sums with rows range-partitioned on (key, order), one vectorized pass per
 task, and a table of partition-boundary totals (at most two rows per partition)
-carries counts and sums across tasks.  Neighbours are then equi-joins on (key,
-position).  The pair search, the first-repeat search and the calendar-day mean need
+carries counts and sums across tasks.  Neighbours come from such a pass as well.
+The pair search, the first-repeat search and the calendar-day mean need
 no positions at all and are built from aggregations and joins.
 """
 
@@ -14,12 +14,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from tessera.operators.joins import attach
 from tessera.session import shared_dir
@@ -168,17 +169,20 @@ def longest_span_with_sum(
     :func:`keyed_prefix`, so no long key has to fit in one task.
     """
     seq = keyed_prefix(df, [key], order, amount, pos_name="__pos", sum_name="__s")
-    starts = seq.select(key, "__s", "__pos").unionByName(
-        df.select(key).distinct().select(key, F.lit(0).cast("long").alias("__s"),
-                                         F.lit(0).cast("long").alias("__pos"))
+    # Before its first row, each key stands at position 0 with a sum of 0.
+    places = F.array(
+        F.struct("__s", "__pos"),
+        F.when(F.col("__pos") == 1, F.struct(
+            F.lit(0).cast("long").alias("__s"), F.lit(0).cast("long").alias("__pos"))),
     )
+    starts = seq.select(key, F.explode(places).alias("p")).where("p IS NOT NULL").select(key, "p.*")
     first_at = starts.groupBy(key, "__s").agg(F.min("__pos").alias("__first"))
     ends = seq.select(key, (F.col("__s") - F.lit(target)).alias("__s"), "__pos")
-    spans = ends.join(first_at, [key, "__s"]).where(F.col("__first") < F.col("__pos"))
-    best = spans.groupBy(key).agg(F.max(F.col("__pos") - F.col("__first")).alias(name))
-    keys = df.select(key).distinct()
-    return keys.join(best, key, "left").select(
-        key, F.coalesce(F.col(name), F.lit(0)).cast("long").alias(name)
+    span = F.when(F.col("__first") < F.col("__pos"), F.col("__pos") - F.col("__first"))
+    return (
+        ends.join(first_at, [key, "__s"], "left")
+        .groupBy(key)
+        .agg(F.coalesce(F.max(span), F.lit(0)).cast("long").alias(name))
     )
 
 
@@ -238,19 +242,95 @@ def first_pair_with_sum(
     )
 
 
-def _neighbours(seq: DataFrame, key: str, value: str, offset: int, name: str) -> DataFrame:
-    """``value`` of the row ``offset`` positions away, keyed by this row's position."""
-    return seq.select(
-        F.col(key).alias(f"__k{name}"),
-        (F.col("__pos") - offset).alias(f"__p{name}"),
-        F.col(value).alias(name),
-    )
+def _beside(key: str, value: str):
+    """Per-partition pass: the value before and after each row of a key, and the edges."""
+
+    def shifted(rows: pa.Table, before: pa.Scalar | None) -> pa.Table:
+        values = rows[value].combine_chunks()
+        code = rows[key].combine_chunks().dictionary_encode().indices.fill_null(-1)
+        same = np.diff(code.to_numpy(zero_copy_only=False)) == 0
+        at = np.arange(len(rows))
+        earlier = values.take(pa.array(at - 1, mask=np.insert(~same, 0, True)))
+        later = values.take(pa.array(at + 1, mask=np.append(~same, True)))
+        if before is not None:
+            earlier = pa.concat_arrays([pa.array([before.as_py()], values.type), earlier.slice(1)])
+        return rows.append_column("__before", earlier).append_column("__after", later).append_column(
+            "__starts", pa.array(np.insert(~same, 0, True)))
+
+    def run(batches):
+        pid, last, first = TaskContext.get().partitionId(), None, True
+
+        def done(rows: pa.Table, ends: bool):
+            nonlocal first
+            edge = np.zeros(len(rows), np.int64)
+            edge[0] += first
+            edge[-1] += 2 * ends
+            first = False
+            rows = rows.append_column("__edge", pa.array(edge)).append_column(
+                "__pid", pa.array(np.full(len(rows), pid)))
+            return rows.combine_chunks().to_batches()
+
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            fresh = pa.Table.from_batches([batch])
+            # The last row waits for what comes after it.
+            rows = fresh if last is None else pa.concat_tables([last.select(fresh.column_names), fresh])
+            rows = shifted(rows, None if last is None else last["__before"][0])
+            if last is not None:
+                starts = pa.concat_arrays([last["__starts"].combine_chunks(), rows["__starts"].combine_chunks().slice(1)])
+                rows = rows.set_column(rows.column_names.index("__starts"), "__starts", starts)
+            last = rows.slice(len(rows) - 1)
+            if len(rows) > 1:
+                yield from done(rows.slice(0, len(rows) - 1), False)
+        if last is not None:
+            yield from done(last, True)
+
+    return run
 
 
-def _join_neighbour(seq: DataFrame, key: str, value: str, offset: int, name: str) -> DataFrame:
-    other = _neighbours(seq, key, value, offset, name)
-    cond = F.col(key).eqNullSafe(F.col(f"__k{name}")) & (F.col("__pos") == F.col(f"__p{name}"))
-    return seq.join(other, cond, "left").drop(f"__k{name}", f"__p{name}")
+def _with_neighbours(df: DataFrame, key: str, order: Sequence[Column], value: str) -> DataFrame:
+    """Add ``__before`` and ``__after``, the values of the rows beside each row of its key,
+    and ``__starts``, whether it is the key's first row.
+
+    They come from one sorted pass over ranges of (key, order), so a key may span any
+    number of tasks.  Rows at the edge of a range get what lies beyond it from a table
+    with one row per range.
+    """
+    shared_dir(df.sparkSession)
+    sort = [F.col(key).asc_nulls_first(), *order]
+    # The row id as last range key splits runs of identical rows too.
+    tagged = df.withColumn("__tb", F.monotonically_increasing_id())
+    kind = df.schema[value].dataType
+    schema = StructType([
+        *df.schema.fields, StructField("__before", kind), StructField("__after", kind),
+        StructField("__starts", BooleanType()), StructField("__edge", LongType()), StructField("__pid", LongType()),
+    ])
+    local = (
+        tagged.repartitionByRange(*sort, F.col("__tb"))
+        .sortWithinPartitions(*sort, F.col("__tb"))
+        .drop("__tb")
+        .mapInArrow(_beside(key, value), schema)
+        .checkpoint()
+    )
+    row = F.struct(F.col(key).alias("k"), F.col(value).alias("v"))
+    ranges = local.where("__edge > 0").groupBy("__pid").agg(
+        F.max(F.when(F.col("__edge") % 2 == 1, row)).alias("first"),
+        F.max(F.when(F.col("__edge") >= 2, row)).alias("last"),
+    )
+    in_order = Window.orderBy("__pid")
+    beyond = ranges.select(
+        F.col("__pid").alias("__of"), F.lag("last").over(in_order).alias("__prior"),
+        F.lead("first").over(in_order).alias("__next"),
+    )
+    continued = (F.col("__edge") % 2 == 1) & F.col("__prior").isNotNull() & F.col("__prior.k").eqNullSafe(F.col(key))
+    goes_on = (F.col("__edge") >= 2) & F.col("__next").isNotNull() & F.col("__next.k").eqNullSafe(F.col(key))
+    return local.join(F.broadcast(beyond), F.col("__pid") == F.col("__of")).select(
+        *df.columns,
+        F.when(continued, F.col("__prior.v")).otherwise(F.col("__before")).alias("__before"),
+        F.when(goes_on, F.col("__next.v")).otherwise(F.col("__after")).alias("__after"),
+        (F.col("__starts") & ~continued).alias("__starts"),
+    )
 
 
 def changes_only(
@@ -260,17 +340,9 @@ def changes_only(
     value: str,
 ) -> DataFrame:
     """Keep each key's first row and every row whose ``value`` differs from
-    the previous row's.
-
-    The previous value comes from an equi-join on (key, position), so no key has to
-    fit in one task.
-    """
-    seq = keyed_prefix(df, [key], order, pos_name="__pos")
-    with_prev = _join_neighbour(seq, key, value, -1, "__prev")
-    kept = with_prev.where(
-        (F.col("__pos") == 1) | ~F.col(value).eqNullSafe(F.col("__prev"))
-    )
-    return kept.select(*df.columns)
+    the previous row's."""
+    seen = _with_neighbours(df, key, order, value)
+    return seen.where(F.col("__starts") | ~F.col(value).eqNullSafe(F.col("__before"))).select(*df.columns)
 
 
 def centred_mean(
@@ -281,16 +353,12 @@ def centred_mean(
     name: str,
 ) -> DataFrame:
     """Mean of the non-NULL ``value`` over each row and its neighbours before
-    and after it within its key (fewer at the ends); NULL when all are NULL.
-
-    The neighbours are found by equi-joins on (key, position).
-    """
-    seq = keyed_prefix(df, [key], order, pos_name="__pos")
-    both = _join_neighbour(_join_neighbour(seq, key, value, -1, "__a"), key, value, 1, "__b")
-    parts = [F.col(value), F.col("__a"), F.col("__b")]
+    and after it within its key (fewer at the ends); NULL when all are NULL."""
+    seen = _with_neighbours(df, key, order, value)
+    parts = [F.col(c) for c in (value, "__before", "__after")]
     total = sum((F.coalesce(p.cast("double"), F.lit(0.0)) for p in parts), F.lit(0.0))
     count = sum((F.when(p.isNotNull(), 1).otherwise(0) for p in parts), F.lit(0))
-    return both.select(*df.columns, F.when(count > 0, total / count).alias(name))
+    return seen.select(*df.columns, F.when(count > 0, total / count).alias(name))
 
 
 def next_greater(
@@ -409,31 +477,13 @@ def first_repeat(
     """Per key, the value whose second occurrence comes first, rows ordered by
     ``order`` then by the value itself; NULL when no value repeats.
 
-    Only aggregations and joins on
-    (key, value) are used: a value's second occurrence is its second-smallest
-    ``order`` (the smallest again when it occurs twice there), each step
-    partially aggregated, so a key holding a third of all rows is spread like
-    any other.
+    Tasks pass on at most two rows of a value before the shuffle, so a key or value
+    with very many rows meets in one task only as a few rows of each other task.
     """
-    per_time = df.groupBy(key, value, order).agg(F.count(F.lit(1)).alias("__n"))
-    first = per_time.groupBy(key, value).agg(
-        F.min(F.struct(F.col(order).alias("t"), F.col("__n").alias("n"))).alias("__f")
-    )
-    f = first.select(F.col(key).alias("__k"), F.col(value).alias("__v"), "__f")
-    cond = (F.col(key) == F.col("__k")) & F.col(value).eqNullSafe(F.col("__v"))
-    later = per_time.join(f, cond).where(F.col(order) > F.col("__f.t"))
-    next_time = later.groupBy(key, value).agg(F.min(order).alias("__s"))
-    s2 = next_time.select(F.col(key).alias("__k"), F.col(value).alias("__v"), "__s")
-    second = first.join(s2, (F.col(key) == F.col("__k")) & F.col(value).eqNullSafe(F.col("__v")), "left")
-    at = F.when(F.col("__f.n") >= 2, F.col("__f.t")).otherwise(F.col("__s"))
-    picked = (
-        second.select(key, value, at.alias("__at"))
-        .where(F.col("__at").isNotNull())
-        .groupBy(key)
-        .agg(F.min(F.struct(F.col("__at"), F.col(value).alias("__v"))).alias("__m"))
-    )
-    keys = df.select(key).distinct()
-    return keys.join(picked, key, "left").select(key, F.col("__m.__v").alias(name))
+    by_value = Window.partitionBy(key, value).orderBy(order)
+    twice = df.select(key, value, order, F.row_number().over(by_value).alias("__n")).where("__n <= 2")
+    second = F.when(F.col("__n") == 2, F.struct(F.col(order).alias("t"), F.col(value).alias("v")))
+    return twice.groupBy(key).agg(F.min(second).alias("__m")).select(key, F.col("__m.v").alias(name))
 
 
 def rolling_mean_by_days(
