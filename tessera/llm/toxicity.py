@@ -2,10 +2,10 @@
 
 Two models of how words are spelled are learnt, one from toxic and one from
 ordinary texts.  Each predicts a letter from the letters of its word so far.
-Both back off to the same distribution, which counts in how many contexts a
-letter follows, not how often.  What neither class has seen often is thus judged
-alike by both and says nothing, while spellings that mark toxic words stand out,
-also in inflected and compound forms.
+Counts are discounted, and both models back off to the same counts, those of both
+classes in the same context.  What a class has seldom seen is thus judged nearly
+alike by both and says little, while spellings that mark toxic words stand out,
+also in inflected and compound forms and in languages with few toxic examples.
 
 A text's score rests on the difference of the two log-likelihoods, for the whole
 text and for its most toxic words, each divided by its length.  A logistic curve
@@ -27,9 +27,12 @@ from tessera.session import shared_dir
 #: Labelled texts that are read at most, about; a quarter of them fit the curve.
 SAMPLE_TEXTS = 20_000
 #: Letters of context, with the word's start.
-CONTEXT = 7
+CONTEXT = 9
 DISCOUNT = 0.75
+#: Weight of the shared counts, in letters.
+BACKOFF = 1.0
 CELLS = 1 << 22
+EVIDENCE = ("peak", "densest", "marked", "words", "whole", "raised")
 
 _codes = mix(np.arange(1, 257, dtype=np.uint64))
 _fold = np.arange(256, dtype=np.uint8)
@@ -40,7 +43,7 @@ _fold[~_letter[_fold]] = 32
 
 
 def _spellings(texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """For each letter: text, word, hashes of it with and without its context."""
+    """For each letter: text, word, and hashes of its context with and without it."""
     data, edges = text_bytes(texts)
     # A space before each text keeps words of neighbours apart.
     data = np.insert(_fold[data], edges[:-1], 32)
@@ -50,81 +53,61 @@ def _spellings(texts: pa.Array) -> tuple[np.ndarray, ...]:
     begin = np.maximum(at[starts][word] - 1, at - CONTEXT) if len(at) else at
     sums = prefix_sums(_codes[data])
     text = np.searchsorted(edges[:-1] + np.arange(len(texts)), at, "right") - 1
-    short = data[np.maximum(at - 2, 0)].astype(np.int64) << 16
-    short |= data[at - 1].astype(np.int64) << 8
-    return (text, word, span_hashes(sums, begin, at + 1), span_hashes(sums, begin, at),
-            short | data[at])
+    return text, word, span_hashes(sums, begin, at + 1), span_hashes(sums, begin, at)
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in (piece for whole in batches for piece in slices(whole, "text")):
-        text, _, gram, context, short = _spellings(batch["text"])
+        text, _, gram, context = _spellings(batch["text"])
         toxic = np.array(batch["toxic"], np.int64)[text]
         one, at, back = np.unique(gram, return_index=True, return_inverse=True)
         yield pa.record_batch(
-            [signed(one), signed(context[at]), pa.array(short[at]),
+            [signed(one), signed(context[at]),
              *(pa.array(np.bincount(back, toxic == k, len(one)).astype(np.int64)) for k in (1, 0))],
-            names=["gram", "context", "short", "toxic", "ordinary"],
+            names=["gram", "context", "toxic", "ordinary"],
         )
 
 
-def _log_ratios(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """log P(toxic) - log P(ordinary) for letters seen in their context, and for
-    letters not seen there; each by hash cell."""
+def _log_ratios(labelled: DataFrame) -> np.ndarray:
+    """log P(toxic) - log P(ordinary) of letters in their context, by hash cell."""
     grams = (
-        labelled.mapInArrow(
-            _counts, "gram long, context long, short long, toxic long, ordinary long"
-        )
-        .groupBy("gram", "context", "short")
+        labelled.mapInArrow(_counts, "gram long, context long, toxic long, ordinary long")
+        .groupBy("gram", "context")
         .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
         .checkpoint()
     )
     contexts = grams.groupBy("context").agg(
-        *[f(k).alias(f"{name}_{k}") for k in ("toxic", "ordinary")
-          for name, f in (("n", F.sum), ("types", lambda c: F.count_if(F.col(c) > 0)))]
-    )
-    follows = grams.groupBy("short").agg(F.count(F.lit(1)).alias("follows"))
-    pair = F.shiftright("short", 8)
-    totals = follows.groupBy(pair.alias("pair")).agg(
-        F.sum("follows").alias("all"), F.count(F.lit(1)).alias("kinds")
+        F.sum("toxic").alias("n_toxic"), F.sum("ordinary").alias("n_ordinary")
     )
-    shared = follows.join(totals, pair == F.col("pair")).select(
-        "short",
-        ((F.col("follows") - DISCOUNT + DISCOUNT * F.col("kinds") / 256) / F.col("all")).alias("p"),
-    )
-
-    def left(kind: str):
-        """Share of a context's probability that goes to the shared model."""
-        share = DISCOUNT * F.col(f"types_{kind}") / F.col(f"n_{kind}")
-        return F.when(F.col(f"n_{kind}") > 0, share).otherwise(1.0)
-
-    def seen(kind: str):
-        own = F.greatest(F.col(kind) - DISCOUNT, F.lit(0.0)) / F.col(f"n_{kind}")
-        return F.coalesce(F.when(F.col(f"n_{kind}") > 0, own), F.lit(0.0)) + left(kind) * F.col("p")
-
-    def table(rows: DataFrame, key: str, ratio) -> np.ndarray:
-        cells = rows.select(F.pmod(key, F.lit(CELLS)).alias("cell"), ratio.cast("float").alias("r"))
-        found = cells.where("abs(r) > 0.02").toArrow()
-        values = np.zeros(CELLS, np.float16)
-        values[np.array(found["cell"])] = np.array(found["r"])
-        return values
-
-    return (
-        table(grams.join(contexts, "context").join(shared, "short"), "gram",
-              F.log(seen("toxic") / seen("ordinary"))),
-        table(contexts, "context", F.log(left("toxic") / left("ordinary"))),
+    shared = (F.col("toxic") + F.col("ordinary")) / (F.col("n_toxic") + F.col("n_ordinary"))
+
+    def likelihood(kind: str):
+        """A letter's count in a class, against what both classes together let expect."""
+        expected = F.col(f"n_{kind}") * shared
+        return (F.greatest(F.col(kind) - DISCOUNT, F.lit(0.0)) + BACKOFF) / (expected + BACKOFF)
+
+    # Of letters that share a cell, the one that tells most stands for all.
+    found = (
+        grams.join(contexts, "context")
+        .select(F.pmod("gram", F.lit(CELLS)).alias("cell"),
+                F.log(likelihood("toxic") / likelihood("ordinary")).cast("float").alias("r"))
+        .where("abs(r) > 0.02")
+        .groupBy("cell").agg(F.max(F.struct(F.abs("r"), "r"))["r"].alias("r"))
+        .toArrow()
     )
+    ratios = np.zeros(CELLS, np.float16)
+    ratios[np.array(found["cell"])] = np.array(found["r"])
+    return ratios
 
 
-def _evidence(texts: pa.Array, seen: np.ndarray, unseen: np.ndarray) -> np.ndarray:
+def _evidence(texts: pa.Array, ratios: np.ndarray) -> np.ndarray:
     """Length-normalised log-likelihood differences of texts, a row for each."""
-    text, word, gram, context, _ = _spellings(texts)
-    result = np.zeros((len(texts), 4))
+    text, word, gram, _ = _spellings(texts)
+    result = np.zeros((len(texts), len(EVIDENCE)))
     if not len(text):
         return result
     cell = (gram & np.uint64(CELLS - 1)).astype(np.int64)
-    ratio = seen[cell].astype(np.float64)
-    ratio += np.where(ratio == 0, unseen[(context & np.uint64(CELLS - 1)).astype(np.int64)], 0)
+    ratio = ratios[cell].astype(np.float64)
     starts = np.flatnonzero(np.diff(word, prepend=-1))
     words, owner = np.add.reduceat(ratio, starts), text[starts]
     size = np.diff(np.append(starts, len(word)))
@@ -134,6 +117,11 @@ def _evidence(texts: pa.Array, seen: np.ndarray, unseen: np.ndarray) -> np.ndarr
     result[own, 1] = np.maximum.reduceat(words / size, firsts)
     result[own, 2] = np.add.reduceat(np.maximum(words - 3, 0), firsts) / np.sqrt(count)
     result[own, 3] = np.log(count)
+    # The whole text: its difference for each letter, and for each word.
+    letters = np.add.reduceat(size, firsts)
+    whole = np.add.reduceat(words, firsts)
+    result[own, 4] = 10 * whole / letters
+    result[own, 5] = np.add.reduceat(np.maximum(words - 1, 0), firsts) / count
     return result
 
 
@@ -165,26 +153,26 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     parts = 1 + usable.count() // SAMPLE_TEXTS
     sample = usable.where(F.pmod("mark", F.lit(parts)) == 0)
     fits_curve = F.pmod(F.shiftright("mark", 32), F.lit(4)) == 0
-    seen, unseen = _log_ratios(sample.where(~fits_curve).select("text", "toxic"))
+    ratios = _log_ratios(sample.where(~fits_curve).select("text", "toxic"))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (piece for whole in batches for piece in slices(whole, "text")):
-            rows = _evidence(batch["text"], seen, unseen)
+            rows = _evidence(batch["text"], ratios)
             yield pa.record_batch([batch["toxic"], *map(pa.array, rows.T)],
-                                  names=["toxic", "a", "b", "c", "d"])
+                                  names=["toxic", *EVIDENCE])
 
     fitted = sample.where(fits_curve).select("text", "toxic").mapInArrow(
-        weigh, "toxic long, a double, b double, c double, d double"
+        weigh, "toxic long, " + ", ".join(f"{name} double" for name in EVIDENCE)
     ).toPandas()
     curve = None
     if fitted["toxic"].nunique() == 2:
-        curve = _curve(fitted[["a", "b", "c", "d"]].to_numpy(), fitted["toxic"].to_numpy())
+        curve = _curve(fitted[list(EVIDENCE)].to_numpy(), fitted["toxic"].to_numpy())
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (piece for whole in batches for piece in slices(whole, "text")):
             scores = np.zeros(batch.num_rows)
             if curve is not None:
-                raw = curve[0] + _evidence(batch["text"], seen, unseen) @ curve[1:]
+                raw = curve[0] + _evidence(batch["text"], ratios) @ curve[1:]
                 scores = 1 / (1 + np.exp(-np.clip(raw, -30, 30)))
             yield pa.record_batch([batch["doc_id"], pa.array(scores)], names=["doc_id", "score"])
 
