@@ -3,6 +3,9 @@
 Every stage takes ``(spark, docs, tables_dir)`` and returns the documents that it
 keeps, with all their columns.  Each result is written as Parquet and read again
 by the next stage, so a lost executor costs one stage at most.
+
+Documents are told apart by ``doc_id``: rows that share one stay or go together, and
+rows without one stay until the mix.  An empty table gives an empty table.
 """
 
 from __future__ import annotations
@@ -26,7 +29,10 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in no language that the collection has labels for."""
+    """Drop documents in no language that the collection has labels for.
+
+    Those without text, or without a letter in it, are in none.
+    """
     evidence = docs.select(
         F.col("doc_id").alias("id"), "text", F.col("lang").alias("declared"),
         F.lit(None).cast("string").alias("suffix"), F.col("source").alias("host"),
@@ -36,22 +42,25 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the fullest of the documents with equal text."""
+    """Keep the fullest of the documents with equal text, which may be none at all."""
     return _without(docs, exact_duplicates(docs).where("NOT kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates; texts without words have none."""
     return _without(docs, near_duplicate_groups(docs).where("NOT kept"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that contain an item of the benchmark."""
+    """Drop documents that contain an item of the benchmark; items without words are in none."""
     return _without(docs, benchmark_leaks(docs, load_table(spark, tables_dir, "benchmark")))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeat or leave out documents until their sources have the wanted shares."""
+    """Repeat or leave out documents until their sources have the wanted shares.
+
+    Documents without words add nothing to a share and aren't taken.
+    """
     return mixed_documents(docs)
 
 
