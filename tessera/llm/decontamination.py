@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.words import prefix_sums, slices, span_hashes, word_hashes
+from tessera.llm.words import SMALL_SLICE_BYTES, prefix_sums, slices, span_hashes, word_hashes
 from tessera.session import shared_dir
 
 #: Edits allowed, in percent of an item's words.
@@ -152,7 +152,7 @@ def _finder(items: pa.Table):
                 yield np.unique(np.stack([doc, item, at // reach[item]])[:, enough], axis=1).T
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (piece for whole in batches for piece in slices(whole, "text")):
+        for batch in (piece for whole in batches for piece in slices(whole, "text", SMALL_SLICE_BYTES)):
             text, edges = word_hashes(batch["text"], fold_case=True)
             rows = []
             for own, item, stretch in (row for found in places(text, edges) for row in found):

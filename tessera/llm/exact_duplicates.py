@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm import fuse_filter
-from tessera.llm.words import slices
+from tessera.llm.words import SMALL_SLICE_BYTES, slices
 from tessera.session import shared_dir
 
 #: Digests that a shard of a snapshot holds on average.
@@ -124,7 +124,7 @@ def _keyed(groups: DataFrame, shards: int) -> DataFrame:
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in (piece for whole in batches for piece in slices(whole, "text")):
+    for batch in (piece for whole in batches for piece in slices(whole, "text", SMALL_SLICE_BYTES)):
         texts = pc.fill_null(batch["text"], "")
         packed = [
             hashlib.sha256(text.as_buffer().to_pybytes().translate(None, _WHITE_SPACE)).digest()

@@ -18,7 +18,7 @@ import pyarrow.compute
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.words import slices, text_bytes
+from tessera.llm.words import SMALL_SLICE_BYTES, slices, text_bytes
 from tessera.operators.joins import attach
 from tessera.session import shared_dir
 
@@ -53,7 +53,7 @@ def train_languages(texts: DataFrame) -> dict[str, np.ndarray]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
-        for batch in (piece for whole in batches for piece in slices(whole, "text")):
+        for batch in (piece for whole in batches for piece in slices(whole, "text", SMALL_SLICE_BYTES)):
             for lang in batch["lang"].unique().to_pylist():
                 rows = batch.filter(pa.compute.equal(batch["lang"], lang))
                 found = np.bincount(_triples(text_bytes(rows["text"])[0]), minlength=CELLS)
@@ -161,7 +161,7 @@ def _likelihoods(table: np.ndarray):
     even = -np.log(CELLS)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (piece for whole in batches for piece in slices(whole, "text")):
+        for batch in (piece for whole in batches for piece in slices(whole, "text", SMALL_SLICE_BYTES)):
             data, edges = text_bytes(batch["text"])
             cells, size = _triples(data), np.diff(edges)
             full = np.flatnonzero(size)

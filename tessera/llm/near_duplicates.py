@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.words import mix, shingles, signed, slices, word_hashes
+from tessera.llm.words import SMALL_SLICE_BYTES, mix, shingles, signed, slices, word_hashes
 from tessera.operators.graph import components
 from tessera.operators.joins import bounded_side, stored
 from tessera.session import shared_dir
@@ -274,7 +274,7 @@ def _distinct(values: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seeds = mix(np.arange(1, COLLECTIONS * HASHES_PER_COLLECTION + 1, dtype=np.uint64))
-    for batch in (piece for whole in batches for piece in slices(whole, "text")):
+    for batch in (piece for whole in batches for piece in slices(whole, "text", SMALL_SLICE_BYTES)):
         sets, edges = _distinct(*shingles(*word_hashes(batch["text"]), SHINGLE_WORDS))
         full = np.flatnonzero(np.diff(edges))
         starts = edges[full]
@@ -300,7 +300,7 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _packed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in (piece for whole in batches for piece in slices(whole, "text")):
+    for batch in (piece for whole in batches for piece in slices(whole, "text", SMALL_SLICE_BYTES)):
         sets, edges = _distinct(*shingles(*word_hashes(batch["text"]), SHINGLE_WORDS))
         packed = [sets[a:b].tobytes() for a, b in zip(edges, edges[1:], strict=False)]
         yield pa.record_batch(

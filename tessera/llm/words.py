@@ -18,6 +18,9 @@ import pyarrow.compute as pc
 
 #: Bytes of text that a step works on; longer texts are still taken whole.
 SLICE_BYTES = 4 << 20
+#: The same for steps that run one after another in the same workers, which keep what
+#: they once took.
+SMALL_SLICE_BYTES = 1 << 20
 _BLOCK = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _SPACES = [0x20, *range(0x09, 0x0E)]
@@ -51,10 +54,10 @@ def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     return _tables["up"], _tables["down"]
 
 
-def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that each piece holds about ``SLICE_BYTES`` of text."""
+def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that each piece holds about ``limit`` bytes of text."""
     size = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
-    piece = np.cumsum(size, dtype=np.int64) // SLICE_BYTES
+    piece = np.cumsum(size, dtype=np.int64) // limit
     cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1), batch.num_rows]
     for start, stop in zip(cuts, cuts[1:], strict=False):
         if stop > start:
