@@ -4,15 +4,15 @@ The probability of a word after another comes from how often the pair occurs,
 reduced by Good-Turing discounts.  What the discounts free goes to the words not
 seen there, in proportion to their own probabilities; each word's backoff weight
 makes its distribution sum to one exactly.  Words are backed off to in the same
-way, down to words that were never seen.  As Katz proposed, a pair seen only once
-counts as unseen: its share is left to the backoff.
-
-Counts cover the whole training part and lie in tables partitioned by the order of
-their n-grams, which grow with the corpus.  A text's score is a sum of two kinds of
-terms: each word has one, as if it and its successor were backed off to, and each
-known pair has a gain over that.  Terms of the ``HEAD`` most frequent words and pairs
-are sent to all tasks; all others are joined from the tables.  Where the line between
-them runs changes the cost, never a score.
+way, down to words that were never seen.
+
+Counts cover the whole training part, pairs seen once included, and lie in tables
+partitioned by the order of their n-grams, which grow with the corpus.  A text's score
+is a sum of two kinds of terms: each word has one, as if it and its successor were
+backed off to, and each known pair has a gain over that.  Terms of the ``HEAD`` most
+frequent words and pairs are sent to all tasks.  For all others, blocks of texts ask
+the buckets that the terms are dealt into, and add up the answers.  Where the line
+between them runs changes the cost, never a score.
 """
 
 from __future__ import annotations
@@ -22,14 +22,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.packed import deal, gathered, pack, unpack
 from tessera.llm.words import mix, slices, word_hashes
 from tessera.session import fresh_dir
 
 #: Words, and pairs, whose terms every task holds at most.
-HEAD = 1 << 18
+HEAD = 1 << 17
+#: Training tokens for each bucket of terms, which a task holds whole.
+BUCKET_TOKENS = 1 << 21
+#: Bytes of text whose pairs are counted, and asked for, together.
+BLOCK_BYTES = 8 << 20
 #: Counts above this are reliable and not discounted.
 RELIABLE = 5
 #: Word hashes have the top bit set: as ``long`` they are negative, unlike the places
@@ -40,8 +46,10 @@ END = np.uint64(1) | _RARE
 #: Bits of a frequent word's place within a pair's key.
 PLACE_BITS = 20
 
-_ASKED = ("row long, key long, text struct<doc_id: long, held_out: boolean,"
-          " n_tokens: long, n_known: long, base: double, score: double>")
+_SCORED = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
+_ASKED = ("bucket long, size long, key binary, text binary, block long,"
+          f" texts array<struct<{_SCORED.replace(' ', ': ').replace(',: ', ', ')}>>")
+_ANSWERED = _ASKED.replace("bucket long, ", "").replace("key binary", "known binary, base binary, gain binary")
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -153,10 +161,8 @@ def score_texts(docs: DataFrame, held_out: Column, head: int = HEAD) -> DataFram
 
     counts = stored("n=1", training.mapInArrow(_word_counts, "gram long, count long")
                     .groupBy("gram").agg(F.sum("count").alias("count")))
-    tokens, distinct, ends = counts.agg(
-        F.coalesce(F.sum("count"), F.lit(0)), F.count("*"),
-        F.coalesce(F.sum(F.when(F.col("gram") == int(END.view(np.int64)), F.col("count"))), F.lit(0)),
-    ).first()
+    tokens, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    buckets = 1 + tokens // BUCKET_TOKENS
     room = tokens + 0.5 * (distinct + 1)
     of_words = _counts_of_counts(counts)
     factors = good_turing(of_words)
@@ -178,59 +184,49 @@ def score_texts(docs: DataFrame, held_out: Column, head: int = HEAD) -> DataFram
     words = words.where(F.col("count") < least).withColumnRenamed("gram", "code").unionByName(
         spark.createDataFrame(places, "count long, single double, base double, code long"))
 
-    # A key tells both places; only pairs with a rare word carry their words.
     pairs = stored("n=2", training.mapInArrow(
-        _pair_counts(grams), "key long, before long, after long, count long")
-        .groupBy("key", "before", "after").agg(F.sum("count").alias("count")).where("count > 1")
-        .withColumn("before", F.coalesce("before", F.shiftright("key", PLACE_BITS)))
-        .withColumn("after", F.coalesce("after", F.col("key").bitwiseAND((1 << PLACE_BITS) - 1))))
-    repeated = pairs.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
-    own = _discounted("pairs", good_turing(
-        _counts_of_counts(pairs) | {1: tokens - ends - repeated}))
-    # Words of repeated pairs are repeated themselves.
-    repeated_words = words.where("count > 1")
+        _pair_counts(grams, buckets),
+        "bucket long, size long, key binary, count binary, before binary, after binary")
+        .groupBy("bucket").applyInArrow(_merged, "before long, after long, count long"))
+    own = _discounted("pairs", good_turing(_counts_of_counts(pairs)))
     rated = _attach(pairs.withColumnRenamed("count", "pairs"), "after",
-                    repeated_words.select("code", "single")).withColumn("own", own)
+                    words.select("code", "single")).withColumn("own", own)
     contexts = stored("contexts", _backoff(_attach(
         rated.groupBy("before").agg(F.sum("own").alias("given"),
                                     F.sum(F.pow(F.lit(10.0), "single")).alias("others")),
-        "before", repeated_words.select("code", "count"))))
-    frequent = (F.col("pairs") >= _frequent(pairs, head)) & (F.col("key") >= 0)
-    gains = stored("gains", _attach(rated, "before", contexts.withColumnRenamed("before", "code"))
-                   .select("key", frequent.alias("frequent"),
-                           (F.log10("own") + F.col("step") - F.col("single")).cast("float").alias("gain")))
+        "before", words.select("code", "count"))))
 
+    def gains(chosen: Column) -> DataFrame:
+        return _attach(rated.where(chosen), "before", contexts.withColumnRenamed("before", "code")).select(
+            "before", "after", (F.log10("own") + F.col("step") - F.col("single")).alias("gain"),
+            F.lit(0).cast("long").alias("count"))
+
+    frequent = (F.col("pairs") >= _frequent(pairs, head)) & (F.col("before") >= 0) & (F.col("after") >= 0)
     backoff = np.zeros(len(grams))
     weights = contexts.where("before >= 0").select("before", "backoff").toArrow()
     backoff[np.array(weights["before"], np.int64)] = np.array(weights["backoff"], float)
-    best = gains.where("frequent").select("key", "gain").toArrow()
-    order = np.argsort(np.array(best["key"], np.int64))
+    best = gains(frequent).toArrow()
+    keys = pair_keys(np.array(best["before"], np.int64), np.array(best["after"], np.int64))
+    order = np.argsort(keys)
     unknown_base = float(np.log10(0.5 / room))
     terms = FrequentTerms(
         grams, np.array(top["base"], float), np.array(top["single"], float) + backoff,
-        np.array(best["key"], np.int64)[order], np.array(best["gain"], float)[order],
+        keys[order], np.array(best["gain"], float)[order],
         unknown_base, unknown)
 
     # Rare words count as unknown at first; their rows hold the difference.
-    rest = gains.where("NOT frequent").select("key", "gain", F.lit(None).cast("long").alias("count"))
-    rest = rest.union(
+    rest = gains(~frequent).union(
         counts.where(F.col("count") < least)
         .join(contexts.where("before < 0"), F.col("gram") == F.col("before"), "left")
-        .select("gram", (single + F.coalesce("backoff", F.lit(0.0)) - unknown).cast("float"), "count"))
-    asked = texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(_ask(terms), _ASKED)
+        .select(F.lit(0).cast("long"), "gram", single + F.coalesce("backoff", F.lit(0.0)) - unknown, "count"))
+    model = rest.mapInArrow(_dealt_terms(buckets),
+                            "bucket long, size long, key binary, gain binary, count binary")
+    asked = texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(_ask(terms, buckets), _ASKED)
     return (
-        asked.join(rest, "key", "left")
-        .groupBy("row")
-        .agg(
-            F.max("text.doc_id").alias("doc_id"),
-            F.max("text.held_out").alias("held_out"),
-            F.max("text.n_tokens").alias("n_tokens"),
-            (F.max("text.n_known") + F.count("count")).alias("n_known"),
-            F.lit(tokens).cast("long").alias("train_tokens"),
-            F.sum(F.coalesce("text.base", base - unknown_base, F.lit(0.0))).alias("base_score"),
-            F.sum(F.coalesce("text.score", "gain", F.lit(0.0))).alias("score"),
-        )
-        .drop("row")
+        asked.groupBy("bucket").cogroup(model.groupBy("bucket")).applyInArrow(_answer, _ANSWERED)
+        .groupBy("block").applyInArrow(_totals, _SCORED)
+        .select("doc_id", "held_out", "n_tokens", "n_known",
+                F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
     )
 
 
@@ -256,54 +252,123 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                               names=["gram", "count"])
 
 
-def _pair_counts(words: np.ndarray):
-    """Counts pairs of neighbours within texts."""
+def _neighbours(code: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Where ``code`` has a token that another one precedes in its text."""
+    paired = np.ones(len(code), bool)
+    paired[first[:-1]] = False
+    return np.flatnonzero(paired)
+
+
+def _pair_counts(words: np.ndarray, buckets: int):
+    """Counts pairs of neighbours within texts; pairs with a rare word carry their words."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (piece for whole in batches for piece in slices(whole, "text")):
+        for batch in (piece for whole in batches for piece in slices(whole, "text", BLOCK_BYTES)):
             tokens, first = _tokens(batch["text"])
             code = codes(words, tokens)
-            inside = np.ones(len(tokens), bool)
-            inside[first[:-1]] = False
-            before, after = code[:-1][inside[1:]], code[1:][inside[1:]]
-            keys, at, counts = np.unique(pair_keys(before, after), return_index=True, return_counts=True)
-            placed = keys >= 0
-            yield pa.record_batch(
-                [pa.array(keys), pa.array(before[at], mask=placed), pa.array(after[at], mask=placed),
-                 pa.array(counts)], names=["key", "before", "after", "count"])
+            after = _neighbours(code, first)
+            keys, at, counts = np.unique(pair_keys(code[after - 1], code[after]),
+                                         return_index=True, return_counts=True)
+            at, rare = after[at], keys < 0
+            yield deal(keys, buckets, count=counts, before=code[at - 1] * rare, after=code[at] * rare)
 
     return count
 
 
-def _ask(model: FrequentTerms):
-    """Adds up a text's frequent terms and asks for the others, a row for each."""
+def _merged(blocks: pa.Table) -> pa.Table:
+    """The pairs of a bucket, each with its count in the whole training part."""
+    sizes = blocks["size"].to_pylist()
+    keys, first, at = np.unique(unpack(blocks["key"], sizes), return_index=True, return_inverse=True)
+    counts = np.bincount(at, unpack(blocks["count"], sizes), len(keys)).astype(np.int64)
+    before = np.where(keys < 0, unpack(blocks["before"], sizes)[first], keys >> PLACE_BITS)
+    after = np.where(keys < 0, unpack(blocks["after"], sizes)[first], keys & ((1 << PLACE_BITS) - 1))
+    return pa.table({"before": before, "after": after, "count": counts})
+
+
+def _dealt_terms(buckets: int):
+    """Deals gains of pairs, and terms of rare words (with a ``count``), into buckets."""
+    def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in gathered(batches):
+            before, after, count = (np.array(rows[c], np.int64) for c in ("before", "after", "count"))
+            key = np.where(count > 0, after, pair_keys(before, after))
+            yield deal(key, buckets, gain=np.array(rows["gain"], float), count=count)
+
+    return terms
+
+
+def _ask(model: FrequentTerms, buckets: int):
+    """Adds up the frequent terms of a block of texts, and asks each bucket for others."""
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (piece for whole in batches for piece in slices(whole, "text")):
+        for batch in (piece for whole in batches for piece in slices(whole, "text", BLOCK_BYTES)):
             tokens, first = _tokens(batch["text"])
             starts, code = first[:-1], codes(model.words, tokens)
-            row = np.repeat(np.array(batch["row"], np.int64), np.diff(first))
+            text = np.repeat(np.arange(batch.num_rows), np.diff(first))
             known = code >= 0
             base = np.full(len(code), model.unknown_base)
             score = np.full(len(code), model.unknown_term)
             base[known], score[known] = model.base[code[known]], model.terms[code[known]]
-            before = np.concatenate([[0], code[:-1]])
-            paired = np.ones(len(code), bool)
-            paired[starts] = False
-            pairs = pair_keys(before, code)
+            after = _neighbours(code, first)
+            pairs = pair_keys(code[after - 1], code[after])
             at = _find(model.pairs, pairs)
-            hit = paired & (at >= 0)
-            score[hit] += model.gains[at[hit]]
-            paired &= ~hit
-            text = pa.StructArray.from_arrays(
+            score[after[at >= 0]] += model.gains[at[at >= 0]]
+            asked = deal(np.concatenate([code[~known], pairs[at < 0]]), buckets,
+                         text=np.concatenate([text[~known], text[after[at < 0]]]))
+            block = batch["row"][0]
+            yield pa.record_batch([*asked.columns, pa.repeat(block, asked.num_rows),
+                                   pa.nulls(asked.num_rows, _texts_type)], names=_ask_names)
+            texts = pa.StructArray.from_arrays(
                 [batch["doc_id"], batch["held_out"], pa.array(np.diff(first)),
                  pa.array(np.add.reduceat(known.astype(np.int64), starts)),
                  pa.array(np.add.reduceat(base, starts)), pa.array(np.add.reduceat(score, starts))],
-                names=["doc_id", "held_out", "n_tokens", "n_known", "base", "score"])
-            # No n-gram has a text's key, and different keys spread the texts.
-            yield pa.record_batch([batch["row"], pa.array(-2 - row[starts]), text],
-                                  names=["row", "key", "text"])
-            keys = np.concatenate([code[~known], pairs[paired]])
-            rows = np.concatenate([row[~known], row[paired]])
-            yield pa.record_batch([pa.array(rows), pa.array(keys), pa.nulls(len(keys), text.type)],
-                                  names=["row", "key", "text"])
+                fields=list(_texts_type.value_type))
+            # The texts' own sums pass through any bucket on their way to the answers.
+            yield pa.record_batch(
+                [pa.array([block.as_py() % buckets]), pa.array([0]), *[pa.nulls(1, pa.binary())] * 2,
+                 pa.repeat(block, 1), pa.ListArray.from_arrays([0, len(texts)], texts, _texts_type)],
+                names=_ask_names)
 
     return ask
+
+
+_ask_names = ["bucket", "size", "key", "text", "block", "texts"]
+_texts_type = pa.list_(pa.struct([
+    ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()),
+    ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())]))
+
+
+def _answer(asked: pa.Table, terms: pa.Table) -> pa.Table:
+    """What the terms of one bucket add to each text of the blocks that asked."""
+    sizes = terms["size"].to_pylist()
+    keys = unpack(terms["key"], sizes)
+    order = np.argsort(keys)
+    keys, gains = keys[order], unpack(terms["gain"], sizes, float)[order]
+    counts = unpack(terms["count"], sizes)[order]
+    answers = []
+    for i, size in enumerate(asked["size"].to_pylist()):
+        answer = {"size": 0, "block": asked["block"][i].as_py()}
+        if size:
+            at = _find(keys, unpack(asked["key"][i : i + 1], [size]))
+            hit = at >= 0
+            text, at = unpack(asked["text"][i : i + 1], [size])[hit], at[hit]
+            text, place = np.unique(text, return_inverse=True)
+            answer |= {"size": len(text), "text": pack(text)} | {
+                name: pack(np.bincount(place, values, len(text))) for name, values in (
+                    ("known", counts[at] > 0), ("base", np.log10(2 * counts[at] + 1)), ("gain", gains[at]))}
+        answers.append(answer)
+    table = pa.Table.from_pylist(answers, pa.schema(
+        [("size", pa.int64()), *[(c, pa.binary()) for c in ("known", "base", "gain", "text")], ("block", pa.int64())]))
+    return table.append_column("texts", asked["texts"])
+
+
+def _totals(answers: pa.Table) -> pa.Table:
+    """A block's texts with all that the buckets answered."""
+    texts = pa.Table.from_struct_array(pa.chunked_array(
+        [chunk.flatten() for chunk in answers["texts"].chunks], _texts_type.value_type))
+    answers = answers.filter(pc.greater(answers["size"], 0))
+    sizes = answers["size"].to_pylist()
+    text = unpack(answers["text"], sizes)
+    for total, name in (("n_known", "known"), ("base_score", "base"), ("score", "gain")):
+        at = texts.column_names.index(total)
+        added = np.bincount(text, unpack(answers[name], sizes, float), texts.num_rows)
+        whole = np.array(texts[total]) + added.astype(np.array(texts[total]).dtype)
+        texts = texts.set_column(at, total, pa.array(whole))
+    return texts

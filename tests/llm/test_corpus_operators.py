@@ -310,7 +310,7 @@ def katz(training: list[list[str]]):
         return own(words[word], of_words) / total * (1 - spare) if word in words else max(freed, spare) / once
 
     def chance(before, word):
-        known = {b: own(c, of_pairs) for (a, b), c in pairs.items() if a == before and c > 1}
+        known = {b: own(c, of_pairs) for (a, b), c in pairs.items() if a == before}
         if not known:
             return single(word)
         left = max(1 - sum(known.values()) / words[before], 1 / (words[before] + 1))
