@@ -31,7 +31,7 @@ from tessera.llm.words import mix, slices, word_hashes
 from tessera.session import fresh_dir
 
 #: Words, and pairs, whose terms every task holds at most.
-HEAD = 1 << 17
+HEAD = 1 << 18
 #: Training tokens for each bucket of terms, which a task holds whole.
 BUCKET_TOKENS = 1 << 21
 #: Bytes of text whose pairs are counted, and asked for, together.
@@ -83,6 +83,19 @@ class FrequentTerms:
     unknown_term: float
 
 
+@dataclass
+class PairRates:
+    """What gives the gain of a pair of frequent words from its count."""
+
+    factors: np.ndarray
+    step: np.ndarray
+    single: np.ndarray
+
+    def gains(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        own = counts * np.where(counts <= RELIABLE, self.factors[np.minimum(counts, RELIABLE)], 1.0)
+        return np.log10(own) + self.step[keys >> PLACE_BITS] - self.single[keys & ((1 << PLACE_BITS) - 1)]
+
+
 def pair_keys(before: np.ndarray, after: np.ndarray) -> np.ndarray:
     """One number for each pair: both places if it has them, or else a hash."""
     hashed = mix(before.view(np.uint64) * np.uint64(3) + after.view(np.uint64)) | _RARE
@@ -156,7 +169,7 @@ def score_texts(docs: DataFrame, held_out: Column, head: int = HEAD) -> DataFram
     training = texts.where("NOT held_out").select("text")
 
     def stored(name: str, rows: DataFrame) -> DataFrame:
-        rows.write.parquet(f"{folder}/{name}")
+        rows.write.option("compression", "zstd").parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
     counts = stored("n=1", training.mapInArrow(_word_counts, "gram long, count long")
@@ -186,9 +199,10 @@ def score_texts(docs: DataFrame, held_out: Column, head: int = HEAD) -> DataFram
 
     pairs = stored("n=2", training.mapInArrow(
         _pair_counts(grams, buckets),
-        "bucket long, size long, key binary, count binary, before binary, after binary")
+        "bucket long, size long, before binary, after binary, count binary")
         .groupBy("bucket").applyInArrow(_merged, "before long, after long, count long"))
-    own = _discounted("pairs", good_turing(_counts_of_counts(pairs)))
+    of_pairs = good_turing(_counts_of_counts(pairs))
+    own = _discounted("pairs", of_pairs)
     rated = _attach(pairs.withColumnRenamed("count", "pairs"), "after",
                     words.select("code", "single")).withColumn("own", own)
     contexts = stored("contexts", _backoff(_attach(
@@ -196,34 +210,38 @@ def score_texts(docs: DataFrame, held_out: Column, head: int = HEAD) -> DataFram
                                     F.sum(F.pow(F.lit(10.0), "single")).alias("others")),
         "before", words.select("code", "count"))))
 
-    def gains(chosen: Column) -> DataFrame:
-        return _attach(rated.where(chosen), "before", contexts.withColumnRenamed("before", "code")).select(
-            "before", "after", (F.log10("own") + F.col("step") - F.col("single")).alias("gain"),
-            F.lit(0).cast("long").alias("count"))
-
-    frequent = (F.col("pairs") >= _frequent(pairs, head)) & (F.col("before") >= 0) & (F.col("after") >= 0)
-    backoff = np.zeros(len(grams))
-    weights = contexts.where("before >= 0").select("before", "backoff").toArrow()
+    backoff, step = np.zeros(len(grams)), np.zeros(len(grams))
+    weights = contexts.where("before >= 0").select("before", "backoff", "step").toArrow()
     backoff[np.array(weights["before"], np.int64)] = np.array(weights["backoff"], float)
-    best = gains(frequent).toArrow()
-    keys = pair_keys(np.array(best["before"], np.int64), np.array(best["after"], np.int64))
+    step[np.array(weights["before"], np.int64)] = np.array(weights["step"], float)
+    rates = PairRates(of_pairs, step, np.array(top["single"], float))
+    placed = (F.col("before") >= 0) & (F.col("after") >= 0)
+    often = _frequent(pairs, head)
+    best = pairs.where(placed & (F.col("count") >= often)).toArrow()
+    keys = np.array(best["before"], np.int64) << PLACE_BITS | np.array(best["after"], np.int64)
     order = np.argsort(keys)
     unknown_base = float(np.log10(0.5 / room))
     terms = FrequentTerms(
         grams, np.array(top["base"], float), np.array(top["single"], float) + backoff,
-        keys[order], np.array(best["gain"], float)[order],
+        keys[order], rates.gains(keys, np.array(best["count"], np.int64))[order],
         unknown_base, unknown)
 
     # Rare words count as unknown at first; their rows hold the difference.
-    rest = gains(~frequent).union(
-        counts.where(F.col("count") < least)
-        .join(contexts.where("before < 0"), F.col("gram") == F.col("before"), "left")
-        .select(F.lit(0).cast("long"), "gram", single + F.coalesce("backoff", F.lit(0.0)) - unknown, "count"))
+    none = F.lit(0).cast("long").alias("count")
+    rest = (
+        pairs.where(placed & (F.col("count") < often)).select("before", "after", F.lit(0.0).alias("gain"), "count")
+        .union(_attach(rated.where(~placed), "before", contexts.withColumnRenamed("before", "code"))
+               .select("before", "after", F.log10("own") + F.col("step") - F.col("single"), none))
+        .union(counts.where(F.col("count") < least)
+               .join(contexts.where("before < 0"), F.col("gram") == F.col("before"), "left")
+               .select(F.lit(None).cast("long"), "gram",
+                       single + F.coalesce("backoff", F.lit(0.0)) - unknown, "count"))
+    )
     model = rest.mapInArrow(_dealt_terms(buckets),
                             "bucket long, size long, key binary, gain binary, count binary")
     asked = texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(_ask(terms, buckets), _ASKED)
     return (
-        asked.groupBy("bucket").cogroup(model.groupBy("bucket")).applyInArrow(_answer, _ANSWERED)
+        asked.groupBy("bucket").cogroup(model.groupBy("bucket")).applyInArrow(_answer(rates), _ANSWERED)
         .groupBy("block").applyInArrow(_totals, _SCORED)
         .select("doc_id", "held_out", "n_tokens", "n_known",
                 F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
@@ -260,7 +278,7 @@ def _neighbours(code: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def _pair_counts(words: np.ndarray, buckets: int):
-    """Counts pairs of neighbours within texts; pairs with a rare word carry their words."""
+    """Counts pairs of neighbours within texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (piece for whole in batches for piece in slices(whole, "text", BLOCK_BYTES)):
             tokens, first = _tokens(batch["text"])
@@ -268,8 +286,7 @@ def _pair_counts(words: np.ndarray, buckets: int):
             after = _neighbours(code, first)
             keys, at, counts = np.unique(pair_keys(code[after - 1], code[after]),
                                          return_index=True, return_counts=True)
-            at, rare = after[at], keys < 0
-            yield deal(keys, buckets, count=counts, before=code[at - 1] * rare, after=code[at] * rare)
+            yield deal(keys, buckets, before=code[after[at] - 1], after=code[after[at]], count=counts)
 
     return count
 
@@ -277,20 +294,24 @@ def _pair_counts(words: np.ndarray, buckets: int):
 def _merged(blocks: pa.Table) -> pa.Table:
     """The pairs of a bucket, each with its count in the whole training part."""
     sizes = blocks["size"].to_pylist()
-    keys, first, at = np.unique(unpack(blocks["key"], sizes), return_index=True, return_inverse=True)
-    counts = np.bincount(at, unpack(blocks["count"], sizes), len(keys)).astype(np.int64)
-    before = np.where(keys < 0, unpack(blocks["before"], sizes)[first], keys >> PLACE_BITS)
-    after = np.where(keys < 0, unpack(blocks["after"], sizes)[first], keys & ((1 << PLACE_BITS) - 1))
-    return pa.table({"before": before, "after": after, "count": counts})
+    before, after = unpack(blocks["before"], sizes), unpack(blocks["after"], sizes)
+    _, first, at = np.unique(pair_keys(before, after), return_index=True, return_inverse=True)
+    counts = np.bincount(at, unpack(blocks["count"], sizes), len(first)).astype(np.int64)
+    return pa.table({"before": before[first], "after": after[first], "count": counts})
 
 
 def _dealt_terms(buckets: int):
-    """Deals gains of pairs, and terms of rare words (with a ``count``), into buckets."""
+    """Deals pairs, and rare words (without a word ``before``), into buckets.
+
+    Pairs of frequent words have a count, pairs with a rare one a gain, and words both.
+    """
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in gathered(batches):
-            before, after, count = (np.array(rows[c], np.int64) for c in ("before", "after", "count"))
-            key = np.where(count > 0, after, pair_keys(before, after))
-            yield deal(key, buckets, gain=np.array(rows["gain"], float), count=count)
+            after, alone = np.array(rows["after"], np.int64), np.array(pc.is_null(rows["before"]))
+            before = np.array(pc.fill_null(rows["before"], 0), np.int64)
+            key = np.where(alone, after, pair_keys(before, after))
+            yield deal(key, buckets, key=key, gain=np.array(rows["gain"], float),
+                       count=np.array(rows["count"], np.int64))
 
     return terms
 
@@ -310,7 +331,8 @@ def _ask(model: FrequentTerms, buckets: int):
             pairs = pair_keys(code[after - 1], code[after])
             at = _find(model.pairs, pairs)
             score[after[at >= 0]] += model.gains[at[at >= 0]]
-            asked = deal(np.concatenate([code[~known], pairs[at < 0]]), buckets,
+            wanted = np.concatenate([code[~known], pairs[at < 0]])
+            asked = deal(wanted, buckets, key=wanted,
                          text=np.concatenate([text[~known], text[after[at < 0]]]))
             block = batch["row"][0]
             yield pa.record_batch([*asked.columns, pa.repeat(block, asked.num_rows),
@@ -335,28 +357,34 @@ _texts_type = pa.list_(pa.struct([
     ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())]))
 
 
-def _answer(asked: pa.Table, terms: pa.Table) -> pa.Table:
+def _answer(rates: PairRates):
     """What the terms of one bucket add to each text of the blocks that asked."""
-    sizes = terms["size"].to_pylist()
-    keys = unpack(terms["key"], sizes)
-    order = np.argsort(keys)
-    keys, gains = keys[order], unpack(terms["gain"], sizes, float)[order]
-    counts = unpack(terms["count"], sizes)[order]
-    answers = []
-    for i, size in enumerate(asked["size"].to_pylist()):
-        answer = {"size": 0, "block": asked["block"][i].as_py()}
-        if size:
-            at = _find(keys, unpack(asked["key"][i : i + 1], [size]))
-            hit = at >= 0
-            text, at = unpack(asked["text"][i : i + 1], [size])[hit], at[hit]
-            text, place = np.unique(text, return_inverse=True)
-            answer |= {"size": len(text), "text": pack(text)} | {
-                name: pack(np.bincount(place, values, len(text))) for name, values in (
-                    ("known", counts[at] > 0), ("base", np.log10(2 * counts[at] + 1)), ("gain", gains[at]))}
-        answers.append(answer)
-    table = pa.Table.from_pylist(answers, pa.schema(
-        [("size", pa.int64()), *[(c, pa.binary()) for c in ("known", "base", "gain", "text")], ("block", pa.int64())]))
-    return table.append_column("texts", asked["texts"])
+    def answer_all(asked: pa.Table, terms: pa.Table) -> pa.Table:
+        sizes = terms["size"].to_pylist()
+        keys = unpack(terms["key"], sizes)
+        order = np.argsort(keys)
+        keys, gains = keys[order], unpack(terms["gain"], sizes, float)[order]
+        counts = unpack(terms["count"], sizes)[order]
+        placed = keys >= 0
+        gains[placed] = rates.gains(keys[placed], counts[placed])
+        counts[placed] = 0
+        answers = []
+        for i, size in enumerate(asked["size"].to_pylist()):
+            answer = {"size": 0, "block": asked["block"][i].as_py()}
+            if size:
+                at = _find(keys, unpack(asked["key"][i : i + 1], [size]))
+                hit = at >= 0
+                text, at = unpack(asked["text"][i : i + 1], [size])[hit], at[hit]
+                text, place = np.unique(text, return_inverse=True)
+                answer |= {"size": len(text), "text": pack(text)} | {
+                    name: pack(np.bincount(place, values, len(text))) for name, values in (
+                        ("known", counts[at] > 0), ("base", np.log10(2 * counts[at] + 1)), ("gain", gains[at]))}
+            answers.append(answer)
+        table = pa.Table.from_pylist(answers, pa.schema(
+            [("size", pa.int64()), *[(c, pa.binary()) for c in ("known", "base", "gain", "text")], ("block", pa.int64())]))
+        return table.append_column("texts", asked["texts"])
+
+    return answer_all
 
 
 def _totals(answers: pa.Table) -> pa.Table:
