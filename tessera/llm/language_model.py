@@ -34,7 +34,7 @@ from tessera.session import fresh_dir
 HEAD = 1 << 18
 #: Training tokens for each bucket of terms, which a task holds whole.
 BUCKET_TOKENS = 1 << 21
-#: Bytes of text whose pairs are counted, and asked for, together.
+#: Bytes of text whose words and pairs are counted, and asked for, together.
 BLOCK_BYTES = 8 << 20
 #: Counts above this are reliable and not discounted.
 RELIABLE = 5
@@ -227,15 +227,16 @@ def score_texts(docs: DataFrame, held_out: Column, head: int = HEAD) -> DataFram
         unknown_base, unknown)
 
     # Rare words count as unknown at first; their rows hold the difference.
+    # Every word has a successor, but for ends.
+    ends = counts.where((F.col("gram") == int(END.view(np.int64))) & (F.col("count") < least)).select(
+        "gram", F.lit(0.0), "count")
     none = F.lit(0).cast("long").alias("count")
     rest = (
         pairs.where(placed & (F.col("count") < often)).select("before", "after", F.lit(0.0).alias("gain"), "count")
         .union(_attach(rated.where(~placed), "before", contexts.withColumnRenamed("before", "code"))
                .select("before", "after", F.log10("own") + F.col("step") - F.col("single"), none))
-        .union(counts.where(F.col("count") < least)
-               .join(contexts.where("before < 0"), F.col("gram") == F.col("before"), "left")
-               .select(F.lit(None).cast("long"), "gram",
-                       single + F.coalesce("backoff", F.lit(0.0)) - unknown, "count"))
+        .union(contexts.select("before", "backoff", "count").where("before < 0")
+               .union(ends).select(F.lit(None).cast("long"), "before", single + F.col("backoff") - unknown, "count"))
     )
     model = rest.mapInArrow(_dealt_terms(buckets),
                             "bucket long, size long, key binary, gain binary, count binary")
@@ -259,12 +260,12 @@ def _backoff(contexts: DataFrame) -> DataFrame:
     return contexts.withColumn("left", left).select(
         "before",
         F.log10(F.col("left") / F.greatest(1 - F.col("others"), F.lit(1e-12))).alias("backoff"),
-        F.log10((1 - F.col("left")) / F.col("given")).alias("share"),
-    ).select("before", "backoff", (F.col("share") - F.col("backoff")).alias("step"))
+        F.log10((1 - F.col("left")) / F.col("given")).alias("share"), "count",
+    ).select("before", "count", "backoff", (F.col("share") - F.col("backoff")).alias("step"))
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in (piece for whole in batches for piece in slices(whole, "text")):
+    for batch in (piece for whole in batches for piece in slices(whole, "text", BLOCK_BYTES)):
         grams, counts = np.unique(_tokens(batch["text"])[0], return_counts=True)
         yield pa.record_batch([pa.array(grams.view(np.int64)), pa.array(counts)],
                               names=["gram", "count"])
