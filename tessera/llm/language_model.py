@@ -31,7 +31,7 @@ from tessera.llm.words import mix, slices, word_hashes
 from tessera.session import fresh_dir
 
 #: Words, and pairs, whose terms every task holds at most.
-HEAD = 1 << 18
+HEAD = 1 << 19
 #: Training tokens for each bucket of terms, which a task holds whole.
 BUCKET_TOKENS = 1 << 21
 #: Bytes of text whose words and pairs are counted, and asked for, together.
@@ -199,7 +199,7 @@ def score_texts(docs: DataFrame, held_out: Column, head: int = HEAD) -> DataFram
 
     pairs = stored("n=2", training.mapInArrow(
         _pair_counts(grams, buckets),
-        "bucket long, size long, before binary, after binary, count binary")
+        "bucket long, size long, pair binary, after binary, count binary")
         .groupBy("bucket").applyInArrow(_merged, "before long, after long, count long"))
     of_pairs = good_turing(_counts_of_counts(pairs))
     own = _discounted("pairs", of_pairs)
@@ -287,7 +287,10 @@ def _pair_counts(words: np.ndarray, buckets: int):
             after = _neighbours(code, first)
             keys, at, counts = np.unique(pair_keys(code[after - 1], code[after]),
                                          return_index=True, return_counts=True)
-            yield deal(keys, buckets, before=code[after[at] - 1], after=code[after[at]], count=counts)
+            # Pairs with a rare word send both words; for others the key tells them.
+            before, after = code[after[at] - 1], code[after[at]]
+            yield deal(keys, buckets, pair=np.where(keys < 0, before, keys),
+                       after=np.where(keys < 0, after, 0), count=counts)
 
     return count
 
@@ -295,7 +298,10 @@ def _pair_counts(words: np.ndarray, buckets: int):
 def _merged(blocks: pa.Table) -> pa.Table:
     """The pairs of a bucket, each with its count in the whole training part."""
     sizes = blocks["size"].to_pylist()
-    before, after = unpack(blocks["before"], sizes), unpack(blocks["after"], sizes)
+    before, after = unpack(blocks["pair"], sizes), unpack(blocks["after"], sizes)
+    placed = (before >= 0) & (after >= 0)
+    after[placed] = before[placed] & ((1 << PLACE_BITS) - 1)
+    before[placed] >>= PLACE_BITS
     _, first, at = np.unique(pair_keys(before, after), return_index=True, return_inverse=True)
     counts = np.bincount(at, unpack(blocks["count"], sizes), len(first)).astype(np.int64)
     return pa.table({"before": before[first], "after": after[first], "count": counts})
