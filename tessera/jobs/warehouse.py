@@ -39,7 +39,9 @@ def load_order_facts(
         "order_id", "order_date", "customer_id", "order_status", F.lit(True).alias("ordered")
     )
     catalog = products.select("product_id", "category", F.lit(True).alias("listed"))
-    judged = (
+    # Files tell how large the joined rows are, which sets the number of tasks that write them.
+    stored = fresh_dir(lines.sparkSession, "judged_lines")
+    (
         lines.repartition("order_id")
         .dropDuplicates(["order_id", "order_item_id"])
         .join(headers, "order_id", "left")
@@ -51,8 +53,9 @@ def load_order_facts(
             .when(F.col("quantity").isNull(), "no quantity")
             .when(F.col("unit_price").isNull(), "no price"),
         )
-        .checkpoint()
+        .write.parquet(stored)
     )
+    judged = lines.sparkSession.read.parquet(stored)
     usable = judged.where("reason IS NULL").select(
         "order_item_id", "order_id", "order_date", "customer_id", "order_status", "product_id",
         "category", "quantity", "unit_price",

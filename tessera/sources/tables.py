@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.ordering import number_rows
 
-#: Data that one task writes, and the tasks that a join's wild estimate may ask for.
+#: Data that one task writes, and the tasks that input of unknown size may ask for.
 WRITE_BYTES = 512 << 20
 MOST_TASKS = 200_000
 SAVE_MODES = ("overwrite", "append", "ignore", "error", "errorifexists")
@@ -20,10 +20,17 @@ def layout_partitions(df: DataFrame) -> int:
     """How many tasks write a laid-out table: one for each ``WRITE_BYTES`` that the
     optimizer expects of the input, at least the cluster's default parallelism.
 
+    A join is expected to hold as much as the tables it reads; the optimizer's own
+    estimate may be the product of their sizes.  A checkpoint keeps that estimate, so
+    joined rows are better stored as files before they are laid out.
+
     An explicit count keeps the planned range exchange as written; a fixed
     large count would have every task write a tiny file for small inputs.
     """
-    expected = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    plan = df._jdf.queryExecution().optimizedPlan()
+    leaves = plan.collectLeaves()
+    read = sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
+    expected = min(int(plan.stats().sizeInBytes()), read)
     least = df.sparkSession.sparkContext.defaultParallelism
     return max(least, min(expected // WRITE_BYTES, MOST_TASKS))
 

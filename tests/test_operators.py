@@ -336,6 +336,9 @@ def test_layout_partitions_follow_the_input(spark):
     large = spark.range(10**12)  # eight bytes a row; never computed
     assert layout_partitions(spark.range(10)) == spark.sparkContext.defaultParallelism
     assert layout_partitions(large) == 8 * 10**12 // WRITE_BYTES
+    some = spark.range(10**6)
+    joined = some.join(some.withColumnRenamed("id", "other"), F.col("id") == F.col("other"), "left")
+    assert layout_partitions(joined) == spark.sparkContext.defaultParallelism
 
 
 def test_xml_export_keeps_all_rows_of_a_shuffled_frame(spark, tmp_path):

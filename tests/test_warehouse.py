@@ -8,6 +8,7 @@ import pytest
 from tessera.jobs import crm, landing, loads, orders, policies, staff, warehouse
 from tessera.plans.maintenance import replace_days
 from tessera.session import fresh_dir, load_table
+from tessera.sources import tables
 from tessera.sources.tables import write_table
 from tessera.streaming.orders import start_hourly_orders, start_line_matches
 from tessera.streaming.sessions import start_sessions
@@ -54,6 +55,31 @@ def test_order_lines_are_in_one_table_after_repeated_loads(spark, sf_tiny):
         "unknown order", "unknown product", "no quantity", "no price"}
 
 
+def test_tasks_that_write_order_facts_follow_the_input(spark, monkeypatch):
+    stored = fresh_dir(spark, "shop")
+    day = dt.date(2026, 1, 1)
+    spark.range(100_000).selectExpr(
+        "id AS order_id", f"DATE '{day}' AS order_date", "uuid() AS customer_id", "'complete' AS order_status"
+    ).write.parquet(f"{stored}/orders")
+    spark.range(200_000).selectExpr(
+        "id AS order_item_id", "id div 2 AS order_id", "id % 5 AS product_id", "1 AS quantity", "rand() AS unit_price"
+    ).write.parquet(f"{stored}/lines")
+    products = spark.range(5).selectExpr("id AS product_id", "'toys' AS category")
+    counts = []
+
+    def counted(rows, count=tables.layout_partitions):
+        counts.append(count(rows))
+        return counts[-1]
+
+    monkeypatch.setattr(tables, "layout_partitions", counted)
+    run = uuid.uuid4().hex[:8]
+    warehouse.load_order_facts(
+        spark.read.parquet(f"{stored}/orders"), spark.read.parquet(f"{stored}/lines"), products,
+        f"facts_{run}", f"rest_{run}", fresh_dir(spark, "facts"))
+    assert counts == [spark.sparkContext.defaultParallelism]
+    assert spark.table(f"facts_{run}").count() == 200_000
+
+
 def test_history_is_the_same_for_drops_in_any_order(spark, sf_tiny):
     feed = load_table(spark, sf_tiny, "employee_feed")
     folder, run = fresh_dir(spark, "history"), uuid.uuid4().hex[:8]
