@@ -7,6 +7,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators import typos
 from tessera.operators.asof import as_of_join
 from tessera.operators.reconcile import differing_keys
 from tessera.operators.sequences import quantiles_by_key
@@ -53,6 +54,19 @@ def test_one_edit_pairs_match_brute_force(spark):
     assert len(got) == len(set(got)) and set(got) == want
 
 
+def test_one_edit_pairs_send_packed_hashes_in_many_buckets(spark, monkeypatch):
+    monkeypatch.setattr(typos, "BUCKET_HASHES", 100)
+    chance = random.Random(6)
+    left, right = (["".join(chance.choices("abc", k=chance.randint(3, 6))) for _ in range(100)] for _ in range(2))
+    frames = [spark.createDataFrame([(t,) for t in side], "t string").toDF(name) for side, name in ((left, "l"), (right, "r"))]
+    pairs = one_edit_pairs(*frames, "l", "r")
+    # A row for each character of each text would be many times the input.
+    assert "Generate" not in pairs._jdf.queryExecution().toString()
+    want = {(a, b, edits(a, b)) for a in left for b in right if edits(a, b) <= 1}
+    assert sorted(tuple(r) for r in pairs.collect()) == sorted(want)
+    assert one_edit_pairs(frames[0].limit(0), frames[1], "l", "r").count() == 0
+
+
 def test_differing_keys(spark):
     ours = [("a", 1, None), ("a", 1, None), ("b", 2, "x"), ("c", 3, ""), ("d", None, "x"), ("same", 1, "y"), (None, 1, "z")]
     theirs = [("a", 1, None), ("b", 2, "x"), ("b", 2, "x"), ("c", 3, None), ("e", 1, "x"), ("same", 1, "y"), (None, 1, "z")]
