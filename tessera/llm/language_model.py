@@ -194,8 +194,10 @@ def score_texts(docs: DataFrame, held_out: Column, head: int = HEAD) -> DataFram
     top = top.take(pa.array(np.argsort(np.array(top["gram"], np.int64).view(np.uint64))))
     grams = np.array(top["gram"], np.int64).view(np.uint64)
     places = top.drop_columns("gram").append_column("code", pa.array(np.arange(len(grams))))
-    words = words.where(F.col("count") < least).withColumnRenamed("gram", "code").unionByName(
-        spark.createDataFrame(places, "count long, single double, base double, code long"))
+    # They are read from a file, as plans would otherwise hold copies of them in the driver.
+    words = words.where(F.col("count") < least).withColumnRenamed("gram", "code").unionByName(stored(
+        "places", spark.createDataFrame(places, "count long, single double, base double, code long")))
+    del places
 
     pairs = stored("n=2", training.mapInArrow(
         _pair_counts(grams, buckets),

@@ -338,6 +338,13 @@ def test_language_model_matches_its_definition(spark, head):
     assert {r.doc_id: r.score for r in got} == pytest.approx(want)
 
 
+def test_language_model_keeps_no_words_in_its_plan(spark):
+    docs = spark.range(20).selectExpr("id AS doc_id", "concat('some words of text ', id % 3) AS text")
+    plan = language_model.score_texts(docs, F.col("doc_id") % 4 == 0)._jdf.queryExecution().toString()
+    # Rows inside a plan lie in the driver, once for each copy of the plan.
+    assert "LocalRelation" not in plan and "LocalTableScan" not in plan and "LogicalRDD" not in plan
+
+
 def test_language_model_counts_match(docs, rows, empty):
     held = F.col("doc_id") % 5 == 1
     got = {r.doc_id: r for r in language_model.score_texts(docs, held).collect()}
