@@ -141,18 +141,6 @@ def _frequent(counts: DataFrame, limit: int) -> int:
     return least
 
 
-def _attach(rows: DataFrame, column: str, words: DataFrame) -> DataFrame:
-    """Join ``words`` (``code`` and more) by ``column``.
-
-    Frequent words, whose codes are places and at most ``HEAD``, are broadcast, as
-    they may hold a large part of the rows.
-    """
-    same = F.col(column) == F.col("code")
-    frequent = rows.where(F.col(column) >= 0).join(F.broadcast(words.where("code >= 0")), same)
-    rare = rows.where(F.col(column) < 0).join(words.where("code < 0"), same)
-    return frequent.union(rare).drop("code")
-
-
 def score_texts(docs: DataFrame, held_out: Column, head: int = HEAD) -> DataFrame:
     """Score ``docs`` (``doc_id``, ``text``), learning from rows that aren't ``held_out``.
 
@@ -190,33 +178,33 @@ def score_texts(docs: DataFrame, held_out: Column, head: int = HEAD) -> DataFram
     # Frequent words are named by their place from here on.
     words = counts.withColumn("single", single).withColumn("base", base)
     least = _frequent(counts, head)
-    top = words.where(F.col("count") >= least).toArrow().combine_chunks()
+    top = words.where(F.col("count") >= least).select("gram", "single", "base").toArrow().combine_chunks()
     top = top.take(pa.array(np.argsort(np.array(top["gram"], np.int64).view(np.uint64))))
     grams = np.array(top["gram"], np.int64).view(np.uint64)
-    places = top.drop_columns("gram").append_column("code", pa.array(np.arange(len(grams))))
-    # They are read from a file, as plans would otherwise hold copies of them in the driver.
-    words = words.where(F.col("count") < least).withColumnRenamed("gram", "code").unionByName(stored(
-        "places", spark.createDataFrame(places, "count long, single double, base double, code long")))
-    del places
+    singles = np.array(top["single"], float)
 
+    # Tasks look up frequent words in arrays.  A broadcast join would build a table of
+    # them in the driver each time, and in an ordinary one they'd hold most rows.
     pairs = stored("n=2", training.mapInArrow(
         _pair_counts(grams, buckets),
         "bucket long, size long, pair binary, after binary, count binary")
-        .groupBy("bucket").applyInArrow(_merged, "before long, after long, count long"))
+        .groupBy("bucket").applyInArrow(
+            _merged(singles), "before long, after long, count long, single double"))
     of_pairs = good_turing(_counts_of_counts(pairs))
-    own = _discounted("pairs", of_pairs)
-    rated = _attach(pairs.withColumnRenamed("count", "pairs"), "after",
-                    words.select("code", "single")).withColumn("own", own)
-    contexts = stored("contexts", _backoff(_attach(
+    rare = words.where(F.col("count") < least).select(F.col("gram").alias("after"), "single")
+    rated = pairs.where("after >= 0").unionByName(
+        pairs.where("after < 0").drop("single").join(rare, "after")
+    ).withColumn("own", _discounted("count", of_pairs))
+    contexts = stored("contexts", _backoff(
         rated.groupBy("before").agg(F.sum("own").alias("given"),
-                                    F.sum(F.pow(F.lit(10.0), "single")).alias("others")),
-        "before", words.select("code", "count"))))
+                                    F.sum(F.pow(F.lit(10.0), "single")).alias("others"))
+        .join(counts.mapInArrow(_coded(grams), "before long, count long"), "before")))
 
     backoff, step = np.zeros(len(grams)), np.zeros(len(grams))
     weights = contexts.where("before >= 0").select("before", "backoff", "step").toArrow()
     backoff[np.array(weights["before"], np.int64)] = np.array(weights["backoff"], float)
     step[np.array(weights["before"], np.int64)] = np.array(weights["step"], float)
-    rates = PairRates(of_pairs, step, np.array(top["single"], float))
+    rates = PairRates(of_pairs, step, singles)
     placed = (F.col("before") >= 0) & (F.col("after") >= 0)
     often = _frequent(pairs, head)
     best = pairs.where(placed & (F.col("count") >= often)).toArrow()
@@ -224,7 +212,7 @@ def score_texts(docs: DataFrame, held_out: Column, head: int = HEAD) -> DataFram
     order = np.argsort(keys)
     unknown_base = float(np.log10(0.5 / room))
     terms = FrequentTerms(
-        grams, np.array(top["base"], float), np.array(top["single"], float) + backoff,
+        grams, np.array(top["base"], float), singles + backoff,
         keys[order], rates.gains(keys, np.array(best["count"], np.int64))[order],
         unknown_base, unknown)
 
@@ -233,14 +221,16 @@ def score_texts(docs: DataFrame, held_out: Column, head: int = HEAD) -> DataFram
     ends = counts.where((F.col("gram") == int(END.view(np.int64))) & (F.col("count") < least)).select(
         "gram", F.lit(0.0), "count")
     none = F.lit(0).cast("long").alias("count")
+    gain = F.log10("own") - F.col("single")
     rest = (
         pairs.where(placed & (F.col("count") < often)).select("before", "after", F.lit(0.0).alias("gain"), "count")
-        .union(_attach(rated.where(~placed), "before", contexts.withColumnRenamed("before", "code"))
-               .select("before", "after", F.log10("own") + F.col("step") - F.col("single"), none))
+        .union(rated.where("before >= 0 AND after < 0").select("before", "after", gain, none))
+        .union(rated.where("before < 0").join(contexts.where("before < 0").select("before", "step"), "before")
+               .select("before", "after", gain + F.col("step"), none))
         .union(contexts.select("before", "backoff", "count").where("before < 0")
                .union(ends).select(F.lit(None).cast("long"), "before", single + F.col("backoff") - unknown, "count"))
     )
-    model = rest.mapInArrow(_dealt_terms(buckets),
+    model = rest.mapInArrow(_dealt_terms(step, buckets),
                             "bucket long, size long, key binary, gain binary, count binary")
     asked = texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(_ask(terms, buckets), _ASKED)
     return (
@@ -273,6 +263,16 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                               names=["gram", "count"])
 
 
+def _coded(words: np.ndarray):
+    """Names each word as pairs do."""
+    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grams = np.array(batch["gram"], np.int64).view(np.uint64)
+            yield pa.record_batch([pa.array(codes(words, grams)), batch["count"]], names=["before", "count"])
+
+    return named
+
+
 def _neighbours(code: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Where ``code`` has a token that another one precedes in its text."""
     paired = np.ones(len(code), bool)
@@ -297,29 +297,42 @@ def _pair_counts(words: np.ndarray, buckets: int):
     return count
 
 
-def _merged(blocks: pa.Table) -> pa.Table:
-    """The pairs of a bucket, each with its count in the whole training part."""
-    sizes = blocks["size"].to_pylist()
-    before, after = unpack(blocks["pair"], sizes), unpack(blocks["after"], sizes)
-    placed = (before >= 0) & (after >= 0)
-    after[placed] = before[placed] & ((1 << PLACE_BITS) - 1)
-    before[placed] >>= PLACE_BITS
-    _, first, at = np.unique(pair_keys(before, after), return_index=True, return_inverse=True)
-    counts = np.bincount(at, unpack(blocks["count"], sizes), len(first)).astype(np.int64)
-    return pa.table({"before": before[first], "after": after[first], "count": counts})
+def _merged(singles: np.ndarray):
+    """The pairs of a bucket, each with its count in the whole training part.
 
-
-def _dealt_terms(buckets: int):
+    Those that end in a frequent word also get its own log10 probability.
+    """
+    def merge(blocks: pa.Table) -> pa.Table:
+        sizes = blocks["size"].to_pylist()
+        before, after = unpack(blocks["pair"], sizes), unpack(blocks["after"], sizes)
+        placed = (before >= 0) & (after >= 0)
+        after[placed] = before[placed] & ((1 << PLACE_BITS) - 1)
+        before[placed] >>= PLACE_BITS
+        _, first, at = np.unique(pair_keys(before, after), return_index=True, return_inverse=True)
+        counts = np.bincount(at, unpack(blocks["count"], sizes), len(first)).astype(np.int64)
+        before, after = before[first], after[first]
+        single = np.zeros(len(after))
+        single[after >= 0] = singles[after[after >= 0]]
+        return pa.table({"before": before, "after": after, "count": counts,
+                         "single": pa.array(single, mask=after < 0)})
+
+    return merge
+
+
+def _dealt_terms(step: np.ndarray, buckets: int):
     """Deals pairs, and rare words (without a word ``before``), into buckets.
 
     Pairs of frequent words have a count, pairs with a rare one a gain, and words both.
+    ``step`` is still to be added where only the first word of a pair is frequent.
     """
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in gathered(batches):
             after, alone = np.array(rows["after"], np.int64), np.array(pc.is_null(rows["before"]))
             before = np.array(pc.fill_null(rows["before"], 0), np.int64)
             key = np.where(alone, after, pair_keys(before, after))
-            yield deal(key, buckets, key=key, gain=np.array(rows["gain"], float),
+            gain, half = np.array(rows["gain"], float).copy(), ~alone & (before >= 0) & (after < 0)
+            gain[half] += step[before[half]]
+            yield deal(key, buckets, key=key, gain=gain,
                        count=np.array(rows["count"], np.int64))
 
     return terms

@@ -345,6 +345,17 @@ def test_language_model_keeps_no_words_in_its_plan(spark):
     assert "LocalRelation" not in plan and "LocalTableScan" not in plan and "LogicalRDD" not in plan
 
 
+def test_language_model_builds_no_table_of_frequent_words_in_the_driver(spark):
+    docs = spark.range(20).selectExpr("id AS doc_id", "concat('some words of text ', id % 3) AS text")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = language_model.score_texts(docs, F.col("doc_id") % 4 == 0)._jdf.queryExecution().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_language_model_counts_match(docs, rows, empty):
     held = F.col("doc_id") % 5 == 1
     got = {r.doc_id: r for r in language_model.score_texts(docs, held).collect()}
